@@ -82,3 +82,24 @@ def prior_month_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return mk.channel_ltv(t.touches, t.leads, t.accounts)
+
+
+def _attributed(t: Tables) -> DataFrame:
+    from touchline.operators import subscriptions as sb
+    enr = sb.enrollments(sb.eligible_plan_history(t.plan_history, t.orgs))
+    return sb.enrollment_attribution(enr, t.touches, t.channel_groups)
+
+
+def enrollments_by_category(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    from touchline.operators import subscriptions as sb
+    t = Tables(spark, tables_dir)
+    d = touch_report_date(t, as_of)
+    return sb.enrollments_by_category(_attributed(t), t.touches, t.channel_groups, d)
+
+
+def funnel_conversion(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    from touchline.operators import subscriptions as sb
+    t = Tables(spark, tables_dir)
+    d = touch_report_date(t, as_of)
+    by_cat = sb.enrollments_by_category(_attributed(t), t.touches, t.channel_groups, d)
+    return mk.funnel_conversion(mk.lead_counts(t.touches, t.channel_groups, d), by_cat)
