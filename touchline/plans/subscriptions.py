@@ -21,13 +21,8 @@ class SubscriptionInputs:
         self.enrollments = sb.enrollments(self.eligible)
         self.exits = sb.plan_exits(self.eligible)
 
-    @property
-    def grid(self) -> DataFrame:
-        return sb.tier_grid(self.history, self.as_of)
-
-    @property
-    def cohorts(self) -> DataFrame:
-        return sb.enrollment_cohorts(self.grid, self.enrollments, self.exits)
+        self.grid = sb.tier_grid(self.history, self.as_of)
+        self.cohorts = sb.enrollment_cohorts(self.grid, self.enrollments, self.exits)
 
     def lit(self) -> DataFrame:
         return sb.lit_metrics(self.grid, self.cohorts)
