@@ -103,3 +103,8 @@ def funnel_conversion(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     d = touch_report_date(t, as_of)
     by_cat = sb.enrollments_by_category(_attributed(t), t.touches, t.channel_groups, d)
     return mk.funnel_conversion(mk.lead_counts(t.touches, t.channel_groups, d), by_cat)
+
+
+def touch_entity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from touchline.operators.graph import touch_entity_components as components
+    return components(Tables(spark, tables_dir).touches)
