@@ -131,3 +131,11 @@ def channel_ltv(touches: DataFrame, leads: DataFrame, accounts: DataFrame) -> Da
             .join(accts, ["date", "channel_key"], "left")
             .select("date", "channel_key", F.col("prospect_ltv").cast("double"),
                     F.col("account_ltv").cast("double")))
+
+
+def approx_distinct_leads_by_month(touches: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct leads touched per month and channel key."""
+    src = touches.where(is_live("is_deleted") & F.col("lead_id").isNotNull())
+    return (src.groupBy(F.trunc(utc_date("created_at"), "month").alias("month"),
+                        channel_key("channel").alias("channel_key"))
+            .agg(F.approx_count_distinct("lead_id", rsd).cast("double").alias("leads")))

@@ -108,3 +108,7 @@ def funnel_conversion(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
 def touch_entity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     from touchline.operators.graph import touch_entity_components as components
     return components(Tables(spark, tables_dir).touches)
+
+
+def approx_distinct_leads_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mk.approx_distinct_leads_by_month(Tables(spark, tables_dir).touches)
