@@ -133,9 +133,14 @@ def channel_ltv(touches: DataFrame, leads: DataFrame, accounts: DataFrame) -> Da
                     F.col("account_ltv").cast("double")))
 
 
-def approx_distinct_leads_by_month(touches: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct leads touched per month and channel key."""
+def approx_distinct_leads_by_month(touches: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct leads touched per month and channel key.
+
+    A DataSketches HLL sketch per group (partial sketches merge map-side):
+    small groups are counted through their exact coupon list, large ones
+    with about 0.8% relative error at the default size.
+    """
     src = touches.where(is_live("is_deleted") & F.col("lead_id").isNotNull())
     return (src.groupBy(F.trunc(utc_date("created_at"), "month").alias("month"),
                         channel_key("channel").alias("channel_key"))
-            .agg(F.approx_count_distinct("lead_id", rsd).cast("double").alias("leads")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("lead_id", lg_config_k)).cast("double").alias("leads")))

@@ -22,31 +22,36 @@ def rollup_to_grid(grid: DataFrame, daily: DataFrame, dims: list[str], measures:
                    date_col: str = "date") -> DataFrame:
     """Attach period totals of ``daily`` measures to every ``grid`` row.
 
-    ``grid`` has one row per (dims, date); ``daily`` one row per (dims, date)
-    with additive measures and may hold dates outside the grid (they still
-    count toward the periods and running totals that cover them). Output
-    columns are ``<measure>_<grain>`` and, with ``running``,
-    ``<measure>_running``. ``to_date`` gives period-to-date instead of
-    whole-period totals. Missing values are 0.
+    ``grid`` has one row per (dims, date); ``daily`` holds additive measures
+    per (dims, date) and may hold dates outside the grid (they still count
+    toward the periods and running totals that cover them). Output columns
+    are ``<measure>_<grain>`` and, with ``running``, ``<measure>_running``.
+    ``to_date`` gives period-to-date instead of whole-period totals. Missing
+    values are 0.
+
+    Grid and facts are stacked (no join) and hash-partitioned once by the
+    dimensions; every window spec then partitions by the dimensions plus a
+    period, which that single exchange already satisfies. Frames are RANGE
+    frames on the date, so a grid row and a fact row of the same day see the
+    same total.
     """
-    marked = grid.select(*dims, date_col).withColumn("_in_grid", F.lit(True))
-    full = (marked.repartition(*dims)
-            .join(daily.repartition(*dims), [*dims, date_col], "full")
-            .fillna({m: 0 for m in measures})
-            .fillna({"_in_grid": False}))
+    zeros = {m: F.lit(0).cast(daily.schema[m].dataType) for m in measures}
+    stacked = (grid.select(*dims, date_col).withColumns(zeros).withColumn("_in_grid", F.lit(True))
+               .unionByName(daily.select(*dims, date_col, *measures).withColumn("_in_grid", F.lit(False)))
+               .repartition(*dims))
     cols: dict[str, Column] = {}
+    upto = (Window.unboundedPreceding, Window.currentRow)
     for g in grains:
         w = Window.partitionBy(*dims, period_start(date_col, g))
         if to_date:
-            w = w.orderBy(date_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            w = w.orderBy(date_col).rangeBetween(*upto)
         for m in measures:
             cols[f"{m}_{g}"] = F.sum(m).over(w)
     if running:
-        w = Window.partitionBy(*dims).orderBy(date_col).rowsBetween(Window.unboundedPreceding,
-                                                                      Window.currentRow)
+        w = Window.partitionBy(*dims).orderBy(date_col).rangeBetween(*upto)
         for m in measures:
             cols[f"{m}_running"] = F.sum(m).over(w)
-    return full.withColumns(cols).where("_in_grid").drop("_in_grid", *measures)
+    return stacked.withColumns(cols).where("_in_grid").drop("_in_grid", *measures)
 
 
 def to_long(wide: DataFrame, keys: list[str], measures: dict[str, str],

@@ -22,7 +22,7 @@ from touchline.operators import payments as pm
 from touchline.operators import subscriptions as sb
 from touchline.plans.marketing import touch_report_date
 from touchline.plans.subscriptions import SubscriptionInputs
-from touchline.session import list_dirs, path_exists, scratch_path
+from touchline.session import list_dirs, materialize, path_exists, scratch_path
 from touchline.sources.tables import Tables
 
 VALUE_COLUMNS = ("daily", "weekly", "monthly", "quarterly", "annually")
@@ -62,8 +62,8 @@ def scorecard_rows(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
     """The scorecard for one report date, unsorted."""
     t = Tables(spark, tables_dir)
     touches, groups = t.touches, t.channel_groups
-    leads = mk.lead_counts(touches, groups, as_of)
-    spend = mk.lead_spend(t.ad_spend, touches, groups, as_of)
+    leads = materialize(mk.lead_counts(touches, groups, as_of))
+    spend = materialize(mk.lead_spend(t.ad_spend, touches, groups, as_of))
     subs = SubscriptionInputs(spark, tables_dir, as_of)
     attributed = sb.enrollment_attribution(subs.enrollments, touches, groups)
     by_category = sb.enrollments_by_category(attributed, touches, groups, as_of)
@@ -72,8 +72,8 @@ def scorecard_rows(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
     net = sb.net_enrollment_metrics(gross, lit)
     rates = (sb.lit_rate(ending, lit, gross)
              .join(sb.churn_rate(churn, sb.beginning_accounts(ending)), ["date", "tier"]))
-    attach = pm.payment_attach(t.payments, as_of)
-    gmv = pm.payment_gmv(t.payments, as_of)
+    attach = materialize(pm.payment_attach(t.payments, as_of))
+    gmv = materialize(pm.payment_gmv(t.payments, as_of))
     parts = [
         _wide(leads, as_of, "lead_count", "category", "leads"),
         _wide(spend, as_of, "lead_spend", "category", "spend"),

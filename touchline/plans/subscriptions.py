@@ -2,39 +2,63 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.columns import utc_date
 from touchline.operators import subscriptions as sb
 from touchline.plans.common import report_date
+from touchline.session import materialize
 from touchline.sources.tables import Tables
 
 
 class SubscriptionInputs:
-    """The shared lineage of the subscription jobs for one report date."""
+    """The shared lineage of the subscription jobs for one report date.
+
+    Enrollments, exits, cohorts and the per-tier metric tables are each
+    computed once and materialized, so a report built on several of them
+    (revenue bridge, rates, scorecard) neither repeats the eligibility and
+    cohort work nor carries its whole lineage in every plan.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of=None):
         self.t = Tables(spark, tables_dir)
         self.history = self.t.plan_history
         self.as_of = report_date(as_of, self.history, utc_date("changed_at"))
         self.eligible = sb.eligible_plan_history(self.history, self.t.orgs)
-        self.enrollments = sb.enrollments(self.eligible)
-        self.exits = sb.plan_exits(self.eligible)
-
+        self.enrollments = materialize(sb.enrollments(self.eligible))
+        self.exits = materialize(sb.plan_exits(self.eligible))
         self.grid = sb.tier_grid(self.history, self.as_of)
-        self.cohorts = sb.enrollment_cohorts(self.grid, self.enrollments, self.exits)
+        self.cohorts = materialize(sb.enrollment_cohorts(self.grid, self.enrollments, self.exits))
+
+    @cached_property
+    def _lit(self) -> DataFrame:
+        return materialize(sb.lit_metrics(self.grid, self.cohorts))
+
+    @cached_property
+    def _churn(self) -> DataFrame:
+        return materialize(sb.churn_metrics(self.grid, self.cohorts))
+
+    @cached_property
+    def _gross(self) -> DataFrame:
+        return materialize(sb.gross_enrollment_metrics(self.grid, self.enrollments, self.as_of))
+
+    @cached_property
+    def _ending(self) -> DataFrame:
+        return materialize(sb.ending_accounts(self._gross, self._lit, self._churn))
 
     def lit(self) -> DataFrame:
-        return sb.lit_metrics(self.grid, self.cohorts)
+        return self._lit
 
     def churn(self) -> DataFrame:
-        return sb.churn_metrics(self.grid, self.cohorts)
+        return self._churn
 
     def gross(self) -> DataFrame:
-        return sb.gross_enrollment_metrics(self.grid, self.enrollments, self.as_of)
+        return self._gross
 
     def ending(self) -> DataFrame:
-        return sb.ending_accounts(self.gross(), self.lit(), self.churn())
+        return self._ending
 
 
 def eligible_plan_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime re-planning of
 # joins, partition coalescing and skew splitting) and a UTC session clock.
@@ -34,20 +34,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the session's ``spark.checkpoint.dir``. Only a local-mode session
+    Uses the context's checkpoint folder, set from ``spark.checkpoint.dir``
+    when the context does not have one yet. Only a local-mode session
     without that setting gets a fresh scratch folder of its own, since a
-    machine-local folder is not visible to the executors of a cluster.
+    machine-local folder is not visible to the executors of a cluster. The
+    folder is set at most once per context (each ``setCheckpointDir`` call
+    adds a new sub-folder).
     """
     sc = spark.sparkContext
     jdir = sc._jsc.sc().getCheckpointDir()
-    root = jdir.get() if jdir.isDefined() else sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        root = tempfile.mkdtemp(prefix="touchline-")
-    sc.setCheckpointDir(root)
-    jdir = sc._jsc.sc().getCheckpointDir()
-    return (jdir.get() if jdir.isDefined() else root).rstrip("/")
+    if not jdir.isDefined():
+        root = sc.getConf().get("spark.checkpoint.dir", None)
+        if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+            root = tempfile.mkdtemp(prefix="touchline-")
+        sc.setCheckpointDir(root)
+        jdir = sc._jsc.sc().getCheckpointDir()
+    return jdir.get().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -73,3 +77,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a parquet table under the session's checkpoint folder
+    and continue from the written copy.
+
+    Used for intermediate results that several reports share: they are
+    computed once (a single job, unlike an RDD checkpoint, which recomputes
+    its input to write it), later plans start from the table (short
+    lineage, small plans), and a lost executor does not send the work back
+    to the raw exports.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
