@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_TEXT = 40
+LOG_COLUMNS = ("seq", "list_id", "op", "item_id", "text", "logged_at")
 
 
 def _valid_add(max_text: int = MAX_TEXT):
@@ -29,9 +30,11 @@ def _valid_add(max_text: int = MAX_TEXT):
             & (F.length(F.trim(text)) > 0) & (F.length(text) <= max_text))
 
 
-def item_events(log: DataFrame, max_text: int = MAX_TEXT) -> DataFrame:
-    """Per created item: its add and the first later complete/delete seqs."""
-    log = log.dropDuplicates(["seq"])
+def item_events(log: DataFrame, max_text: int = MAX_TEXT, dedupe: bool = True) -> DataFrame:
+    """Per created item: its add and the first later complete/delete seqs,
+    with its list's last bulk deletes."""
+    if dedupe:
+        log = log.dropDuplicates(["seq"])
     adds = (log.where(_valid_add(max_text))
             .groupBy("list_id", "item_id").agg(F.min(F.struct("seq", "text")).alias("_a"))
             .select("list_id", "item_id", F.col("_a.seq").alias("added_seq"), F.col("_a.text").alias("text")))
@@ -49,9 +52,26 @@ def item_events(log: DataFrame, max_text: int = MAX_TEXT) -> DataFrame:
     return adds.join(first_after, ["list_id", "item_id"], "left").join(bulk, "list_id", "left")
 
 
-def apply_task_log(log: DataFrame, max_text: int = MAX_TEXT) -> DataFrame:
-    """Surviving items with their completion state after the whole log."""
-    ev = item_events(log, max_text)
+def snapshot_as_log(snapshot: DataFrame, first_seq: int) -> DataFrame:
+    """Existing items as changes ahead of a log starting at ``first_seq``: an
+    add per item, and a complete right after it for completed items (only
+    the order of sequence numbers matters, so all items share the two)."""
+    def rows(seq: int, op: str, items: DataFrame, text):
+        return items.select(F.lit(seq).cast("long").alias("seq"), "list_id", F.lit(op).alias("op"), "item_id",
+                            text.alias("text"), F.lit(None).cast("timestamp").alias("logged_at"))
+    return (rows(first_seq - 2, "add", snapshot, F.col("text"))
+            .unionByName(rows(first_seq - 1, "complete", snapshot.where(F.col("complete")),
+                              F.lit(None).cast("string"))))
+
+
+def apply_task_log(log: DataFrame, max_text: int = MAX_TEXT, snapshot: DataFrame | None = None) -> DataFrame:
+    """Surviving items with their completion state after the whole log,
+    starting from empty lists or from the items of ``snapshot``."""
+    log = log.select(*LOG_COLUMNS).dropDuplicates(["seq"])
+    if snapshot is not None:
+        first = log.agg(F.min("seq")).first()[0]
+        log = log.unionByName(snapshot_as_log(snapshot, 0 if first is None else first))
+    ev = item_events(log, max_text, dedupe=False)
     # completion only counts while the item still exists
     completed = F.col("completed_seq").isNotNull() & (
         F.col("deleted_seq").isNull() | (F.col("completed_seq") < F.col("deleted_seq")))

@@ -97,3 +97,62 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+
+def constraint_violations(df: DataFrame, table: str, key: list[str] | None, required: list[str]) -> DataFrame:
+    """Rows breaking a table's declared constraints, one row per broken rule:
+    (table, rule, column, rows). Rules: a required column holding NULLs, and
+    a key value shared by rows that differ. Counting is a single grouped pass
+    per rule, so it runs on the whole table."""
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    schema = "table string, rule string, column string, rows bigint"
+    parts = []
+    if required:
+        nulls = df.select([F.sum(F.col(c).isNull().cast("long")).alias(c) for c in required])
+        stacked = nulls.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c), F.lit(0)).alias("rows")) for c in required])))
+        parts.append(stacked.select(F.lit(table).alias("table"), F.lit("not_null").alias("rule"), "column", "rows"))
+    if key:
+        variants = (df.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                    .where(F.col("_n") > 1))
+        dup = variants.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"))
+        parts.append(dup.select(F.lit(table).alias("table"), F.lit("unique_key").alias("rule"),
+                                F.lit(",".join(key)).alias("column"), "rows"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("rows") > 0)
+
+
+# Required columns and keys the exports promise: a key is unique over distinct
+# rows (exact copies of a row are allowed where the export may repeat rows).
+TABLE_CONSTRAINTS: dict[str, tuple[list[str] | None, list[str]]] = {
+    "channel_groups": (["channel"], ["channel"]),
+    "leads": (["lead_id"], ["company", "created_at", "lead_id"]),
+    "accounts": (["account_id"], ["account_id", "created_at", "is_deleted", "name"]),
+    "orgs": (["org_id"], ["created_at", "name", "org_id", "payment_plan_id", "projects", "staff_changes", "tags"]),
+    "touches": (["touch_id"], ["created_at", "loaded_at", "touch_id"]),
+    "demos": (["demo_id"], ["created_at", "demo_id", "record_type"]),
+    "opportunities": (["opportunity_id"], ["account_id", "created_at", "is_closed", "is_deleted", "line_items",
+                                           "opportunity_id", "record_type"]),
+    "plan_history": (["history_id"], ["changed_at", "churn", "enrollment", "featurecount", "featuresum",
+                                      "history_id", "lit", "movetofree", "org_id", "payment_plan_id", "plan_id",
+                                      "planchange", "saas"]),
+    "payments": (None, ["org_id", "payment_date"]),
+    "ad_spend": (None, ["campaign", "channel", "clicks", "date", "impressions", "spend"]),
+    "movie_responses": (["seq"], ["fetched_at", "lookup_key", "seq"]),
+    "task_log": (["seq"], ["list_id", "logged_at", "op", "seq"]),
+}
+
+
+def export_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constraint violations over every export in a folder (empty when clean)."""
+    out = None
+    for name, (key, required) in TABLE_CONSTRAINTS.items():
+        v = constraint_violations(read_table(spark, tables_dir, name), name, key, required)
+        out = v if out is None else out.unionByName(v)
+    return out
