@@ -35,3 +35,29 @@ def test_rollup_windows_share_one_shuffle(spark):
     # the five grain windows all sit above the first exchange of the plan tree
     plan = _plan(marketing.lead_counts(spark, data_dir("sf0.001")))
     assert plan.split("Exchange")[0].count("Window [") == 5
+
+
+def test_text_udfs_run_where_the_package_is_not_importable(tmp_path):
+    """Python workers started outside the repository cannot import the
+    package; the text helpers must travel with the tasks."""
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = str(Path(__file__).resolve().parents[1])
+    code = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from touchline.session import build_session
+from touchline.operators import text
+spark = build_session("local[1]", 1)
+docs = spark.createDataFrame([(1, "banana"), (2, "<p>x</p>")], "doc_id long, text string")
+assert [r.profile for r in text.char_profile(docs).orderBy("doc_id").collect()][0] == "a3b1n2"
+pages = docs.selectExpr("doc_id AS page_id", "'' AS url", "text AS html")
+assert [r.outer_html for r in text.html_elements(pages, "p").collect()] == ["<p>x</p>"]
+print("ok")
+"""
+    env = {k: v for k, v in __import__("os").environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True,
+                         timeout=300)
+    assert out.stdout.strip().endswith("ok"), out.stderr[-2000:]

@@ -7,7 +7,10 @@ one batch of documents at a time.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +18,11 @@ from pyspark.sql import types as T
 from touchline.functions import html as html_scan
 from touchline.functions.html_tags import check_tag
 
+# The per-document helpers travel with the tasks, so Python workers need not
+# have this package installed.
+for _module in (html_scan, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(_module)
+
 
 @F.pandas_udf(T.StringType())
 def _profile_udf(texts: pd.Series) -> pd.Series:
