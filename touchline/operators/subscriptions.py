@@ -86,9 +86,15 @@ def plan_exits(eligible: DataFrame, cancel_pattern: str = "%cancel%") -> DataFra
                     "previous_tier", "previous_saas", "previous_asp", "movetofree", "lit", "churn"))
 
 
-def tier_grid(plan_history: DataFrame, as_of, excluded_tiers: tuple[str, ...] = ("sandbox",)) -> DataFrame:
-    """Every date from the first history date to ``as_of`` x every tier."""
-    start = plan_history.agg(F.min(utc_date("changed_at"))).first()[0]
+def history_start(plan_history: DataFrame):
+    """First UTC date of the history (one aggregate, a single value)."""
+    return plan_history.agg(F.min(utc_date("changed_at"))).first()[0]
+
+
+def tier_grid(plan_history: DataFrame, as_of, excluded_tiers: tuple[str, ...] = ("sandbox",),
+              start=None) -> DataFrame:
+    """Every date from the first history date (or ``start``) to ``as_of`` x every tier."""
+    start = history_start(plan_history) if start is None else start
     tiers = (plan_history.select(F.coalesce("tier", F.lit("legacy")).alias("tier"))
              .where(~F.col("tier").isin(*excluded_tiers)).distinct())
     return tiers.select(

@@ -58,13 +58,15 @@ def _repeated(df: DataFrame, as_of, key: str, types: dict[str, str]) -> DataFram
     return rows.select("date", "type", "category", *[F.col("v").alias(c) for c in VALUE_COLUMNS])
 
 
-def scorecard_rows(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
-    """The scorecard for one report date, unsorted."""
+def scorecard_rows(spark: SparkSession, tables_dir: str, as_of,
+                   shared: SubscriptionInputs | None = None) -> DataFrame:
+    """The scorecard for one report date, unsorted. ``shared`` passes the
+    report-date independent subscription inputs of an earlier date."""
     t = Tables(spark, tables_dir)
     touches, groups = t.touches, t.channel_groups
-    leads = materialize(mk.lead_counts(touches, groups, as_of))
-    spend = materialize(mk.lead_spend(t.ad_spend, touches, groups, as_of))
-    subs = SubscriptionInputs(spark, tables_dir, as_of)
+    leads = materialize(mk.lead_counts(touches, groups, as_of), "leads")
+    spend = materialize(mk.lead_spend(t.ad_spend, touches, groups, as_of), "spend")
+    subs = SubscriptionInputs(spark, tables_dir, as_of, shared)
     attributed = sb.enrollment_attribution(subs.enrollments, touches, groups)
     by_category = sb.enrollments_by_category(attributed, touches, groups, as_of)
     gross, lit, churn = subs.gross(), subs.lit(), subs.churn()
@@ -128,11 +130,14 @@ def append_scorecards(spark: SparkSession, tables_dir: str, table_path: str, sta
     start, end = as_date(start), as_date(end)
     done = set() if recompute else _written_dates(spark, table_path)
     computed = []
+    shared = None
     day = start
     while day <= end:
         if day not in done:
+            if shared is None:
+                shared = SubscriptionInputs(spark, tables_dir, day)
             part = f"{table_path}/report_date={day.isoformat()}"
-            (scorecard_rows(spark, tables_dir, day).orderBy("type", "category")
+            (scorecard_rows(spark, tables_dir, day, shared).orderBy("type", "category")
              .write.mode("overwrite").parquet(part))
             computed.append(day)
         day += dt.timedelta(days=1)

@@ -22,14 +22,20 @@ class SubscriptionInputs:
     cohort work nor carries its whole lineage in every plan.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of=None):
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of=None, shared: "SubscriptionInputs | None" = None):
         self.t = Tables(spark, tables_dir)
         self.history = self.t.plan_history
         self.as_of = report_date(as_of, self.history, utc_date("changed_at"))
-        self.eligible = sb.eligible_plan_history(self.history, self.t.orgs)
-        self.enrollments = materialize(sb.enrollments(self.eligible))
-        self.exits = materialize(sb.plan_exits(self.eligible))
-        self.grid = sb.tier_grid(self.history, self.as_of)
+        if shared is not None:
+            # enrollments, exits and the grid start do not depend on the report date
+            self.eligible, self.enrollments, self.exits = shared.eligible, shared.enrollments, shared.exits
+            self.grid_start = shared.grid_start
+        else:
+            self.eligible = sb.eligible_plan_history(self.history, self.t.orgs)
+            self.enrollments = materialize(sb.enrollments(self.eligible), "enrollments")
+            self.exits = materialize(sb.plan_exits(self.eligible), "exits")
+            self.grid_start = sb.history_start(self.history)
+        self.grid = sb.tier_grid(self.history, self.as_of, start=self.grid_start)
         self.cohorts = materialize(sb.enrollment_cohorts(self.grid, self.enrollments, self.exits))
 
     @cached_property
