@@ -4,9 +4,9 @@ Label propagation on the lead-account graph: every node starts with its own
 key as label and repeatedly takes the smallest label among itself and its
 neighbours, until no label changes. Each round is one join and one grouped
 ``min`` (combined map-side, so a hub node with many neighbours is not a
-single hot group). The label table is checkpointed to the session's
-checkpoint folder every round, which keeps the lineage short and lets a
-lost executor cost one round at most.
+single hot group). The label table of every round is written to the
+session's checkpoint folder, which keeps the lineage short and lets a lost
+executor cost one round at most.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.touches import live_touches
-from touchline.session import checkpoint_root
+from touchline.session import materialize
 
 
 def _node_key(kind: str, id_col: str):
@@ -26,8 +26,6 @@ def _node_key(kind: str, id_col: str):
 def touch_entity_components(touches: DataFrame) -> DataFrame:
     """One row per lead or account seen on a live touch with the id of its
     connected group (the smallest node key of the group) and the group size."""
-    spark = touches.sparkSession
-    checkpoint_root(spark)
     live = live_touches(touches)
     nodes = (live.where(F.col("lead_id").isNotNull()).select(_node_key("lead", "lead_id").alias("node"))
              .unionByName(live.where(F.col("account_id").isNotNull())
@@ -37,15 +35,16 @@ def touch_entity_components(touches: DataFrame) -> DataFrame:
              .select(_node_key("lead", "lead_id").alias("a"), _node_key("account", "account_id").alias("b"))
              .distinct())
     edges = (pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-             .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+             .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
+    edges = materialize(edges, "graph-edges")
+    labels = materialize(nodes.select("node", F.col("node").alias("label")), "graph-labels")
     while True:
         offered = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         updated = (labels.join(offered, "node", "left")
                    .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
                            (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
+        updated = materialize(updated, "graph-labels")
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

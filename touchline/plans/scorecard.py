@@ -22,7 +22,7 @@ from touchline.operators import payments as pm
 from touchline.operators import subscriptions as sb
 from touchline.plans.marketing import touch_report_date
 from touchline.plans.subscriptions import SubscriptionInputs
-from touchline.session import list_dirs, materialize, path_exists, scratch_path
+from touchline.session import list_dirs, materialize, path_exists, scratch_path, scratch_scope
 from touchline.sources.tables import Tables
 
 VALUE_COLUMNS = ("daily", "weekly", "monthly", "quarterly", "annually")
@@ -106,7 +106,8 @@ def kpi_scorecard(spark: SparkSession, tables_dir: str, as_of=None, out_path: st
     t = Tables(spark, tables_dir)
     day = touch_report_date(t, as_of)
     path = out_path or scratch_path(spark, "scorecard")
-    scorecard_rows(spark, tables_dir, day).orderBy("type", "category").write.mode("overwrite").parquet(path)
+    with scratch_scope(spark):
+        scorecard_rows(spark, tables_dir, day).orderBy("type", "category").write.mode("overwrite").parquet(path)
     return spark.read.schema(SCORECARD).parquet(path).orderBy("type", "category")
 
 
@@ -129,19 +130,18 @@ def append_scorecards(spark: SparkSession, tables_dir: str, table_path: str, sta
     """
     start, end = as_date(start), as_date(end)
     done = set() if recompute else _written_dates(spark, table_path)
-    computed = []
-    shared = None
-    day = start
-    while day <= end:
-        if day not in done:
-            if shared is None:
-                shared = SubscriptionInputs(spark, tables_dir, day)
-            part = f"{table_path}/report_date={day.isoformat()}"
-            (scorecard_rows(spark, tables_dir, day, shared).orderBy("type", "category")
-             .write.mode("overwrite").parquet(part))
-            computed.append(day)
-        day += dt.timedelta(days=1)
-    return computed
+    todo = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    todo = [day for day in todo if day not in done]
+    if not todo:
+        return []
+    with scratch_scope(spark):
+        shared = SubscriptionInputs(spark, tables_dir, todo[0])
+        for day in todo:
+            with scratch_scope(spark):
+                part = f"{table_path}/report_date={day.isoformat()}"
+                (scorecard_rows(spark, tables_dir, day, shared).orderBy("type", "category")
+                 .write.mode("overwrite").parquet(part))
+    return todo
 
 
 def read_scorecard_history(spark: SparkSession, table_path: str) -> DataFrame:
