@@ -61,3 +61,22 @@ print("ok")
     out = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True,
                          timeout=300)
     assert out.stdout.strip().endswith("ok"), out.stderr[-2000:]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    import datetime as dt
+
+    from tests.helpers import spark_rows
+    as_of = dt.date(2024, 11, 28)
+    jobs = [lambda: marketing.lead_counts(spark, data_dir("odd"), as_of=as_of),
+            lambda: marketing.last_touch_per_entity(spark, data_dir("odd"), as_of=as_of),
+            lambda: marketing.dedupe_touches_first(spark, data_dir("odd")),
+            lambda: subscriptions.enrollment_attribution(spark, data_dir("odd")),
+            lambda: attribution.rolling_touch_weights(spark, data_dir("odd"))]
+    utc = [sorted(spark_rows(j()), key=repr) for j in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [sorted(spark_rows(j()), key=repr) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
