@@ -6,8 +6,7 @@ import duckdb
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from touchline.session import build_session  # noqa: E402
+build_session = __import__("touchline.session", fromlist=["build_session"]).build_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLES = ["channel_groups", "leads", "accounts", "orgs", "touches", "demos", "opportunities",

@@ -104,9 +104,10 @@ def channel_lookup(channel_groups: DataFrame) -> DataFrame:
 def categorize(df: DataFrame, channel_groups: DataFrame, key_col: str, default: str,
                out_col: str = "category") -> DataFrame:
     """Map a lower-cased channel column to its category, ``default`` when
-    unmapped or mapped to NULL. The mapping is a fixed dimension of a few dozen
-    rows, so it is broadcast."""
-    lookup = F.broadcast(channel_lookup(channel_groups))
+    unmapped or mapped to NULL. The mapping is a small dimension: the
+    planner broadcasts it when its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise."""
+    lookup = channel_lookup(channel_groups)
     return (df.join(lookup, F.col(key_col) == F.col("_cg_key"), "left")
               .withColumn(out_col, F.coalesce("_cg_group", F.lit(default)))
               .drop("_cg_key", "_cg_group"))
@@ -115,7 +116,7 @@ def categorize(df: DataFrame, channel_groups: DataFrame, key_col: str, default:
 def channel_categories(touches: DataFrame, channel_groups: DataFrame) -> DataFrame:
     """Every channel key seen in touches with its lead and spend category."""
     keys = touches.select(channel_key("channel").alias("channel_key")).distinct()
-    lookup = F.broadcast(channel_lookup(channel_groups))
+    lookup = channel_lookup(channel_groups)
     return (keys.join(lookup, F.col("channel_key") == F.col("_cg_key"), "left")
                 .select("channel_key",
                         F.coalesce("_cg_group", F.lit(LEAD_DEFAULT)).alias("category"),
