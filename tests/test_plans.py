@@ -80,3 +80,17 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_job_catalogue_and_cli(spark, tmp_path, capsys):
+    from touchline.__main__ import main
+    from touchline.jobs import JOBS, run
+    assert len(JOBS) >= 80
+    with pytest.raises(KeyError):
+        run(spark, "no_such_job", data_dir("sf0.001"))
+    assert main(["--list"]) == 0
+    assert "kpi_scorecard" in capsys.readouterr().out
+    assert main(["payment_gmv", "--tables", data_dir("sf0.001"), "--out", str(tmp_path / "gmv"),
+                 "--param", "as_of=2024-11-28"]) == 0
+    assert spark.read.parquet(str(tmp_path / "gmv")).count() == payments.payment_gmv(
+        spark, data_dir("sf0.001"), as_of="2024-11-28").count()
