@@ -87,3 +87,10 @@ def test_task_log_stream_with_repeated_delivery_equals_batch(spark, tmp_path):
     got, _ = _run_in_two_steps(spark, tmp_path, "task_log", "seq", st.task_log_stream, repeat_first=True)
     want = ingest.task_log_apply(spark, data_dir("sf0.001"))
     assert_same_rows(spark_rows(got), spark_rows(want), "items")
+
+
+def test_movie_compaction_keeps_the_table(spark, tmp_path):
+    got, out = _run_in_two_steps(spark, tmp_path, "movie_responses", "fetched_at", st.movie_upsert_stream)
+    before = spark_rows(got)
+    st.compact_movies(spark, out)
+    assert_same_rows(spark_rows(st.read_movies(spark, out)), before, "compacted")

@@ -140,21 +140,19 @@ def movie_upsert_stream(spark: SparkSession, source_dir: str, out_root: str, fil
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply responses to the movies table one micro-batch at a time.
 
-    Batch n merges into the newest committed snapshot before n and writes
-    snapshot n, so a replayed batch rebuilds the same snapshot; rejects of a
-    batch are replaced on replay, so each lands once. The larger seq wins
-    whatever the arrival order.
+    Merge on read: each batch writes only its accepted rows (and its
+    rejects) to folders keyed by the batch id, so a batch costs its own size
+    and a replayed batch replaces its own folders. The table is the row with
+    the largest seq per title over the compacted base and all batch folders,
+    whatever the arrival order; ``compact_movies`` folds the batches into a
+    new base.
     """
     src = read_stream(spark, source_dir, "movie_responses", file_glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         validated = mv.validate_responses(batch).persist()
         write_batch(mv.rejects(validated), f"{out_root}/rejects", batch_id)
-        prior = [p for p in committed_batches(spark, f"{out_root}/snapshots")
-                 if p < batch_dir(f"{out_root}/snapshots", batch_id)]
-        current = (spark.read.schema(mv.MOVIES).parquet(prior[-1]) if prior
-                   else spark.createDataFrame([], mv.MOVIES))
-        write_batch(mv.upsert(current, mv.accepted(validated)), f"{out_root}/snapshots", batch_id)
+        write_batch(mv.accepted(validated), f"{out_root}/accepted", batch_id)
         validated.unpersist()
 
     run_until_caught_up(src, handle, f"{out_root}/checkpoint")
@@ -162,8 +160,19 @@ def movie_upsert_stream(spark: SparkSession, source_dir: str, out_root: str, fil
 
 
 def read_movies(spark: SparkSession, out_root: str) -> DataFrame:
-    snaps = committed_batches(spark, f"{out_root}/snapshots")
-    return spark.read.schema(mv.MOVIES).parquet(snaps[-1]) if snaps else spark.createDataFrame([], mv.MOVIES)
+    """The movies table: newest accepted row per title over base and batches."""
+    base = committed_batches(spark, f"{out_root}/base")
+    current = spark.read.schema(mv.MOVIES).parquet(base[-1]) if base else spark.createDataFrame([], mv.MOVIES)
+    return mv.upsert(current, read_batches(spark, f"{out_root}/accepted", mv.MOVIES))
+
+
+def compact_movies(spark: SparkSession, out_root: str) -> str:
+    """Write the current table as a new base. Batch folders stay; reading
+    them again changes nothing because the larger seq always wins."""
+    n = len(committed_batches(spark, f"{out_root}/accepted"))
+    path = batch_dir(f"{out_root}/base", n)
+    mv.write_snapshot(read_movies(spark, out_root), path)
+    return path
 
 
 def read_movie_rejects(spark: SparkSession, out_root: str) -> DataFrame:
@@ -176,36 +185,58 @@ def read_movie_rejects(spark: SparkSession, out_root: str) -> DataFrame:
 
 _ITEMS = T.StructType([T.StructField("list_id", T.LongType()), T.StructField("item_id", T.LongType()),
                        T.StructField("text", T.StringType()), T.StructField("complete", T.BooleanType())])
+LIST_BUCKETS = 64
+
+
+def _list_bucket():
+    return F.pmod(F.xxhash64("list_id"), F.lit(LIST_BUCKETS)).cast("int")
 
 
 def task_log_stream(spark: SparkSession, source_dir: str, out_root: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep to-do lists current from the change log stream.
 
-    Each micro-batch appends its log rows, then rebuilds only the lists it
-    touched from their whole log (repeated seqs collapse there), and writes
-    a new item snapshot: untouched lists are carried over unchanged.
+    Each micro-batch appends its log rows, partitioned by a hash bucket of
+    the list, then rebuilds only the lists it touched from their whole log
+    (reading only the touched buckets; repeated seqs collapse there) and
+    writes those lists' items and ids under its batch id. A list's current
+    items are the ones written by the latest batch that touched it.
     """
     src = read_stream(spark, source_dir, "task_log", file_glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_root}/log", batch_id)
-        log = read_batches(spark, f"{out_root}/log", SCHEMAS["task_log"])
+        batch = batch.withColumn("list_bucket", _list_bucket()).persist()
+        batch.write.mode("overwrite").partitionBy("list_bucket").parquet(batch_dir(f"{out_root}/log", batch_id))
         touched = batch.select("list_id").distinct()
-        prior = [p for p in committed_batches(spark, f"{out_root}/items")
-                 if p < batch_dir(f"{out_root}/items", batch_id)]
-        current = spark.read.schema(_ITEMS).parquet(prior[-1]) if prior else spark.createDataFrame([], _ITEMS)
+        buckets = [r[0] for r in batch.select("list_bucket").distinct().collect()]
+        log = read_log(spark, out_root).where(F.col("list_bucket").isin(buckets))
         rebuilt = tk.apply_task_log(log.join(touched, "list_id", "left_semi"))
-        kept = current.join(touched, "list_id", "left_anti")
-        write_batch(kept.unionByName(rebuilt.select(*_ITEMS.fieldNames())), f"{out_root}/items", batch_id)
+        write_batch(rebuilt.select(*_ITEMS.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("long")),
+                    f"{out_root}/items", batch_id)
+        write_batch(touched.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out_root}/lists", batch_id)
+        batch.unpersist()
 
     run_until_caught_up(src, handle, f"{out_root}/checkpoint")
     return read_items(spark, out_root)
 
 
+def read_log(spark: SparkSession, out_root: str) -> DataFrame:
+    schema = T.StructType(SCHEMAS["task_log"].fields + [T.StructField("list_bucket", T.IntegerType())])
+    paths = committed_batches(spark, f"{out_root}/log")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{out_root}/log").parquet(*paths)
+
+
 def read_items(spark: SparkSession, out_root: str) -> DataFrame:
-    snaps = committed_batches(spark, f"{out_root}/items")
-    return spark.read.schema(_ITEMS).parquet(snaps[-1]) if snaps else spark.createDataFrame([], _ITEMS)
+    """Current items: per list, those written by the latest batch touching it."""
+    lists = read_batches(spark, f"{out_root}/lists",
+                         T.StructType([T.StructField("list_id", T.LongType()),
+                                       T.StructField("batch_id", T.LongType())]))
+    latest = lists.groupBy("list_id").agg(F.max("batch_id").alias("batch_id"))
+    items = read_batches(spark, f"{out_root}/items",
+                         T.StructType(_ITEMS.fields + [T.StructField("batch_id", T.LongType())]))
+    return items.join(latest, ["list_id", "batch_id"]).select(*_ITEMS.fieldNames())
 
 
 # --- entry points over an export folder ----------------------------------------------
