@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import GRAINS, channel_key, is_live, round_half_up, utc_date
 from touchline.operators.periods import rollup_to_grid
 from touchline.operators.touches import (LEAD_DEFAULT, SPEND_DEFAULT, categorize, first_touch_date,
-                                         last_touch_per_entity, touch_channel_keys)
+                                         last_touch_per_entity, live_touches, touch_channel_keys)
 
 
 def _category_grid(touches: DataFrame, channel_groups: DataFrame, as_of, default: str) -> DataFrame:
@@ -38,10 +38,13 @@ def daily_ad_spend(ad_spend: DataFrame) -> DataFrame:
                  F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions")))
 
 
-def lead_spend(ad_spend: DataFrame, touches: DataFrame, channel_groups: DataFrame, as_of) -> DataFrame:
+def lead_spend(ad_spend: DataFrame, touches: DataFrame, channel_groups: DataFrame, as_of,
+               to_date: bool = False) -> DataFrame:
     """Spend per spend category at five grains, rounded to whole units.
 
     Only spend on channels that touches have seen counts; the rest is ignored.
+    ``to_date`` gives period-to-date sums (the value each date had as its
+    own report date) instead of whole periods capped at ``as_of``.
     """
     keys = touch_channel_keys(touches)
     spend = (ad_spend.where(F.col("date") <= F.lit(as_of).cast("date"))
@@ -50,7 +53,7 @@ def lead_spend(ad_spend: DataFrame, touches: DataFrame, channel_groups: DataFram
     spend = categorize(spend, channel_groups, "channel_key", SPEND_DEFAULT)
     daily = spend.groupBy("date", "category").agg(F.sum("spend").alias("spend"))
     grid = _category_grid(touches, channel_groups, as_of, SPEND_DEFAULT)
-    out = rollup_to_grid(grid, daily, ["category"], ["spend"])
+    out = rollup_to_grid(grid, daily, ["category"], ["spend"], to_date=to_date)
     return out.select("date", "category",
                       *[round_half_up(f"spend_{g}").cast("bigint").alias(f"spend_{g}") for g in GRAINS])
 
@@ -144,3 +147,61 @@ def approx_distinct_leads_by_month(touches: DataFrame, lg_config_k: int = 14) ->
     return (src.groupBy(F.trunc(utc_date("created_at"), "month").alias("month"),
                         channel_key("channel").alias("channel_key"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("lead_id", lg_config_k)).cast("double").alias("leads")))
+
+
+def _next_period_start(d, grain: str):
+    if grain == "day":
+        return F.date_add(d, 1)
+    if grain == "week":
+        return F.date_add(F.trunc(d, "week"), 7)
+    months = {"month": 1, "quarter": 3, "year": 12}[grain]
+    return F.add_months(F.trunc(d, grain), months)
+
+
+def lead_counts_history(touches: DataFrame, channel_groups: DataFrame, start, end) -> DataFrame:
+    """For every date d from ``start`` to ``end``: the lead counts that d had
+    as its own report date (``lead_counts(as_of=d)`` at date d), in one pass.
+
+    With last touches taken as of d, an entity is counted for grain g exactly
+    when its newest touch on or before d falls in d's g-period. So each
+    entity-day D (the entity's newest touch that day, of its own kind)
+    counts for the report dates from D until the entity's next active day or
+    the end of D's period, whichever comes first. Those intervals become +1/-1
+    events per (grain, category, day) and a running sum over the calendar
+    gives every date at once. The entity-day table is bounded by the calendar
+    per entity, so a hot owner stays one row per day.
+    """
+    src = (live_touches(touches).where(utc_date("created_at") <= F.lit(end).cast("date"))
+           .select("created_at", "touch_id", "channel", "lead_id", "account_id",
+                   utc_date("created_at").alias("d")))
+    packed = F.max(F.struct("created_at", "touch_id", "channel", "account_id")).alias("_k")
+    acc = (src.where(F.col("account_id").isNotNull()).groupBy(F.col("account_id").alias("entity_id"), "d")
+           .agg(packed).select(F.lit("account").alias("entity_type"), "entity_id", "d", "_k"))
+    lead = (src.where(F.col("lead_id").isNotNull()).groupBy(F.col("lead_id").alias("entity_id"), "d")
+            .agg(packed).select(F.lit("lead").alias("entity_type"), "entity_id", "d", "_k"))
+    w = Window.partitionBy("entity_type", "entity_id").orderBy("d")
+    days = (acc.unionByName(lead)
+            .withColumn("_next", F.lead("d").over(w))
+            .where((F.col("entity_type") == "account") | F.col("_k.account_id").isNull())
+            .select("d", "_next", channel_key("_k.channel").alias("channel")))
+    days = categorize(days, channel_groups, "channel", LEAD_DEFAULT)
+    stops = F.array(*[F.struct(F.lit(g).alias("grain"),
+                               F.least(F.coalesce("_next", _next_period_start(F.col("d"), g)),
+                                       _next_period_start(F.col("d"), g)).alias("stop"))
+                      for g in GRAINS])
+    spans = days.select("d", "category", F.inline(stops))
+    events = (spans.select("grain", "category", F.col("d").alias("date"), F.lit(1).alias("delta"))
+              .unionByName(spans.select("grain", "category", F.col("stop").alias("date"), F.lit(-1).alias("delta")))
+              .groupBy("grain", "category", "date").agg(F.sum("delta").alias("delta")))
+    grid = _category_grid(touches, channel_groups, end, LEAD_DEFAULT)
+    grid = grid.select("date", "category", F.explode(F.array(*[F.lit(g) for g in GRAINS])).alias("grain"))
+    wr = (Window.partitionBy("grain", "category").orderBy("date")
+          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    stacked = (grid.withColumn("delta", F.lit(0).cast("long")).withColumn("_in", F.lit(True))
+               .unionByName(events.withColumn("_in", F.lit(False)))
+               .repartition("grain", "category")
+               .withColumn("leads", F.sum("delta").over(wr))
+               .where(F.col("_in") & F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))))
+    return (stacked.groupBy("date", "category")
+            .agg(*[F.max(F.when(F.col("grain") == g, F.col("leads"))).cast("bigint").alias(f"leads_{g}")
+                   for g in GRAINS]))

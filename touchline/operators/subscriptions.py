@@ -142,15 +142,15 @@ def _grain_metrics(wide: DataFrame, count_m: str, total_m: str, n_m: str, out_co
     return to_long(wide, ["date", "tier"], {out_count: "c", "asp": "a", "mrr": "m"})
 
 
-def lit_metrics(grid: DataFrame, cohorts: DataFrame) -> DataFrame:
+def lit_metrics(grid: DataFrame, cohorts: DataFrame, to_date: bool = False) -> DataFrame:
     """LIT count, mean selling price of the period's enrollments and their product."""
     daily = (cohorts.groupBy("date", "tier")
              .agg(F.sum("lit").alias("lit"), F.sum("asp").alias("asp_total"), F.count("asp").alias("asp_n")))
-    wide = rollup_to_grid(grid, daily, ["tier"], ["lit", "asp_total", "asp_n"], running=True)
+    wide = rollup_to_grid(grid, daily, ["tier"], ["lit", "asp_total", "asp_n"], running=True, to_date=to_date)
     return _grain_metrics(wide, "lit", "asp_total", "asp_n", "lit_count")
 
 
-def churn_metrics(grid: DataFrame, cohorts: DataFrame) -> DataFrame:
+def churn_metrics(grid: DataFrame, cohorts: DataFrame, to_date: bool = False) -> DataFrame:
     """Churn count, mean previous selling price and lost recurring revenue;
     the running price averages the previous subscription price alone."""
     daily = (cohorts.groupBy("date", "tier")
@@ -158,16 +158,16 @@ def churn_metrics(grid: DataFrame, cohorts: DataFrame) -> DataFrame:
                   F.sum("previous_asp").alias("pasp_total"), F.count("previous_asp").alias("pasp_n"),
                   F.sum("previous_saas").alias("psaas_total"), F.count("previous_saas").alias("psaas_n")))
     wide = rollup_to_grid(grid, daily, ["tier"], ["churn", "pasp_total", "pasp_n", "psaas_total", "psaas_n"],
-                          running=True)
+                          running=True, to_date=to_date)
     return _grain_metrics(wide, "churn", "pasp_total", "pasp_n", "churn_count", "psaas_total", "psaas_n")
 
 
-def gross_enrollment_metrics(grid: DataFrame, enr: DataFrame, as_of) -> DataFrame:
+def gross_enrollment_metrics(grid: DataFrame, enr: DataFrame, as_of, to_date: bool = False) -> DataFrame:
     """Enrollments, mean selling price and new recurring revenue per tier."""
     daily = (enr.where(F.col("enrollment_date") <= F.lit(as_of).cast("date"))
              .groupBy(F.col("enrollment_date").alias("date"), "tier")
              .agg(F.count(F.lit(1)).alias("enrolled"), F.sum("asp").alias("asp_total")))
-    wide = rollup_to_grid(grid, daily, ["tier"], ["enrolled", "asp_total"], running=True)
+    wide = rollup_to_grid(grid, daily, ["tier"], ["enrolled", "asp_total"], running=True, to_date=to_date)
     wide = wide.withColumns({f"asp_n_{g}": F.col(f"enrolled_{g}") for g in ALL_GRAINS})
     return _grain_metrics(wide, "enrolled", "asp_total", "asp_n", "enrolled")
 
@@ -309,7 +309,7 @@ def enrollment_attribution(enr: DataFrame, touches: DataFrame, channel_groups: D
 
 
 def enrollments_by_category(attributed: DataFrame, touches: DataFrame, channel_groups: DataFrame,
-                            as_of) -> DataFrame:
+                            as_of, to_date: bool = False) -> DataFrame:
     """Attributed enrollments per mapped category at five grains plus running."""
     start = touches.agg(F.min(utc_date("created_at"))).first()[0]
     cats = channel_groups.where(F.col("super_group").isNotNull()).select(
@@ -319,6 +319,6 @@ def enrollments_by_category(attributed: DataFrame, touches: DataFrame, channel_g
     daily = (attributed.where(F.col("enrollment_date") <= F.lit(as_of).cast("date"))
              .groupBy(F.col("enrollment_date").alias("date"), "category")
              .agg(F.count(F.lit(1)).alias("enrolled")))
-    out = rollup_to_grid(grid, daily, ["category"], ["enrolled"], running=True)
+    out = rollup_to_grid(grid, daily, ["category"], ["enrolled"], running=True, to_date=to_date)
     return out.select("date", "category",
                       *[F.col(f"enrolled_{g}").cast("bigint") for g in GRAINS + ("running",)])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,16 +32,16 @@ SCORECARD = T.StructType([T.StructField("date", T.DateType()), T.StructField("ty
                          + [T.StructField(c, T.DoubleType()) for c in VALUE_COLUMNS])
 
 
-def _wide(df: DataFrame, as_of, type_name: str, key: str, prefix: str) -> DataFrame:
-    """Rows of a (date, key, <prefix>_<grain>) report on the report date."""
-    return df.where(F.col("date") == F.lit(as_of).cast("date")).select(
+def _wide(df: DataFrame, pick: Column, type_name: str, key: str, prefix: str) -> DataFrame:
+    """Rows of a (date, key, <prefix>_<grain>) report on the report dates."""
+    return df.where(pick).select(
         F.col("date"), F.lit(type_name).alias("type"), F.col(key).alias("category"),
         *[F.col(f"{prefix}_{GRAIN_OF[c]}").cast("double").alias(c) for c in VALUE_COLUMNS])
 
 
-def _long(df: DataFrame, as_of, key: str, types: dict[str, str]) -> DataFrame:
+def _long(df: DataFrame, pick: Column, key: str, types: dict[str, str]) -> DataFrame:
     """Rows of a (date, key, grain, measures...) report, one type per measure."""
-    on_day = df.where((F.col("date") == F.lit(as_of).cast("date")) & (F.col("grain") != "running"))
+    on_day = df.where(pick & (F.col("grain") != "running"))
     per_type = F.array(*[F.struct(F.lit(t).alias("type"), F.col(m).cast("double").alias("v"))
                          for t, m in types.items()])
     rows = on_day.select("date", F.col(key).alias("category"), "grain", F.inline(per_type))
@@ -49,15 +49,47 @@ def _long(df: DataFrame, as_of, key: str, types: dict[str, str]) -> DataFrame:
             .agg(*[F.max(F.when(F.col("grain") == GRAIN_OF[c], F.col("v"))).alias(c) for c in VALUE_COLUMNS]))
 
 
-def _repeated(df: DataFrame, as_of, key: str, types: dict[str, str]) -> DataFrame:
+def _repeated(df: DataFrame, pick: Column, key: str, types: dict[str, str]) -> DataFrame:
     """Rows of a (date, key, measures...) report, the value in all five columns."""
-    on_day = df.where(F.col("date") == F.lit(as_of).cast("date"))
+    on_day = df.where(pick)
     per_type = F.array(*[F.struct(F.lit(t).alias("type"), F.col(m).cast("double").alias("v"))
                          for t, m in types.items()])
     rows = on_day.select("date", F.col(key).alias("category"), F.inline(per_type))
     return rows.select("date", "type", "category", *[F.col("v").alias(c) for c in VALUE_COLUMNS])
 
 
+def _assemble(leads: DataFrame, spend: DataFrame, by_category: DataFrame, subs: SubscriptionInputs,
+              attach: DataFrame, gmv: DataFrame, pick: Column) -> DataFrame:
+    """Relabel the picked dates' rows of every report into scorecard rows."""
+    gross, lit, churn = subs.gross(), subs.lit(), subs.churn()
+    ending = subs.ending()
+    net = sb.net_enrollment_metrics(gross, lit)
+    rates = (sb.lit_rate(ending, lit, gross)
+             .join(sb.churn_rate(churn, sb.beginning_accounts(ending)), ["date", "tier"]))
+    parts = [
+        _wide(leads, pick, "lead_count", "category", "leads"),
+        _wide(spend, pick, "lead_spend", "category", "spend"),
+        _wide(mk.cost_per_lead(leads, spend), pick, "lead_cpl", "category", "cpl"),
+        _wide(mk.funnel_conversion(leads, by_category), pick, "ffc", "category", "ffc"),
+        _long(gross, pick, "tier", {"gross_saas_enrolled": "enrolled", "gross_saas_asp": "asp",
+                                    "gross_saas_mrr": "mrr"}),
+        _long(net, pick, "tier", {"net_saas_enrolled": "enrolled", "net_saas_asp": "asp", "net_saas_mrr": "mrr"}),
+        _long(lit, pick, "tier", {"saas_lit_count": "lit_count", "saas_lit_asp": "asp", "saas_lit_mrr": "mrr"}),
+        _long(churn, pick, "tier", {"saas_churn_count": "churn_count", "saas_churn_asp": "asp",
+                                    "saas_churn_mrr": "mrr"}),
+        _repeated(ending, pick, "tier", {"saas_ending_accounts": "accounts", "saas_ending_accounts_asp": "asp",
+                                         "saas_ending_accounts_mrr": "mrr"}),
+        _repeated(rates, pick, "tier", {"saas_lit_percentage": "lit_pct", "saas_churn_percentage": "churn_pct"}),
+        _long(attach, pick, "method", {"fin_tech_attached": "attached"}),
+        _long(gmv, pick, "method", {"fin_tech_gmv": "gmv"}),
+        _long(pm.gmv_per_org(gmv, attach), pick, "method", {"fin_tech_gmv_per_org": "gmv_per_org"}),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*SCORECARD.fieldNames())
+
+
 def scorecard_rows(spark: SparkSession, tables_dir: str, as_of,
                    shared: SubscriptionInputs | None = None) -> DataFrame:
     """The scorecard for one report date, unsorted. ``shared`` passes the
@@ -69,35 +101,32 @@ def scorecard_rows(spark: SparkSession, tables_dir: str, as_of,
     subs = SubscriptionInputs(spark, tables_dir, as_of, shared)
     attributed = sb.enrollment_attribution(subs.enrollments, touches, groups)
     by_category = sb.enrollments_by_category(attributed, touches, groups, as_of)
-    gross, lit, churn = subs.gross(), subs.lit(), subs.churn()
-    ending = sb.ending_accounts(gross, lit, churn)
-    net = sb.net_enrollment_metrics(gross, lit)
-    rates = (sb.lit_rate(ending, lit, gross)
-             .join(sb.churn_rate(churn, sb.beginning_accounts(ending)), ["date", "tier"]))
     attach = materialize(pm.payment_attach(t.payments, as_of))
     gmv = materialize(pm.payment_gmv(t.payments, as_of))
-    parts = [
-        _wide(leads, as_of, "lead_count", "category", "leads"),
-        _wide(spend, as_of, "lead_spend", "category", "spend"),
-        _wide(mk.cost_per_lead(leads, spend), as_of, "lead_cpl", "category", "cpl"),
-        _wide(mk.funnel_conversion(leads, by_category), as_of, "ffc", "category", "ffc"),
-        _long(gross, as_of, "tier", {"gross_saas_enrolled": "enrolled", "gross_saas_asp": "asp",
-                                     "gross_saas_mrr": "mrr"}),
-        _long(net, as_of, "tier", {"net_saas_enrolled": "enrolled", "net_saas_asp": "asp", "net_saas_mrr": "mrr"}),
-        _long(lit, as_of, "tier", {"saas_lit_count": "lit_count", "saas_lit_asp": "asp", "saas_lit_mrr": "mrr"}),
-        _long(churn, as_of, "tier", {"saas_churn_count": "churn_count", "saas_churn_asp": "asp",
-                                     "saas_churn_mrr": "mrr"}),
-        _repeated(ending, as_of, "tier", {"saas_ending_accounts": "accounts", "saas_ending_accounts_asp": "asp",
-                                          "saas_ending_accounts_mrr": "mrr"}),
-        _repeated(rates, as_of, "tier", {"saas_lit_percentage": "lit_pct", "saas_churn_percentage": "churn_pct"}),
-        _long(attach, as_of, "method", {"fin_tech_attached": "attached"}),
-        _long(gmv, as_of, "method", {"fin_tech_gmv": "gmv"}),
-        _long(pm.gmv_per_org(gmv, attach), as_of, "method", {"fin_tech_gmv_per_org": "gmv_per_org"}),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*SCORECARD.fieldNames())
+    return _assemble(leads, spend, by_category, subs, attach, gmv, F.col("date") == F.lit(as_of).cast("date"))
+
+
+def scorecard_history_rows(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
+    """The scorecards of every report date from ``start`` to ``end`` in one
+    pass: each date's rows equal ``scorecard_rows`` for that date.
+
+    Capping the inputs at a report date d and taking the whole period up to
+    d is the same as the period-to-date value at d, so every report is
+    computed once, period-to-date, up to ``end``; last-touch leads, which
+    move with the report date, come from ``lead_counts_history``.
+    """
+    start, end = as_date(start), as_date(end)
+    t = Tables(spark, tables_dir)
+    touches, groups = t.touches, t.channel_groups
+    leads = materialize(mk.lead_counts_history(touches, groups, start, end), "leads")
+    spend = materialize(mk.lead_spend(t.ad_spend, touches, groups, end, to_date=True), "spend")
+    subs = SubscriptionInputs(spark, tables_dir, end, to_date=True)
+    attributed = sb.enrollment_attribution(subs.enrollments, touches, groups)
+    by_category = sb.enrollments_by_category(attributed, touches, groups, end, to_date=True)
+    attach = materialize(pm.payment_attach(t.payments, end, to_date=True))
+    gmv = materialize(pm.payment_gmv(t.payments, end))
+    pick = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return _assemble(leads, spend, by_category, subs, attach, gmv, pick)
 
 
 def kpi_scorecard(spark: SparkSession, tables_dir: str, as_of=None, out_path: str | None = None) -> DataFrame:
@@ -123,10 +152,12 @@ def append_scorecards(spark: SparkSession, tables_dir: str, table_path: str, sta
                       recompute: bool = False) -> list[dt.date]:
     """Write one partition per report date from ``start`` to ``end``.
 
-    A partition counts as written once its commit marker exists, so after a
+    The missing dates are computed together in one pass
+    (``scorecard_history_rows``), then written one partition each. A
+    partition counts as written once its commit marker exists, so after a
     stop the next run resumes at the first missing date; re-running a date
     (``recompute``) replaces its partition instead of adding rows. Returns
-    the dates computed by this run.
+    the dates written by this run.
     """
     start, end = as_date(start), as_date(end)
     done = set() if recompute else _written_dates(spark, table_path)
@@ -135,12 +166,11 @@ def append_scorecards(spark: SparkSession, tables_dir: str, table_path: str, sta
     if not todo:
         return []
     with scratch_scope(spark):
-        shared = SubscriptionInputs(spark, tables_dir, todo[0])
+        rows = materialize(scorecard_history_rows(spark, tables_dir, todo[0], todo[-1]), "scorecards")
         for day in todo:
-            with scratch_scope(spark):
-                part = f"{table_path}/report_date={day.isoformat()}"
-                (scorecard_rows(spark, tables_dir, day, shared).orderBy("type", "category")
-                 .write.mode("overwrite").parquet(part))
+            part = f"{table_path}/report_date={day.isoformat()}"
+            (rows.where(F.col("date") == F.lit(day).cast("date")).orderBy("type", "category")
+             .write.mode("overwrite").parquet(part))
     return todo
 
 

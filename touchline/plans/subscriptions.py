@@ -22,7 +22,9 @@ class SubscriptionInputs:
     cohort work nor carries its whole lineage in every plan.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of=None, shared: "SubscriptionInputs | None" = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of=None, shared: "SubscriptionInputs | None" = None,
+                 to_date: bool = False):
+        self.to_date = to_date
         self.t = Tables(spark, tables_dir)
         self.history = self.t.plan_history
         self.as_of = report_date(as_of, self.history, utc_date("changed_at"))
@@ -40,15 +42,15 @@ class SubscriptionInputs:
 
     @cached_property
     def _lit(self) -> DataFrame:
-        return materialize(sb.lit_metrics(self.grid, self.cohorts))
+        return materialize(sb.lit_metrics(self.grid, self.cohorts, self.to_date))
 
     @cached_property
     def _churn(self) -> DataFrame:
-        return materialize(sb.churn_metrics(self.grid, self.cohorts))
+        return materialize(sb.churn_metrics(self.grid, self.cohorts, self.to_date))
 
     @cached_property
     def _gross(self) -> DataFrame:
-        return materialize(sb.gross_enrollment_metrics(self.grid, self.enrollments, self.as_of))
+        return materialize(sb.gross_enrollment_metrics(self.grid, self.enrollments, self.as_of, self.to_date))
 
     @cached_property
     def _ending(self) -> DataFrame:
