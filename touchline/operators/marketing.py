@@ -11,9 +11,10 @@ from touchline.operators.touches import (LEAD_DEFAULT, SPEND_DEFAULT, categorize
                                          last_touch_per_entity, live_touches, touch_channel_keys)
 
 
-def _category_grid(touches: DataFrame, channel_groups: DataFrame, as_of, default: str) -> DataFrame:
-    """Every grid date x every category some touch channel maps to."""
-    start = first_touch_date(touches)
+def _category_grid(touches: DataFrame, channel_groups: DataFrame, as_of, default: str, start=None) -> DataFrame:
+    """Every grid date (first touch date, or ``start``, to ``as_of``) x every
+    category some touch channel maps to."""
+    start = first_touch_date(touches) if start is None else start
     cats = (categorize(touch_channel_keys(touches), channel_groups, "channel_key", default)
             .select("category").distinct())
     return cats.select(
@@ -21,12 +22,12 @@ def _category_grid(touches: DataFrame, channel_groups: DataFrame, as_of, default
         "category")
 
 
-def lead_counts(touches: DataFrame, channel_groups: DataFrame, as_of) -> DataFrame:
+def lead_counts(touches: DataFrame, channel_groups: DataFrame, as_of, start=None) -> DataFrame:
     """Last-touch leads per category at five grains, zero-filled to ``as_of``."""
     leads = categorize(last_touch_per_entity(touches, as_of), channel_groups, "channel", LEAD_DEFAULT)
     daily = (leads.groupBy(F.col("last_touch_date").alias("date"), "category")
              .agg(F.count(F.lit(1)).alias("leads")))
-    grid = _category_grid(touches, channel_groups, as_of, LEAD_DEFAULT)
+    grid = _category_grid(touches, channel_groups, as_of, LEAD_DEFAULT, start)
     out = rollup_to_grid(grid, daily, ["category"], ["leads"])
     return out.select("date", "category", *[F.col(f"leads_{g}").cast("bigint") for g in GRAINS])
 
@@ -39,7 +40,7 @@ def daily_ad_spend(ad_spend: DataFrame) -> DataFrame:
 
 
 def lead_spend(ad_spend: DataFrame, touches: DataFrame, channel_groups: DataFrame, as_of,
-               to_date: bool = False) -> DataFrame:
+               to_date: bool = False, start=None) -> DataFrame:
     """Spend per spend category at five grains, rounded to whole units.
 
     Only spend on channels that touches have seen counts; the rest is ignored.
@@ -52,7 +53,7 @@ def lead_spend(ad_spend: DataFrame, touches: DataFrame, channel_groups: DataFram
              .join(keys, "channel_key", "left_semi"))
     spend = categorize(spend, channel_groups, "channel_key", SPEND_DEFAULT)
     daily = spend.groupBy("date", "category").agg(F.sum("spend").alias("spend"))
-    grid = _category_grid(touches, channel_groups, as_of, SPEND_DEFAULT)
+    grid = _category_grid(touches, channel_groups, as_of, SPEND_DEFAULT, start)
     out = rollup_to_grid(grid, daily, ["category"], ["spend"], to_date=to_date)
     return out.select("date", "category",
                       *[round_half_up(f"spend_{g}").cast("bigint").alias(f"spend_{g}") for g in GRAINS])
@@ -158,7 +159,8 @@ def _next_period_start(d, grain: str):
     return F.add_months(F.trunc(d, grain), months)
 
 
-def lead_counts_history(touches: DataFrame, channel_groups: DataFrame, start, end) -> DataFrame:
+def lead_counts_history(touches: DataFrame, channel_groups: DataFrame, start, end,
+                        first_date=None) -> DataFrame:
     """For every date d from ``start`` to ``end``: the lead counts that d had
     as its own report date (``lead_counts(as_of=d)`` at date d), in one pass.
 
@@ -193,7 +195,7 @@ def lead_counts_history(touches: DataFrame, channel_groups: DataFrame, start, en
     events = (spans.select("grain", "category", F.col("d").alias("date"), F.lit(1).alias("delta"))
               .unionByName(spans.select("grain", "category", F.col("stop").alias("date"), F.lit(-1).alias("delta")))
               .groupBy("grain", "category", "date").agg(F.sum("delta").alias("delta")))
-    grid = _category_grid(touches, channel_groups, end, LEAD_DEFAULT)
+    grid = _category_grid(touches, channel_groups, end, LEAD_DEFAULT, first_date)
     grid = grid.select("date", "category", F.explode(F.array(*[F.lit(g) for g in GRAINS])).alias("grain"))
     wr = (Window.partitionBy("grain", "category").orderBy("date")
           .rangeBetween(Window.unboundedPreceding, Window.currentRow))

@@ -309,9 +309,11 @@ def enrollment_attribution(enr: DataFrame, touches: DataFrame, channel_groups: D
 
 
 def enrollments_by_category(attributed: DataFrame, touches: DataFrame, channel_groups: DataFrame,
-                            as_of, to_date: bool = False) -> DataFrame:
-    """Attributed enrollments per mapped category at five grains plus running."""
-    start = touches.agg(F.min(utc_date("created_at"))).first()[0]
+                            as_of, to_date: bool = False, start=None) -> DataFrame:
+    """Attributed enrollments per mapped category at five grains plus running;
+    dates run from the first touch date (or ``start``) to ``as_of``."""
+    if start is None:
+        start = touches.agg(F.min(utc_date("created_at"))).first()[0]
     cats = channel_groups.where(F.col("super_group").isNotNull()).select(
         F.col("super_group").alias("category")).distinct()
     grid = cats.select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(as_of).cast("date"))).alias("date"),

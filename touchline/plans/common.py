@@ -16,6 +16,10 @@ def report_date(as_of, df: DataFrame, date_expr: Column) -> dt.date:
     reports on its last day instead of on empty days). One scalar aggregate."""
     if as_of is not None:
         return as_date(as_of)
-    latest = df.agg(F.max(date_expr)).first()[0]
+    return capped_yesterday(df.agg(F.max(date_expr)).first()[0])
+
+
+def capped_yesterday(latest) -> dt.date:
+    """Yesterday, or ``latest`` when the data stop before it."""
     y = yesterday()
     return y if latest is None else min(y, as_date(latest))

@@ -20,6 +20,7 @@ from touchline.functions.columns import as_date
 from touchline.operators import marketing as mk
 from touchline.operators import payments as pm
 from touchline.operators import subscriptions as sb
+from touchline.operators.touches import first_touch_date
 from touchline.plans.marketing import touch_report_date
 from touchline.plans.subscriptions import SubscriptionInputs
 from touchline.session import list_dirs, materialize, path_exists, scratch_path, scratch_scope
@@ -96,11 +97,12 @@ def scorecard_rows(spark: SparkSession, tables_dir: str, as_of,
     report-date independent subscription inputs of an earlier date."""
     t = Tables(spark, tables_dir)
     touches, groups = t.touches, t.channel_groups
-    leads = materialize(mk.lead_counts(touches, groups, as_of), "leads")
-    spend = materialize(mk.lead_spend(t.ad_spend, touches, groups, as_of), "spend")
+    start = first_touch_date(touches)
+    leads = materialize(mk.lead_counts(touches, groups, as_of, start), "leads")
+    spend = materialize(mk.lead_spend(t.ad_spend, touches, groups, as_of, start=start), "spend")
     subs = SubscriptionInputs(spark, tables_dir, as_of, shared)
     attributed = sb.enrollment_attribution(subs.enrollments, touches, groups)
-    by_category = sb.enrollments_by_category(attributed, touches, groups, as_of)
+    by_category = sb.enrollments_by_category(attributed, touches, groups, as_of, start=start)
     attach = materialize(pm.payment_attach(t.payments, as_of))
     gmv = materialize(pm.payment_gmv(t.payments, as_of))
     return _assemble(leads, spend, by_category, subs, attach, gmv, F.col("date") == F.lit(as_of).cast("date"))
@@ -118,11 +120,12 @@ def scorecard_history_rows(spark: SparkSession, tables_dir: str, start, end) ->
     start, end = as_date(start), as_date(end)
     t = Tables(spark, tables_dir)
     touches, groups = t.touches, t.channel_groups
-    leads = materialize(mk.lead_counts_history(touches, groups, start, end), "leads")
-    spend = materialize(mk.lead_spend(t.ad_spend, touches, groups, end, to_date=True), "spend")
+    first = first_touch_date(touches)
+    leads = materialize(mk.lead_counts_history(touches, groups, start, end, first), "leads")
+    spend = materialize(mk.lead_spend(t.ad_spend, touches, groups, end, to_date=True, start=first), "spend")
     subs = SubscriptionInputs(spark, tables_dir, end, to_date=True)
     attributed = sb.enrollment_attribution(subs.enrollments, touches, groups)
-    by_category = sb.enrollments_by_category(attributed, touches, groups, end, to_date=True)
+    by_category = sb.enrollments_by_category(attributed, touches, groups, end, to_date=True, start=first)
     attach = materialize(pm.payment_attach(t.payments, end, to_date=True))
     gmv = materialize(pm.payment_gmv(t.payments, end))
     pick = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
