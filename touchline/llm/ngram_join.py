@@ -219,6 +219,20 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
 
+def one_per_group(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``documents`` whose doc_id names their group, with all their columns.
+
+    Of repeated rows one stays. Rows without a doc_id cannot be told apart and all stay."""
+    groups = materialize(similar_groups(documents, words, percent).select("doc_id", "component_id"), "document-groups")
+    copies = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    kept = documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.limit(1).count():  # ids are meant to be unique, and comparing whole rows moves their texts
+        kept = kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(
+            kept.where("doc_id is null"))
+    return kept
+
+
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose 4-word shingle sets are 85 percent alike or more."""
     return similar_groups(spark.read.parquet(f"{tables}/documents.parquet"))
