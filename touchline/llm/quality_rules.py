@@ -99,9 +99,9 @@ def judged(measured: DataFrame, limits: DataFrame) -> DataFrame:
 def filter_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the rules keep, with all their columns.
 
-    Texts are measured twice, for the thresholds and for the verdict, which
-    costs less than storing them in between."""
-    measured = measures(with_statistics(documents))
+    Texts are measured once and stored with their counts, which thresholds and
+    verdict then share."""
+    measured = measures(materialize(with_statistics(documents), "statistics"))
     limits = thresholds(measured.select("row.lang", "row.source", "base_failed", *MEASURES))
     return judged(measured, limits).where("kept").select("row.*")
 
