@@ -10,9 +10,12 @@ are equal; how many at least follows from the sizes.
   filter), so text that many documents share brings no pairs.
 * Counting: overlaps are counted fragment by fragment and summed per pair.
 * Groups: within a set of documents that share a part, all are compared with
-  one leader. Only documents in different groups whose distances to the leader
-  allow a link (triangle inequality) are then compared with each other. Groups
-  are exact, yet a group of copies never expands into all its pairs.
+  a few leaders. Only documents that are still in different groups are then
+  compared with each other. Groups are exact, yet a group of copies does not
+  expand into all its pairs.
+* Bounds: a profile holds how many n-grams a set has in each of 64 stretches of
+  the order. The smaller counts add up to the most that two sets can share, so
+  most pairs that do not link are never counted out.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.components import connected_components
@@ -29,6 +32,8 @@ from touchline.session import materialize
 
 WORDS, PERCENT = 4, 85
 FRAGMENTS = 8  # for counting overlaps
+PROFILE_BITS = 6
+LEADERS = 8  # documents that all others sharing a part are compared with first
 CLASS_RATIO = 1.6  # a size class reaches from a set size to so many times that
 PART_SIZE = 4.2  # n-grams a part at the upper end of a class
 WORD_BLOCK = 1 << 16
@@ -109,7 +114,7 @@ def part_keys(grams: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
 
 
 def set_parts(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets) and the parts of each set.
+    """doc_id, n_shingles, set_id (equal for equal sets), the profile and the parts of each set.
 
     Equal sets give their parts once a task, so exact copies do not pile up on them."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,21 +124,22 @@ def set_parts(documents: DataFrame, words: int, percent: int) -> DataFrame:
             for text in batch["text"]:
                 grams = shingler.grams(text)
                 if not len(grams):
-                    rows.append((0, None, []))
+                    rows.append((0, None, [], []))
                     continue
                 whole = int(spread(spread(grams).sum(keepdims=True) + np.uint64(len(grams))).view("int64")[0])
                 parts = [] if whole in seen else [{"keys": k.view("int64"), "spare": s}
                                                   for k, s in part_keys(grams, percent)]
                 seen.add(whole)
-                rows.append((len(grams), whole, parts))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "parts"])
+                profile = np.bincount((grams >> np.uint64(64 - PROFILE_BITS)).astype("int64"), minlength=1 << PROFILE_BITS)
+                rows.append((len(grams), whole, profile, parts))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "profile", "parts"])
             yield out.astype({"set_id": "Int64"}).assign(doc_id=batch["doc_id"].astype("Int64").values)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        run, "n_shingles long, set_id long, parts array<struct<keys: array<long>, spare: int>>, doc_id long")
+        run, "n_shingles long, set_id long, profile array<int>, parts array<struct<keys: array<long>, spare: int>>, doc_id long")
 
 
 def shared_parts(sets: DataFrame) -> DataFrame:
-    """(key, set_id, leader): sets that have a part in common, with the smallest set_id among them."""
+    """(key, set_id, leaders): sets that have a part in common, with the smallest set_ids among them."""
     parts = sets.select("set_id", F.posexplode("parts").alias("class", "p")).select(
         "set_id", F.col("class").cast("byte").alias("class"), F.col("p.spare").alias("spare"),
         F.explode("p.keys").alias("key"))
@@ -143,8 +149,9 @@ def shared_parts(sets: DataFrame) -> DataFrame:
     met = materialize(met, "equal-parts").dropDuplicates(["key", "set_id"])
     rank = F.row_number().over(Window.partitionBy("set_id", "class").orderBy(F.desc("often"), "key"))
     kept = met.withColumn("rank", rank).where("rank > spare").select("key", "set_id")
-    return materialize(kept.withColumn("leader", F.min("set_id").over(same))
-                       .withColumn("last", F.max("set_id").over(same)).where("leader < last").drop("last"), "meetings")
+    whole = same.orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = F.array_compact(F.array(*[F.nth_value("set_id", k + 1).over(whole) for k in range(LEADERS)]))
+    return materialize(kept.withColumn("leaders", first).where(F.size("leaders") > 1), "meetings")
 
 
 def set_fragments(documents: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -163,8 +170,17 @@ def set_fragments(documents: DataFrame, sets: DataFrame, wanted: DataFrame, word
     return materialize(rows.select("set_id", F.posexplode(cut(F.col("text"))).alias("fragment", "grams")), "fragments")
 
 
+def may_link(left: str, right: str, percent: int) -> Column:
+    """Whether the profiles of two sets leave room for a link; never false for linked sets."""
+    total = F.col(f"{left}.n") + F.col(f"{right}.n")  # linked sets have similar sizes, too
+    most = F.aggregate(F.zip_with(
+        f"{left}.profile", f"{right}.profile", lambda p, q: F.least(p, q)), F.lit(0), lambda x, y: x + y)
+    near = 100 * F.least(f"{left}.n", f"{right}.n") >= percent * F.greatest(f"{left}.n", f"{right}.n")
+    return near & ((100 + percent) * most >= percent * total)
+
+
 def overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """(a, b, distance, linked) by overlaps counted in each fragment and summed per pair."""
+    """(a, b, common, both) by overlaps counted in each fragment and summed per pair."""
     left = fragments.select(F.col("set_id").alias("a"), "fragment", F.col("grams").alias("x"))
     right = fragments.select(F.col("set_id").alias("b"), "fragment", F.col("grams").alias("y"))
     counted = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
@@ -183,35 +199,41 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     sets = materialize(set_parts(documents, words, percent), "sets")
     meetings = shared_parts(sets)
     sets = sets.drop("parts")
-
-    def judged(pairs: DataFrame) -> DataFrame:
-        counts = overlaps(pairs, fragments)
-        union = F.col("both") - F.col("common")
-        return materialize(counts.select("a", "b", (1 - F.col("common") / union).alias("distance"),
-                                         (100 * F.col("common") >= percent * union).alias("linked")), "judged")
-
+    profiles = materialize(sets.join(meetings.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
+        F.first(F.struct(F.col("n_shingles").alias("n"), "profile")).alias("s")), "profiles")
     fragments = set_fragments(documents, sets, meetings, words)
-    led = judged(meetings.where("set_id <> leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b"))
-                 .distinct())
-    groups = materialize(connected_components(led.where("linked")), "groups")
 
-    # Members that are not in their leader's group may still link with others that share a part.
-    member = (meetings.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    def linked(pairs: DataFrame) -> DataFrame:
+        counts = overlaps(pairs, fragments)
+        return materialize(counts.where(100 * F.col("common") >= percent * (F.col("both") - F.col("common")))
+                           .select("a", "b"), "linked")
+
+    led = (meetings.select("set_id", "leaders").distinct()
+           .select(F.explode("leaders").alias("a"), F.col("set_id").alias("b")).where("a < b").distinct()
+           # sizes first: they rule out most pairs before the wider profiles are joined
+           .join(profiles.select(F.col("set_id").alias("a"), F.col("s.n").alias("na")), "a")
+           .join(profiles.select(F.col("set_id").alias("b"), F.col("s.n").alias("nb")), "b")
+           .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b")
+           .join(profiles.select(F.col("set_id").alias("a"), F.col("s").alias("x")), "a")
+           .join(profiles.select(F.col("set_id").alias("b"), F.col("s").alias("y")), "b"))
+    links = linked(led.where(may_link("x", "y", percent)).select("a", "b"))
+    groups = materialize(connected_components(links), "groups")
+
+    # Members outside their first leader's group may still link with others that share a part.
+    same = Window.partitionBy("key")
+    member = (meetings.select("key", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id"))
-              .join(led.select(F.col("a").alias("leader"), F.col("b").alias("set_id"), "distance", "linked"),
-                    ["leader", "set_id"], "left").where("set_id <> leader"))
-    member = materialize(member.select("key", "set_id", "component", "distance", "linked"), "members")
-    apart = member.where("not linked").select("key", F.col("set_id").alias("a"), F.col("component").alias("ca"),
-                                              F.col("distance").alias("da"))
-    other = member.select("key", F.col("set_id").alias("b"), F.col("component").alias("cb"),
-                          F.col("distance").alias("db"), "linked")
-    reach = (100 - percent) / 100 + 1e-9
-    rest = apart.join(other, "key").where((F.col("ca") != F.col("cb")) & (F.abs(F.col("da") - F.col("db")) <= reach)
-                                          & (F.col("linked") | (F.col("a") < F.col("b")))).select("a", "b").distinct()
-    more = judged(rest)
-    links = led.where("linked").select("a", "b").unionByName(more.where("linked").select("a", "b"))
-    if more.where("linked").limit(1).count():
-        groups = connected_components(links)
+              .withColumn("home", F.min(F.struct("set_id", "component")).over(same)["component"])
+              .withColumn("away", F.col("component") != F.col("home"))
+              .withColumn("open", F.max("away").over(same)).where("open").drop("open", "home"))
+    member = materialize(member.join(profiles, "set_id"), "members")
+    apart = member.where("away").select("key", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("s").alias("x"))
+    other = member.select("key", F.col("set_id").alias("b"), F.col("component").alias("cb"), F.col("s").alias("y"), "away")
+    rest = apart.join(other, "key").where((F.col("ca") != F.col("cb")) & (~F.col("away") | (F.col("a") < F.col("b")))
+                                          & may_link("x", "y", percent)).select("a", "b").distinct()
+    more = linked(rest)
+    if more.limit(1).count():
+        groups = connected_components(links.unionByName(more))
     grouped = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
     first = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))

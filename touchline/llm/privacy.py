@@ -94,14 +94,19 @@ def revealing_terms(documents: DataFrame, near: DataFrame) -> DataFrame:
     met = near.select("entity", "term", "context").distinct()
     together = met.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= SUPPORT)
     alone = met.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("seen"))
-    pairs = materialize(together.join(alone, "entity"), "term-pairs")
+    total = F.lit(float(max(documents.count(), 2)))
+
+    def told(texts: str) -> Column:
+        shared = F.least("both", texts)
+        own = F.log(F.greatest(total / F.col("seen"), F.lit(1.001)))
+        return F.log(shared * total / (F.col(texts) * F.col("seen"))) / own
+    # A term is in at least as many texts as it has near entities, which already rules out common words.
+    nearby = near.select("term", "text_id").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("nearby"))
+    pairs = materialize(together.join(alone, "entity").join(nearby, "term").where(told("nearby") >= GENERALISE), "term-pairs")
     terms = materialize(pairs.select("term").distinct(), "terms")
     words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     common = words.join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-    total = F.lit(float(max(documents.count(), 2)))
-    shared = F.least("both", "texts")
-    told = F.log(shared * total / (F.col("texts") * F.col("seen"))) / F.log(F.greatest(total / F.col("seen"), F.lit(1.001)))
-    return pairs.join(common, "term").withColumn("told", told).where(F.col("told") >= GENERALISE).select(
+    return pairs.join(common, "term").withColumn("told", told("texts")).where(F.col("told") >= GENERALISE).select(
         "entity", "term", F.when(F.col("told") >= REMOVE, KINDS.index("reveal")).otherwise(KINDS.index("hint")).alias("kind"))
 
 
