@@ -10,7 +10,7 @@ build_session = __import__("touchline.session", fromlist=["build_session"]).buil
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLES = ["channel_groups", "leads", "accounts", "orgs", "touches", "demos", "opportunities",
-          "plan_history", "payments", "ad_spend", "movie_responses", "task_log", "pages", "documents"]
+          "plan_history", "payments", "ad_spend", "movie_responses", "wanted_titles", "task_log", "pages", "documents"]
 
 
 def data_dir(name: str) -> str:

@@ -56,16 +56,15 @@ def round_half_up(x: str | Column, scale: int = 0) -> Column:
     return F.round(col(x).cast("decimal(38,6)") if scale else col(x), scale)
 
 
-def exact_mean(total: str | Column, count: str | Column) -> Column:
-    """total / count as an exact decimal, NULL when count is 0."""
-    return F.when(col(count) > 0,
-                  col(total).cast("decimal(38,4)") / col(count).cast("decimal(38,0)"))
-
-
 def rounded_ratio(num: str | Column, den: str | Column, scale: int = 0) -> Column:
-    """round(num / den) half away from zero with an exact decimal division."""
-    q = col(num).cast("decimal(38,6)") / col(den).cast("decimal(38,6)")
-    return F.round(q, scale)
+    """num / den rounded half away from zero, NULL when den is 0.
+
+    Whole-number division of the doubled operands, so no digit is lost
+    before rounding. Amounts may have two decimals."""
+    n, d = col(num).cast("decimal(24,2)") * 10 ** scale, col(den).cast("decimal(24,2)")
+    size = F.call_function("div", 2 * F.abs(n) + F.abs(d), F.nullif(2 * F.abs(d), F.lit(0)))
+    signed = F.when((n < 0) != (d < 0), -size).otherwise(size)
+    return signed if not scale else signed.cast("decimal(20,0)") / 10 ** scale
 
 
 def as_date(value) -> dt.date:

@@ -37,7 +37,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         scorecard.kpi_scorecard, scorecard.scorecard_daily_append,
         scoring.predicted_ltv_scoring, scoring.churn_propensity,
         ingest.movie_ingest, ingest.movie_rejects, ingest.movie_incremental_upsert, ingest.staged_bulk_load,
-        ingest.task_log_apply, ingest.task_list_counts, ingest.touch_ingest, ingest.char_profile,
+        ingest.movie_title_lookup, ingest.task_log_apply, ingest.task_list_counts, ingest.touch_ingest, ingest.char_profile,
         ingest.html_elements, ingest.first_html_element,
         streaming.streaming_last_touch, streaming.streaming_touch_counts, streaming.streaming_payment_totals,
         streaming.streaming_movie_upsert, streaming.streaming_task_log_apply,

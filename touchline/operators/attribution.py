@@ -173,7 +173,7 @@ def touch_funnel_flags(report_touches: DataFrame, enrollment: DataFrame, demo: D
 
     def on_or_after(c: str):
         return F.when(F.col(c).isNotNull() & (F.col("touch_date") <= F.col(c)), 1).otherwise(0)
-    return j.select("touch_id", "entity_id", "touch_date", on_or_after("booked_date").alias("booked"),
+    return j.select("touch_id", "entity_id", on_or_after("booked_date").alias("booked"),
                     on_or_after("attended_date").alias("attended"),
                     on_or_after("enrollment_date").alias("enrolled"))
 

@@ -1,57 +1,24 @@
-"""Connected groups of leads and accounts that appear together on touches.
-
-Label propagation on the lead-account graph: every node starts with its own
-key as label and repeatedly takes the smallest label among itself and its
-neighbours, until no label changes. Each round is one join and one grouped
-``min`` (combined map-side, so a hub node with many neighbours is not a
-single hot group). The label table of every round is written to the
-session's checkpoint folder, which keeps the lineage short and lets a lost
-executor cost one round at most.
-"""
+"""Connected groups of leads and accounts that appear together on live touches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.components import connected_components
 from touchline.operators.touches import live_touches
-from touchline.session import materialize
-
-
-def _node_key(kind: str, id_col: str):
-    # leads and accounts never share an id, but the type keeps keys unambiguous
-    return F.concat(F.lit(kind), F.lit(":"), F.col(id_col))
 
 
 def touch_entity_components(touches: DataFrame) -> DataFrame:
-    """One row per lead or account seen on a live touch with the id of its
-    connected group (the smallest node key of the group) and the group size."""
-    live = live_touches(touches)
-    nodes = (live.where(F.col("lead_id").isNotNull()).select(_node_key("lead", "lead_id").alias("node"))
-             .unionByName(live.where(F.col("account_id").isNotNull())
-                          .select(_node_key("account", "account_id").alias("node")))
-             .distinct())
-    pairs = (live.where(F.col("lead_id").isNotNull() & F.col("account_id").isNotNull())
-             .select(_node_key("lead", "lead_id").alias("a"), _node_key("account", "account_id").alias("b"))
-             .distinct())
-    edges = (pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-             .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
-    edges = materialize(edges, "graph-edges")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")), "graph-labels")
-    while True:
-        offered = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = materialize(updated, "graph-labels")
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    out = labels.join(sizes, "label")
-    return out.select(
-        F.substring_index("node", ":", -1).alias("entity_id"),
-        F.substring_index("node", ":", 1).alias("entity_type"),
-        F.col("label").alias("group_id"), "group_size")
+    """One row per lead or account seen on a live touch with the smallest node
+    id of its connected group and the group's size."""
+    live = live_touches(touches).select("lead_id", "account_id").distinct()
+    nodes = live.select(F.explode(F.array(
+        F.struct(F.col("lead_id").alias("node_id"), F.lit("lead").alias("node_type")),
+        F.struct(F.col("account_id").alias("node_id"), F.lit("account").alias("node_type")))).alias("n")).select(
+        "n.*").where("node_id is not null").distinct()
+    groups = connected_components(live.select(F.col("lead_id").alias("a"), F.col("account_id").alias("b")))
+    out = nodes.join(groups.withColumnRenamed("node", "node_id"), "node_id", "left").withColumn(
+        "component_id", F.coalesce("component", "node_id"))
+    sizes = out.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return out.join(sizes, "component_id").select("node_id", "node_type", "component_id", "component_size")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import GRAINS, channel_key, is_live, round_half_up, utc_date
+from touchline.functions.columns import rounded_ratio, GRAINS, channel_key, is_live, round_half_up, utc_date
 from touchline.operators.periods import rollup_to_grid
 from touchline.operators.touches import (LEAD_DEFAULT, SPEND_DEFAULT, categorize, first_touch_date,
                                          last_touch_per_entity, live_touches, touch_channel_keys)
@@ -60,7 +60,7 @@ def lead_spend(ad_spend: DataFrame, touches: DataFrame, channel_groups: DataFram
 
 
 def _guarded_ratio(num, den, present, scale: int, factor: int = 1):
-    q = F.round((num.cast("decimal(38,6)") * factor) / den.cast("decimal(38,6)"), scale)
+    q = rounded_ratio(num * factor, den, scale)
     return F.when(den > 0, F.when(present, q)).otherwise(F.lit(0))
 
 

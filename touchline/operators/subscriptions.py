@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import GRAINS, utc_date
+from touchline.functions.columns import rounded_ratio, GRAINS, utc_date
 from touchline.operators.periods import ALL_GRAINS, rollup_to_grid, to_long
 from touchline.operators.touches import LEAD_DEFAULT, categorize, live_touches
 
@@ -124,8 +124,7 @@ def enrollment_cohorts(grid: DataFrame, enr: DataFrame, exits: DataFrame) -> Dat
 
 
 def _mean_price(total: str, count: str):
-    return F.coalesce(F.round(F.col(total).cast("decimal(38,6)") / F.nullif(F.col(count), F.lit(0))),
-                      F.lit(0)).cast("bigint")
+    return F.coalesce(rounded_ratio(total, count), F.lit(0)).cast("bigint")
 
 
 def _grain_metrics(wide: DataFrame, count_m: str, total_m: str, n_m: str, out_count: str,
@@ -178,7 +177,7 @@ def net_enrollment_metrics(gross: DataFrame, lit: DataFrame) -> DataFrame:
     enrolled = F.col("g.enrolled") - F.col("l.lit_count")
     mrr = F.col("g.mrr") - F.col("l.mrr")
     return j.select("date", "tier", "grain", enrolled.alias("enrolled"),
-                    F.when(enrolled > 0, F.round(mrr.cast("decimal(38,6)") / enrolled))
+                    F.when(enrolled > 0, rounded_ratio(mrr, enrolled))
                     .otherwise(0).cast("bigint").alias("asp"),
                     mrr.alias("mrr"))
 
@@ -193,7 +192,7 @@ def ending_accounts(gross: DataFrame, lit: DataFrame, churn: DataFrame) -> DataF
     accounts = F.col("g_n") - (F.col("l_n") + F.col("c_n"))
     mrr = F.col("g_m") - (F.col("l_m") + F.col("c_m"))
     return j.select("date", "tier", accounts.alias("accounts"),
-                    F.when(accounts > 0, F.round(mrr.cast("decimal(38,6)") / accounts))
+                    F.when(accounts > 0, rounded_ratio(mrr, accounts))
                     .otherwise(0).cast("bigint").alias("asp"),
                     mrr.alias("mrr"))
 
@@ -214,7 +213,7 @@ def churn_rate(churn: DataFrame, beginning: DataFrame) -> DataFrame:
     j = beginning.join(c, ["date", "tier"], "left")
     b = F.col("accounts")
     pct = F.when(b.isNull(), F.lit(None)).when(b == 0, F.lit(0)).otherwise(
-        F.round(F.col("churn_count").cast("decimal(38,6)") * 100 / b))
+        rounded_ratio(F.col("churn_count") * 100, b))
     return j.select("date", "tier", pct.cast("bigint").alias("churn_pct"))
 
 
@@ -226,7 +225,7 @@ def lit_rate(ending: DataFrame, lit: DataFrame, gross: DataFrame) -> DataFrame:
          .join(gross.where(m).select("date", "tier", "enrolled"), ["date", "tier"], "left"))
     n = F.col("enrolled")
     pct = F.when(F.coalesce(n, F.lit(0)) == 0, F.lit(0)).otherwise(
-        F.round(F.col("lit_count").cast("decimal(38,6)") * 100 / n))
+        rounded_ratio(F.col("lit_count") * 100, n))
     return j.select("date", "tier", pct.cast("bigint").alias("lit_pct"))
 
 

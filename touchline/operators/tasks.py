@@ -3,9 +3,9 @@
 Ops: 'add' (item with text; blank or over-long text is invalid), 'complete'
 and 'delete' by item id, 'delete_completed' and 'delete_all' per list.
 Instead of replaying the log row by row, the final state follows from a few
-per-item and per-list aggregates (ids are never reused):
+per-item and per-list aggregates:
 
-* an item exists from its first valid add;
+* an item starts anew with each valid add, so only its last one counts;
 * it is gone if a 'delete' of it, or a 'delete_all' of its list, comes later;
 * it is complete from its first 'complete' after the add, and gone if a
   'delete_completed' of its list comes after that;
@@ -17,26 +17,33 @@ map-side rather than replayed in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_TEXT = 40
 LOG_COLUMNS = ("seq", "list_id", "op", "item_id", "text", "logged_at")
 
 
-def _valid_add(max_text: int = MAX_TEXT):
-    text = F.col("text")
-    return ((F.col("op") == "add") & F.col("item_id").isNotNull() & text.isNotNull()
-            & (F.length(F.trim(text)) > 0) & (F.length(text) <= max_text))
+def _trimmed() -> Column:
+    """The text without leading and trailing white space of any kind."""
+    return F.regexp_replace("text", r"(?U)^\s+|\s+$", "")
+
+
+def _valid_text(max_text: int = MAX_TEXT) -> Column:
+    return F.coalesce(F.length(_trimmed()).between(1, max_text), F.lit(False))
+
+
+def _valid_add(max_text: int = MAX_TEXT) -> Column:
+    return (F.col("op") == "add") & F.col("item_id").isNotNull() & _valid_text(max_text)
 
 
 def item_events(log: DataFrame, max_text: int = MAX_TEXT, dedupe: bool = True) -> DataFrame:
-    """Per created item: its add and the first later complete/delete seqs,
+    """Per created item: its last add and the first later complete/delete seqs,
     with its list's last bulk deletes."""
     if dedupe:
         log = log.dropDuplicates(["seq"])
     adds = (log.where(_valid_add(max_text))
-            .groupBy("list_id", "item_id").agg(F.min(F.struct("seq", "text")).alias("_a"))
+            .groupBy("list_id", "item_id").agg(F.max(F.struct("seq", _trimmed().alias("text"))).alias("_a"))
             .select("list_id", "item_id", F.col("_a.seq").alias("added_seq"), F.col("_a.text").alias("text")))
     by_id = (log.where(F.col("op").isin("complete", "delete") & F.col("item_id").isNotNull())
              .select("list_id", "item_id", "op", "seq"))
@@ -82,23 +89,32 @@ def apply_task_log(log: DataFrame, max_text: int = MAX_TEXT, snapshot: DataFrame
 
 
 def task_list_counts(log: DataFrame, max_text: int = MAX_TEXT) -> DataFrame:
-    """Per list: open and completed items after the log, and ignored changes
-    (invalid or repeated adds, and completes or deletes of ids that do not
-    exist at that point)."""
-    dedup = log.dropDuplicates(["seq"])
-    items = apply_task_log(dedup, max_text)
-    state = (items.groupBy("list_id")
-             .agg(F.sum(F.when(~F.col("complete"), 1).otherwise(0)).alias("open_items"),
-                  F.sum(F.when(F.col("complete"), 1).otherwise(0)).alias("completed_items")))
-    ev = item_events(dedup, max_text).select("list_id", "item_id", "added_seq")
-    by_id = dedup.where(F.col("op").isin("add", "complete", "delete")).select("seq", "list_id", "item_id", "op")
-    j = by_id.join(ev, ["list_id", "item_id"], "left")
-    effective = F.when(F.col("op") == "add", F.col("seq") == F.col("added_seq")).otherwise(
-        F.col("added_seq").isNotNull() & (F.col("seq") > F.col("added_seq")))
-    ignored = (j.where(~F.coalesce(effective, F.lit(False)))
-               .groupBy("list_id").agg(F.count(F.lit(1)).alias("ignored_changes")))
-    lists = dedup.select("list_id").distinct()
-    return (lists.join(state, "list_id", "left").join(ignored, "list_id", "left")
-            .select("list_id", F.coalesce("open_items", F.lit(0)).cast("bigint").alias("open_items"),
-                    F.coalesce("completed_items", F.lit(0)).cast("bigint").alias("completed_items"),
-                    F.coalesce("ignored_changes", F.lit(0)).cast("bigint").alias("ignored_changes")))
+    """Per list: open and completed items after the log, adds ignored for their
+    text, completes and deletes of items not in the list at that point, and all
+    changes. Running maxima give each change the state it met, so no list is
+    replayed row by row."""
+    log = log.select(*LOG_COLUMNS).dropDuplicates(["seq"])
+    items = apply_task_log(log, max_text).groupBy("list_id").agg(
+        F.count_if(~F.col("complete")).alias("open_items"), F.count_if("complete").alias("completed_items"))
+
+    def seq_of(op: str) -> Column:
+        return F.when(F.col("op") == op, F.col("seq"))
+    so_far = Window.partitionBy("list_id").orderBy("seq")
+    before = Window.partitionBy("list_id", "item_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    since = Window.partitionBy("list_id", "item_id", "added").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    met = (log.withColumns({"cleared": F.max(seq_of("delete_all")).over(so_far),
+                            "swept": F.max(seq_of("delete_completed")).over(so_far)})
+           .where(F.col("op").isin("add", "complete", "delete"))
+           .withColumn("added", F.max(F.when(_valid_add(max_text), F.col("seq"))).over(before))
+           .withColumns({"deleted": F.max(seq_of("delete")).over(since),
+                         "completed": F.min(seq_of("complete")).over(since)}))
+    gone = (F.col("added").isNull() | F.col("deleted").isNotNull()
+            | F.coalesce(F.col("cleared") > F.col("added"), F.lit(False))
+            | F.coalesce(F.col("swept") > F.col("completed"), F.lit(False)))
+    ignored = met.groupBy("list_id").agg(
+        F.count_if((F.col("op") == "add") & ~_valid_text(max_text)).alias("ignored_adds"),
+        F.count_if((F.col("op") != "add") & gone).alias("ignored_ops"))
+    lists = log.groupBy("list_id").agg(F.count(F.lit(1)).alias("changes"))
+    joined = lists.join(items, "list_id", "left").join(ignored, "list_id", "left")
+    return joined.select("list_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (
+        "open_items", "completed_items", "ignored_adds", "ignored_ops", "changes")])

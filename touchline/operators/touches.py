@@ -199,18 +199,15 @@ def curate_touches(touches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw touch export into a curated table and a quarantine.
 
     Curated: one row per touch id (copies collapse) with owner, channel key
-    and a boolean live flag. Quarantined, with the first failing reason:
-    'bad_delete_flag' (neither 'True' nor 'False'), 'no_owner',
-    'loaded_before_created'.
+    and a boolean live flag. Quarantined, with the reason: 'no_owner' or
+    'bad_delete_flag' (neither 'True' nor 'False').
     """
     one = touches.dropDuplicates(["touch_id"])
-    reason = (F.when(~F.coalesce(F.col("is_deleted").isin("True", "False"), F.lit(False)), F.lit("bad_delete_flag"))
-              .when(F.col("lead_id").isNull() & F.col("account_id").isNull(), F.lit("no_owner"))
-              .when(F.col("loaded_at") < F.col("created_at"), F.lit("loaded_before_created")))
-    tagged = with_entity(one).withColumn("reason", reason)
+    reason = (F.when(F.col("lead_id").isNull() & F.col("account_id").isNull(), "no_owner")
+              .when(~F.coalesce(F.col("is_deleted").isin("True", "False"), F.lit(False)), "bad_delete_flag"))
+    tagged = one.withColumn("reason", reason)
     curated = tagged.where(F.col("reason").isNull()).select(
-        "touch_id", "created_at", "loaded_at", "entity_id", "entity_type", "lead_id", "account_id",
-        channel_key("channel").alias("channel_key"), "channel", "subchannel", "campaign",
-        (F.col("is_deleted") == "False").alias("is_live"))
-    quarantine = tagged.where(F.col("reason").isNotNull()).select(*touches.columns, "reason")
-    return curated, quarantine
+        "touch_id", "created_at", utc_date("created_at").alias("created_date"), "loaded_at", "lead_id", "account_id",
+        F.coalesce("account_id", "lead_id").alias("entity_id"), "channel", F.lower("channel").alias("channel_key"),
+        "subchannel", "campaign", (F.col("is_deleted") == "False").alias("is_live"))
+    return curated, tagged.where(F.col("reason").isNotNull()).select(*touches.columns, "reason")

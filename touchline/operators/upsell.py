@@ -147,14 +147,11 @@ def upsell_report(plan_history: DataFrame, opportunities: DataFrame, orgs: DataF
                       "org_type").orderBy("org_id", "changed_at", "history_id")
 
 
-def upsell_monthly_summary(report: DataFrame) -> DataFrame:
-    """Monthly counts of each feature-change class and attach type per org tier."""
-    def n(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-    fc, at_ = F.col("feature_change"), F.col("attach_type")
-    return (report.groupBy(F.trunc(utc_date("changed_at"), "month").alias("month"),
-                           F.coalesce("org_tier", F.lit("unknown")).alias("tier"))
-            .agg(n(fc == "upsell").alias("upsells"), n(fc == "downsell").alias("downsells"),
-                 n(fc == "loss").alias("losses"), n(fc == "plan change").alias("plan_changes"),
-                 n(at_ == "sales_attached").alias("sales_attached"), n(at_ == "self_attached").alias("self_attached"),
-                 n(at_ == "not_attached").alias("not_attached")))
+def upsell_monthly_summary(plan_history: DataFrame, opportunities: DataFrame, orgs: DataFrame) -> DataFrame:
+    """History rows, orgs and paid feature changes per month, tier, feature change and attach type."""
+    ch = feature_changes(plan_history)
+    ch = attach_type(ch.withColumn("feature_change", classify_feature_change(ch)), sales_touched_orgs(opportunities, orgs))
+    return (ch.groupBy(F.trunc(utc_date("changed_at"), "month").alias("month"),
+                       F.coalesce("tier", F.lit("legacy")).alias("tier"), "feature_change", "attach_type")
+            .agg(F.count(F.lit(1)).alias("history_rows"), F.count_distinct("org_id").alias("orgs"),
+                 F.sum("paid").cast("bigint").alias("paid_changes")))

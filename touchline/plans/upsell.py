@@ -55,4 +55,4 @@ def upsell_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsell_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return up.upsell_monthly_summary(up.upsell_report(t.plan_history, t.opportunities, t.orgs))
+    return up.upsell_monthly_summary(t.plan_history, t.opportunities, t.orgs)

@@ -69,6 +69,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "ad_spend": _schema(("date", D), ("channel", S), ("campaign", S), ("spend", MONEY), ("clicks", L),
                         ("impressions", L)),
     "movie_responses": _schema(("seq", L), ("lookup_key", S), ("fetched_at", TS), ("body", S)),
+    "wanted_titles": _schema(("line_id", L), ("title", S)),
     "task_log": _schema(("seq", L), ("list_id", L), ("op", S), ("item_id", L), ("text", S),
                         ("logged_at", TS)),
     "pages": _schema(("page_id", L), ("url", S), ("html", S)),

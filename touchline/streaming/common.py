@@ -14,13 +14,16 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the parquet files of one export from ``source_dir``.
 
-    ``file_glob`` selects the files (default ``<table>.parquet``); files are
+    ``file_glob`` selects the files (default ``<table>.parquet``, which may
+    also be a folder of part files); files are
     picked up in modification order, ``max_files_per_trigger`` at a time.
     """
     reader = (spark.readStream.schema(SCHEMAS[table])
               .option("pathGlobFilter", file_glob or f"{table}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_glob is None and f"{table}.parquet" in list_dirs(spark, source_dir):
+        return reader.option("pathGlobFilter", "*.parquet").parquet(f"{source_dir}/{table}.parquet")
     return reader.parquet(source_dir)
 
 
