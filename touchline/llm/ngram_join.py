@@ -208,15 +208,26 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
         return materialize(counts.where(100 * F.col("common") >= percent * (F.col("both") - F.col("common")))
                            .select("a", "b"), "linked")
 
-    led = (meetings.select("set_id", "leaders").distinct()
-           .select(F.explode("leaders").alias("a"), F.col("set_id").alias("b")).where("a < b").distinct()
-           # sizes first: they rule out most pairs before the wider profiles are joined
-           .join(profiles.select(F.col("set_id").alias("a"), F.col("s.n").alias("na")), "a")
-           .join(profiles.select(F.col("set_id").alias("b"), F.col("s.n").alias("nb")), "b")
-           .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b")
-           .join(profiles.select(F.col("set_id").alias("a"), F.col("s").alias("x")), "a")
-           .join(profiles.select(F.col("set_id").alias("b"), F.col("s").alias("y")), "b"))
-    links = linked(led.where(may_link("x", "y", percent)).select("a", "b"))
+    def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        """Pairs of a set and a leader that are in different groups and may link."""
+        known = materialize(profiles.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+            "set_id", F.col("s.n").alias("n"), F.coalesce("component", "set_id").alias("c")), "known")
+        # sizes and groups first: they rule out most pairs before the wider profiles are joined
+        near = (pairs.join(known.select(F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("c").alias("ca")), "a")
+                .join(known.select(F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("c").alias("cb")), "b")
+                .where((F.col("ca") != F.col("cb")) & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))))
+        return (near.select("a", "b").join(profiles.select(F.col("set_id").alias("a"), F.col("s").alias("x")), "a")
+                .join(profiles.select(F.col("set_id").alias("b"), F.col("s").alias("y")), "b")
+                .where(may_link("x", "y", percent)).select("a", "b"))
+
+    # Most sets link with the first of all their leaders; only the others are compared with more.
+    groups = documents.sparkSession.createDataFrame([], "node long, component long")
+    first = meetings.groupBy(F.col("set_id").alias("b")).agg(F.min(F.col("leaders")[0]).alias("a")).where("a < b")
+    links = linked(apart(first, groups))
+    groups = materialize(connected_components(links), "groups")
+    others = (meetings.select("set_id", "leaders").distinct()
+              .select(F.explode("leaders").alias("a"), F.col("set_id").alias("b")).where("a < b").distinct())
+    links = links.unionByName(linked(apart(others, groups)))
     groups = materialize(connected_components(links), "groups")
 
     # Members outside their first leader's group may still link with others that share a part.
@@ -227,9 +238,9 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
               .withColumn("away", F.col("component") != F.col("home"))
               .withColumn("open", F.max("away").over(same)).where("open").drop("open", "home"))
     member = materialize(member.join(profiles, "set_id"), "members")
-    apart = member.where("away").select("key", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("s").alias("x"))
+    outside = member.where("away").select("key", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("s").alias("x"))
     other = member.select("key", F.col("set_id").alias("b"), F.col("component").alias("cb"), F.col("s").alias("y"), "away")
-    rest = apart.join(other, "key").where((F.col("ca") != F.col("cb")) & (~F.col("away") | (F.col("a") < F.col("b")))
+    rest = outside.join(other, "key").where((F.col("ca") != F.col("cb")) & (~F.col("away") | (F.col("a") < F.col("b")))
                                           & may_link("x", "y", percent)).select("a", "b").distinct()
     more = linked(rest)
     if more.limit(1).count():
