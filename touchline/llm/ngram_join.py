@@ -33,7 +33,8 @@ from touchline.session import materialize
 WORDS, PERCENT = 4, 85
 FRAGMENTS = 8  # for counting overlaps
 PROFILE_BITS = 6
-LEADERS = 8  # documents that all others sharing a part are compared with first
+MANY = 127  # profile counts stop here, to fit a byte each
+LEADERS = 3  # documents that all others sharing a part are compared with first
 CLASS_RATIO = 1.6  # a size class reaches from a set size to so many times that
 PART_SIZE = 4.2  # n-grams a part at the upper end of a class
 WORD_BLOCK = 1 << 16
@@ -131,11 +132,11 @@ def set_parts(documents: DataFrame, words: int, percent: int) -> DataFrame:
                                                   for k, s in part_keys(grams, percent)]
                 seen.add(whole)
                 profile = np.bincount((grams >> np.uint64(64 - PROFILE_BITS)).astype("int64"), minlength=1 << PROFILE_BITS)
-                rows.append((len(grams), whole, profile, parts))
+                rows.append((len(grams), whole, np.minimum(profile, MANY).astype("int8"), parts))
             out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "profile", "parts"])
             yield out.astype({"set_id": "Int64"}).assign(doc_id=batch["doc_id"].astype("Int64").values)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        run, "n_shingles long, set_id long, profile array<int>, parts array<struct<keys: array<long>, spare: int>>, doc_id long")
+        run, "n_shingles long, set_id long, profile array<tinyint>, parts array<struct<keys: array<long>, spare: int>>, doc_id long")
 
 
 def shared_parts(sets: DataFrame) -> DataFrame:
@@ -174,7 +175,8 @@ def may_link(left: str, right: str, percent: int) -> Column:
     """Whether the profiles of two sets leave room for a link; never false for linked sets."""
     total = F.col(f"{left}.n") + F.col(f"{right}.n")  # linked sets have similar sizes, too
     most = F.aggregate(F.zip_with(
-        f"{left}.profile", f"{right}.profile", lambda p, q: F.least(p, q)), F.lit(0), lambda x, y: x + y)
+        f"{left}.profile", f"{right}.profile", lambda p, q: F.when(
+            (p == MANY) & (q == MANY), 1 << 20).otherwise(F.least(p, q).cast("int"))), F.lit(0).cast("long"), lambda x, y: x + y)
     near = 100 * F.least(f"{left}.n", f"{right}.n") >= percent * F.greatest(f"{left}.n", f"{right}.n")
     return near & ((100 + percent) * most >= percent * total)
 
