@@ -14,8 +14,10 @@ are equal; how many at least follows from the sizes.
   compared with each other. Groups are exact, yet a group of copies does not
   expand into all its pairs.
 * Bounds: a profile holds how many n-grams a set has in each of 64 stretches of
-  the order. The smaller counts add up to the most that two sets can share, so
-  most pairs that do not link are never counted out.
+  the order. The smaller counts add up to the most that two sets can share. An
+  outline marks each n-gram in a bitmap of two to four bits an n-gram; bits that
+  differ are n-grams that differ. So hardly any pair that does not link is
+  counted out.
 """
 
 from __future__ import annotations
@@ -114,8 +116,15 @@ def part_keys(grams: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
     return out
 
 
+def outline(grams: np.ndarray) -> np.ndarray:
+    """Bitmap of a set as 64-bit words; its length is a power of two that grows with the set."""
+    bits = np.zeros(max(64, 1 << (2 * len(grams) - 1).bit_length()), "uint8")
+    bits[(grams & np.uint64(len(bits) - 1)).astype("int64")] = 1
+    return np.packbits(bits, bitorder="little").view("int64")
+
+
 def set_parts(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets), the profile and the parts of each set.
+    """doc_id, n_shingles, set_id (equal for equal sets), the profile, outline and parts of each set.
 
     Equal sets give their parts once a task, so exact copies do not pile up on them."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,18 +134,19 @@ def set_parts(documents: DataFrame, words: int, percent: int) -> DataFrame:
             for text in batch["text"]:
                 grams = shingler.grams(text)
                 if not len(grams):
-                    rows.append((0, None, [], []))
+                    rows.append((0, None, [], [], []))
                     continue
                 whole = int(spread(spread(grams).sum(keepdims=True) + np.uint64(len(grams))).view("int64")[0])
                 parts = [] if whole in seen else [{"keys": k.view("int64"), "spare": s}
                                                   for k, s in part_keys(grams, percent)]
                 seen.add(whole)
                 profile = np.bincount((grams >> np.uint64(64 - PROFILE_BITS)).astype("int64"), minlength=1 << PROFILE_BITS)
-                rows.append((len(grams), whole, np.minimum(profile, MANY).astype("int8"), parts))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "profile", "parts"])
+                rows.append((len(grams), whole, np.minimum(profile, MANY).astype("int8"), outline(grams), parts))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "profile", "outline", "parts"])
             yield out.astype({"set_id": "Int64"}).assign(doc_id=batch["doc_id"].astype("Int64").values)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        run, "n_shingles long, set_id long, profile array<tinyint>, parts array<struct<keys: array<long>, spare: int>>, doc_id long")
+        run, "n_shingles long, set_id long, profile array<tinyint>, outline array<long>, "
+             "parts array<struct<keys: array<long>, spare: int>>, doc_id long")
 
 
 def shared_parts(sets: DataFrame) -> DataFrame:
@@ -181,6 +191,19 @@ def may_link(left: str, right: str, percent: int) -> Column:
     return near & ((100 + percent) * most >= percent * total)
 
 
+def outlines_near(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose outlines differ in no more bits than linked sets can differ in n-grams."""
+    def at_length(words: str, other: str) -> Column:
+        half = F.expr(f"cast(size({words}) / 2 as int)")
+        folded = F.zip_with(F.slice(words, F.lit(1), half), F.slice(words, half + 1, half), lambda p, q: p.bitwiseOR(q))
+        return F.when(F.size(words) > F.size(other), folded).otherwise(F.col(words))
+    both = (pairs.join(outlines.select(F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("outline").alias("x")), "a")
+            .join(outlines.select(F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("outline").alias("y")), "b"))
+    differ = F.aggregate(F.zip_with(at_length("x", "y"), at_length("y", "x"), lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+                         F.lit(0).cast("long"), lambda total, bits: total + bits)
+    return both.where((100 + percent) * differ <= (100 - percent) * (F.col("na") + F.col("nb"))).select("a", "b")
+
+
 def overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     """(a, b, common, both) by overlaps counted in each fragment and summed per pair."""
     left = fragments.select(F.col("set_id").alias("a"), "fragment", F.col("grams").alias("x"))
@@ -202,11 +225,13 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     meetings = shared_parts(sets)
     sets = sets.drop("parts")
     profiles = materialize(sets.join(meetings.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
-        F.first(F.struct(F.col("n_shingles").alias("n"), "profile")).alias("s")), "profiles")
+        F.first(F.struct(F.col("n_shingles").alias("n"), "profile", "outline")).alias("s")).select(
+        "set_id", F.struct("s.n", "s.profile").alias("s"), "s.n", "s.outline"), "profiles")
+    outlines, profiles = profiles.select("set_id", "n", "outline"), profiles.select("set_id", "s")
     fragments = set_fragments(documents, sets, meetings, words)
 
     def linked(pairs: DataFrame) -> DataFrame:
-        counts = overlaps(pairs, fragments)
+        counts = overlaps(materialize(outlines_near(pairs, outlines, percent), "near-pairs"), fragments)
         return materialize(counts.where(100 * F.col("common") >= percent * (F.col("both") - F.col("common")))
                            .select("a", "b"), "linked")
 
