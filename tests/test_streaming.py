@@ -2,6 +2,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, duck_for
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
@@ -64,6 +65,18 @@ def test_touch_count_stream_equals_batch(spark, tmp_path):
     assert late == want_late
 
 
+def test_touch_that_arrives_far_behind_is_counted_once(spark, tmp_path):
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/touches.parquet").where(
+        "is_deleted = 'False' and loaded_at <= created_at + interval 3 days").dropDuplicates(["touch_id"])
+    old, new = rows.orderBy("loaded_at").limit(1), rows.orderBy(F.desc("loaded_at")).limit(3)
+    for k, part in enumerate([new, old, old.unionByName(new)]):  # newest first, then months behind, then all again
+        part.coalesce(1).write.parquet(str(tmp_path / f"part-{k}"))
+        _deliver((tmp_path / f"part-{k}").glob("part-*.parquet"), src, "touches", k)
+        got = st.touch_count_stream(spark, str(src), out, file_glob="touches-*.parquet")
+        assert got.agg(F.sum("touches")).first()[0] == (3 if k == 0 else 4)
+
+
 def test_payment_totals_stream_equals_batch(spark, tmp_path):
     got, _ = _run_in_two_steps(spark, tmp_path, "payments", "payment_date", st.payment_totals_stream)
     want = duck_rows(duck_for("sf0.001"), """

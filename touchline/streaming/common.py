@@ -31,9 +31,9 @@ def batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, *partitions: str) -> None:
     """Idempotent per-batch write: a replay replaces the same folder."""
-    df.write.mode("overwrite").parquet(batch_dir(root, batch_id))
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(batch_dir(root, batch_id))
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
@@ -46,7 +46,7 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     paths = committed_batches(spark, root)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(schema.fieldNames())
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -3,6 +3,8 @@ table, payment totals, movie upserts and to-do lists."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +12,7 @@ from pyspark.sql import types as T
 from touchline.functions.columns import channel_key, is_live, utc_date
 from touchline.operators import payments as pm
 from touchline.operators import tasks as tk
-from touchline.session import scratch_path
+from touchline.session import list_dirs, scratch_path
 from touchline.sources import movies as mv
 from touchline.sources.tables import SCHEMAS
 from touchline.streaming.common import (batch_dir, committed_batches, read_batches, read_stream,
@@ -57,41 +59,48 @@ def read_latest_touch(spark: SparkSession, out_root: str) -> DataFrame:
 
 # --- live touches per day and channel, late rows to a side table ----------------------
 
+_COUNTED = T.StructType([T.StructField("touch_id", T.LongType()), T.StructField("channel_key", T.StringType()),
+                         T.StructField("created_date", T.DateType())])
 _COUNT_ROWS = T.StructType([T.StructField("created_date", T.DateType()),
                             T.StructField("channel_key", T.StringType()), T.StructField("touches", T.LongType())])
 
 
 def touch_count_stream(spark: SparkSession, source_dir: str, out_root: str, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None, dedupe_delay: str = "1 day") -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Count live touches per UTC day and channel key; rows loaded more than
     three days after they happened go to ``late`` and are not counted.
 
-    Copies of a touch share its ``loaded_at``, so de-duplication within a
-    ``loaded_at`` watermark removes them with bounded state.
+    Counted touch ids are kept by day, and a batch recounts only the days it
+    touches. So a copy counts once and no row is dropped, however far behind
+    the others its file arrives.
     """
-    src = read_stream(spark, source_dir, "touches", file_glob, max_files_per_trigger)
-    unique = (src.where(is_live("is_deleted"))
-              .withWatermark("loaded_at", dedupe_delay)
-              .dropDuplicatesWithinWatermark(["touch_id"]))
+    live = read_stream(spark, source_dir, "touches", file_glob, max_files_per_trigger).where(is_live("is_deleted"))
     late = F.col("loaded_at") > F.col("created_at") + F.expr(f"INTERVAL {LATE_AFTER}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where(late), f"{out_root}/late", batch_id)
-        counts = (batch.where(~late)
-                  .groupBy(utc_date("created_at").alias("created_date"), channel_key("channel").alias("channel_key"))
-                  .agg(F.count(F.lit(1)).alias("touches")))
+        counted = batch.where(~late).select("touch_id", channel_key("channel").alias("channel_key"),
+                                            utc_date("created_at").alias("created_date")).distinct()
+        write_batch(counted.hint("rebalance", "created_date"), f"{out_root}/counted", batch_id, "created_date")
+        days = [name.partition("=")[2] for name in list_dirs(spark, batch_dir(f"{out_root}/counted", batch_id))
+                if name.startswith("created_date=")]
+        counts = (read_batches(spark, f"{out_root}/counted", _COUNTED)
+                  .where(F.col("created_date").isin([dt.date.fromisoformat(day) for day in days]))
+                  .groupBy("created_date", "channel_key").agg(F.countDistinct("touch_id").alias("touches")))
         write_batch(counts, f"{out_root}/counts", batch_id)
 
-    run_until_caught_up(unique, handle, f"{out_root}/checkpoint")
+    run_until_caught_up(live, handle, f"{out_root}/checkpoint")
     return read_touch_counts(spark, out_root)
 
 
 def read_touch_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The newest count of each day and channel, which is the highest as counts only grow."""
     parts = read_batches(spark, f"{out_root}/counts", _COUNT_ROWS)
-    return parts.groupBy("created_date", "channel_key").agg(F.sum("touches").cast("bigint").alias("touches"))
+    return parts.groupBy("created_date", "channel_key").agg(F.max("touches").alias("touches"))
 
 
 def read_late_touches(spark: SparkSession, out_root: str) -> DataFrame:
+    """Late touches as delivered; a touch delivered again is here again."""
     return read_batches(spark, f"{out_root}/late", SCHEMAS["touches"])
 
 
