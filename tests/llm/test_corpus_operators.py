@@ -115,6 +115,19 @@ def test_rules_count_as_defined(spark):
     assert kept.columns == frame.columns and 0 < kept.count() < len(texts)
 
 
+def test_thresholds_follow_the_range_of_the_group(spark):
+    rng = random.Random(6)
+    plain = [" ".join("abcdefgh"[:rng.randint(3, 6)] + str(rng.randrange(999)) for _ in range(60)) for _ in range(80)]
+    signs = [" ".join(w + "#" * (k % 3 == 0) for k, w in enumerate(t.split(" "))) for t in plain[:8]]  # about 5%
+    lines = ["\n".join([*(t[k:k + 30] for k in range(0, 240, 30)), *[t[:30]] * 3]) for t in plain[8:12]]
+    one_sign = [plain[12] + " #", plain[13] + "\n" + plain[13][:20] + "\n" + plain[13][:20]]
+    texts = plain + one_sign + signs + lines
+    rows = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.filter_documents(rows).collect()}
+    assert kept == set(range(len(plain) + len(one_sign)))
+
+
 def test_personal_data_is_found_and_masked(spark):
     text = "é Ask a.b@c.de or +49 (30) 1234-5678, 10.0.0.255, 300.1.1.1, 4111 1111 1111 1111 and 4111 1111 1111 1112."
     frame = documents(spark, ODD_TEXTS + [text])

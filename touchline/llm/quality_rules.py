@@ -4,7 +4,7 @@ Fixed rules reject texts that are too short or repeat themselves. Beyond them
 no cutoff is fixed: the quartiles of each measure come from quantile sketches,
 built per language and source and mergeable, so groups with few documents use
 the merged sketches of their language. A document is rejected where a measure
-lies far outside its group's usual range.
+lies far outside its group's usual range, whose width comes from the group too.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ WINDOW = 5  # words
 LEAST_WORDS, MOST_REPEATED = 10, 20  # words; percent of words in repeated windows
 SMALL_GROUP = 200  # documents below which a source uses its language's thresholds
 REACH = 4.0  # interquartile ranges beyond the quartiles that are still usual
-# Measures and the least range each is given, so that uniform groups reject no ordinary text.
-MEASURES = {"word_length": 1.0, "symbol_share": 0.05, "duplicate_share": 0.1, "capital_share": 0.1}
+# Each measure is a count relative to a size. A single count beyond the thresholds is still usual.
+MEASURES = {"word_length": ("word_chars", "n_words"), "symbol_share": ("n_symbols", "word_chars"),
+            "duplicate_share": ("n_dup_lines", "n_lines"), "capital_share": ("n_capitals", "word_chars")}
 
 
 def with_statistics(documents: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def with_statistics(documents: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals"))
     hashed = words.select(
         "row", "n_symbols", "n_capitals", F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"), F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     windows = hashed.withColumn("windows", F.when(F.col("n_words") >= WINDOW, F.transform(
@@ -60,30 +61,30 @@ def with_statistics(documents: DataFrame) -> DataFrame:
 
 def measures(stats: DataFrame) -> DataFrame:
     """Adds base_failed and the measures that have adaptive thresholds."""
-    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     return stats.withColumns({
         "base_failed": (F.col("n_words") < LEAST_WORDS)
         | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")),
-        "word_length": F.col("word_chars") / words, "symbol_share": F.col("n_symbols") / chars,
-        "duplicate_share": F.col("n_dup_lines") / words, "capital_share": F.col("n_capitals") / chars})
+        **{m: F.col(count) / F.greatest(size, F.lit(1)) for m, (count, size) in MEASURES.items()}})
 
 
 def thresholds(measured: DataFrame) -> DataFrame:
     """Lowest and highest usual value of every measure per (lang, source).
 
     ``measured`` has lang, source and the measures of documents that pass the
-    fixed rules. NULL languages and sources are groups of their own."""
-    sketches = materialize(measured.where("not base_failed").groupBy("lang", "source").agg(
+    fixed rules. NULL languages and sources are groups of their own. Texts with
+    equal measures count once, so that copies do not narrow a group's range."""
+    distinct = measured.where("not base_failed").select("lang", "source", *MEASURES).distinct()
+    sketches = materialize(distinct.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]), "sketches")
     merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
     both = sketches.join(merged.withColumnRenamed("lang", "language"), F.col("lang").eqNullSafe(F.col("language")))
 
-    def limits(m: str, least: float) -> Column:
+    def limits(m: str) -> Column:
         sketch = F.when(F.col("n") >= SMALL_GROUP, F.col(m)).otherwise(F.col(f"all_{m}"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = REACH * F.greatest(high - low, F.lit(least))
+        reach = REACH * (high - low)
         return F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(m)
-    return materialize(both.select("lang", "source", *[limits(m, least) for m, least in MEASURES.items()]), "thresholds")
+    return materialize(both.select("lang", "source", *map(limits, MEASURES)), "thresholds")
 
 
 def judged(measured: DataFrame, limits: DataFrame) -> DataFrame:
@@ -91,8 +92,9 @@ def judged(measured: DataFrame, limits: DataFrame) -> DataFrame:
     limits = limits.select(F.struct("*").alias("limits"))
     same = F.col("row.lang").eqNullSafe(F.col("limits.lang")) & F.col("row.source").eqNullSafe(F.col("limits.source"))
     usual = F.lit(True)
-    for m in MEASURES:
-        usual &= F.coalesce(F.col(m).between(F.col(f"limits.{m}.low"), F.col(f"limits.{m}.high")), F.lit(True))
+    for m, (count, size) in MEASURES.items():
+        low, high = (F.col(f"limits.{m}.{end}") * F.col(size) for end in ("low", "high"))
+        usual &= F.coalesce(F.col(count).between(low - 1, high + 1), F.lit(True))
     return measured.join(limits, same, "left").withColumn("kept", ~F.col("base_failed") & usual).drop("limits")
 
 
