@@ -42,7 +42,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens as places in training sequences."""
+    """The documents' token ids, each piece with its place in a training sequence."""
     return pack_documents(docs, model_path(None, "word_bpe_49k.json"))
 
 

@@ -80,6 +80,19 @@ def test_packing_places_every_token_once(spark):
     assert len(sequences) <= len(fits)
 
 
+def test_packed_pieces_hold_the_token_ids(spark):
+    path = piece_encoding.model_path(None, "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    texts = ODD_TEXTS + random_texts(20, 7)
+    ids = defaultdict(list)
+    for r in packing.pack_documents(documents(spark, texts), path, capacity=64).orderBy("doc_id", "piece").collect():
+        piece = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(piece) == r.length
+        ids[r.doc_id] += piece
+    assert ids == {i: [*library.encode(t or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
+                   for i, t in enumerate(texts)}
+
+
 def test_groups_equal_brute_force(spark):
     texts = ODD_TEXTS + random_texts(250, 3)
     sets = []

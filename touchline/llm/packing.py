@@ -14,7 +14,6 @@ from __future__ import annotations
 import bisect
 import json
 import random
-import zlib
 
 import numpy as np
 import pandas as pd
@@ -88,12 +87,14 @@ class WordTokenizer:
 
 
 def token_pieces(text: Column, spark: SparkSession, tokenizer_file: str, capacity: int = CAPACITY) -> Column:
-    """Array of (start, length, ids_crc32): a text's ids and the end mark, cut only where longer than ``capacity``."""
+    """Array of (start, length, ids): a text's ids and the end mark, cut only where longer than ``capacity``.
+
+    ``ids`` are unsigned 32-bit little-endian numbers in a row, as ``numpy.frombuffer(ids, "<u4")`` reads them."""
     with open(tokenizer_file, encoding="utf-8") as f:
         state = worker_state(spark, spec=f.read())
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
-    @F.pandas_udf("array<struct<start: long, length: long, ids_crc32: long>>")
+    @F.pandas_udf("array<struct<start: long, length: long, ids: binary>>")
     def pieces(texts: pd.Series) -> pd.Series:
         kept = state.value
         if "tokenizer" not in kept:
@@ -101,7 +102,7 @@ def token_pieces(text: Column, spark: SparkSession, tokenizer_file: str, capacit
 
         def cut(text):
             ids = kept["tokenizer"].encode(text) + end
-            return [{"start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
+            return [{"start": at // 4, "length": len(part) // 4, "ids": part}
                     for at in range(0, len(ids), 4 * capacity) for part in [ids[at:at + 4 * capacity]]]
         return texts.map(cut)
     return pieces(text)
@@ -207,18 +208,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece of every document with its place in a training sequence.
+    """One row per piece of every document with its token ids and its place in a training sequence.
 
     A NULL or empty text is the end mark alone; repeated rows are packed each;
     a NULL doc_id stays NULL; other columns are left out."""
     found = documents.select("doc_id", F.posexplode(
         token_pieces(F.col("text"), documents.sparkSession, tokenizer_file, capacity)).alias("piece", "at"))
     pieces = materialize(found.select(F.monotonically_increasing_id().alias("item"), "doc_id", "piece", "at.*"),
-                         "token-pieces")
+                         "token-pieces", compression="zstd")  # ids hold many zero bytes
     return pieces.join(pack(pieces, capacity), "item").drop("item")
 
 
 def document_sequences(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 4096 tokens of the 49k word vocabulary."""
+    """Pack all documents into sequences of 4096 tokens of the 49k word vocabulary; checksums stand for the ids."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
-    return pack_documents(documents, model_path(tokenizer_dir, "word_bpe_49k.json"))
+    packed = pack_documents(documents, model_path(tokenizer_dir, "word_bpe_49k.json"))
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
