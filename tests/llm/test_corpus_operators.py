@@ -160,6 +160,16 @@ def test_terms_that_reveal_an_address_are_removed(spark):
     assert all(rows[i] == t for i, t in enumerate(filler))
 
 
+def test_revealing_terms_are_removed_from_all_texts(spark):
+    filler, far = random_texts(300, 5), "abc de " * 40
+    told = [f"{a} Quy {b} {far} ann@port.example {far} {b} quy {a}" for a, b in zip("fghijk", "stuvwx")]
+    texts = filler + told + ["Only quy is here, not quyx"]
+    rows = {r.doc_id: r.text for r in privacy.sanitised(documents(spark, texts)).collect()}
+    assert all(not re.search(r"\bquy\b", rows[i].lower()) for i in range(len(filler), len(texts)))
+    assert rows[len(texts) - 1] == "Only  is here, not quyx"
+    assert all(rows[i] == t for i, t in enumerate(filler))
+
+
 def test_preferences_share_the_prompt(spark):
     turns = [(1, s, 0, "user", "Hi") for s in ("chosen", "rejected", "rejected")] + [
         (1, "chosen", 1, "assistant", "Hello!"), (1, "rejected", 1, "assistant", None), (2, "chosen", 0, "user", "x"),

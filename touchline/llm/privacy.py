@@ -1,15 +1,17 @@
 """Find and sanitise personal data, and terms that give it away.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone
-numbers. Words near them may reveal an entity even when it is masked. How
-strongly they do is estimated from the whole corpus as the pointwise mutual
+numbers. Other words of their texts may reveal an entity even when it is masked.
+How strongly they do is estimated from the whole corpus as the pointwise mutual
 information of term and entity, relative to the entity's own information:
 1 means that the term occurs only with this entity. Terms above one threshold
-are generalised, above a higher one removed.
+are generalised, above a higher one removed, wherever any text has them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +25,15 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TERM = r"(?<!\p{L})\p{L}{4,}+"
-NEAR, TERMS = 80, 5  # characters searched on each side of an entity, and terms taken there
-SUPPORT = 3  # different contexts in which a term must meet an entity
+TERM = r"\p{L}++"
+SUPPORT = 3  # different contexts (words beside it) in which a term must meet an entity
 GENERALISE, REMOVE = 0.6, 0.8
 MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "hint": "[TERM]", "reveal": ""}
 SPAN = "struct<start: int, kind: int, end: int, value: string>"
 
 
-def matches(text: Column, pattern: str, kind: int) -> Column:
-    """All matches with their places in characters, from the lengths of the text between them."""
+def matches(text: Column, pattern: str, kind: int, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """All (wanted) matches with their places in characters, from the lengths of the text between them."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(f"array<{SPAN}>").alias("found"))
@@ -41,7 +42,8 @@ def matches(text: Column, pattern: str, kind: int) -> Column:
         begin = done["at"] + F.length(part["gap"])
         end = begin + F.coalesce(F.length(part["value"]), F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(part["value"].isNull(), done["found"]).otherwise(
+        other = part["value"].isNull() if wanted is None else part["value"].isNull() | ~wanted(part["value"])
+        return F.struct(end.alias("at"), F.when(other, done["found"]).otherwise(
             F.concat(F.coalesce(done["found"], F.array().cast(f"array<{SPAN}>")), F.array(span))).alias("found"))
     return F.coalesce(F.aggregate(parts, start, step)["found"], F.array().cast(f"array<{SPAN}>"))
 
@@ -68,63 +70,75 @@ def with_entities(documents: DataFrame) -> DataFrame:
     return rows.select("row", "text", F.xxhash64("text").alias("text_id"), entities(F.col("text")).alias("entities"))
 
 
-def contexts(found: DataFrame) -> DataFrame:
-    """(text_id, entity, context, term, start, end) of terms close to entities; copies of a text count once."""
-    each = found.where(F.size("entities") > 0).select("text_id", "text", F.explode("entities").alias("e"))
-    from_ = F.greatest(F.col("e.start") - NEAR, F.lit(0))
-    sides = each.select("text_id", F.xxhash64("e.kind", F.lower("e.value")).alias("entity"), from_.alias("left_at"),
-                        F.col("e.end").alias("right_at"), F.substring("text", from_ + 1, F.col("e.start") - from_).alias("left"),
-                        F.substring("text", F.col("e.end") + 1, F.lit(NEAR)).alias("right")
-                        ).dropDuplicates(["text_id", "entity", "right_at"])
-
-    def moved(side: str) -> Column:  # without words that the edge of the window cuts
-        whole = (lambda x: (x["start"] > 0) | (F.col("left_at") == 0)) if side == "left" else (lambda x: x["end"] < NEAR)
-        return F.transform(F.filter(matches(F.col(side), TERM, 0), whole), lambda x: F.struct(
-            (x["start"] + F.col(f"{side}_at")).alias("start"), (x["end"] + F.col(f"{side}_at")).alias("end"),
-            F.lower(x["value"]).alias("term")))
-    near = sides.select("text_id", "entity", F.xxhash64("left", "right").alias("context"), moved("left").alias("left"),
-                        F.slice(moved("right"), 1, TERMS).alias("right"))
-    last = F.slice("left", F.greatest(F.size("left") - TERMS + 1, F.lit(1)), F.lit(TERMS))
-    return near.select("text_id", "entity", "context", F.explode(F.concat(last, "right")).alias("t")).select(
-        "text_id", "entity", "context", "t.*")
-
-
-def revealing_terms(documents: DataFrame, near: DataFrame) -> DataFrame:
-    """(entity, term, kind) of terms that disclose an entity; term frequencies cover all documents."""
-    met = near.select("entity", "term", "context").distinct()
-    together = met.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= SUPPORT)
-    alone = met.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("seen"))
-    total = F.lit(float(max(documents.count(), 2)))
-
-    def told(texts: str) -> Column:
-        shared = F.least("both", texts)
-        own = F.log(F.greatest(total / F.col("seen"), F.lit(1.001)))
-        return F.log(shared * total / (F.col(texts) * F.col("seen"))) / own
-    # A term is in at least as many texts as it has near entities, which already rules out common words.
-    nearby = near.select("term", "text_id").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("nearby"))
-    pairs = materialize(together.join(alone, "entity").join(nearby, "term").where(told("nearby") >= GENERALISE), "term-pairs")
-    terms = materialize(pairs.select("term").distinct(), "terms")
-    words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    common = words.join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-    return pairs.join(common, "term").withColumn("told", told("texts")).where(F.col("told") >= GENERALISE).select(
-        "entity", "term", F.when(F.col("told") >= REMOVE, KINDS.index("reveal")).otherwise(KINDS.index("hint")).alias("kind"))
+def with_words(found: DataFrame) -> DataFrame:
+    """Adds the lower-case words outside entities, in order."""
+    blank = F.array(*[F.lit(" ")] * len(KINDS))
+    return found.withColumn("words", F.regexp_extract_all(
+        F.lower(masked(F.col("text"), F.col("entities"), blank)), F.lit(TERM), F.lit(0)))
+
+
+def candidate_pairs(documents: DataFrame, total: int) -> DataFrame:
+    """(entity, term, both, seen) of terms that may disclose an entity: documents with both, and with the entity.
+
+    Only entities and terms in several documents count, and no term too common to disclose the entity."""
+    held = with_words(with_entities(documents).where(F.size("entities") > 0)).select(
+        F.monotonically_increasing_id().alias("id"), "words", F.array_distinct(F.transform(
+            "entities", lambda e: F.xxhash64(e["kind"], F.lower(e["value"])))).alias("entities"))
+    held = materialize(held, "texts-with-entities")
+    each = held.select("id", F.explode("entities").alias("entity"))
+    often = each.groupBy("entity").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") >= SUPPORT)
+    each = materialize(each.join(often, "entity"), "repeated-entities")
+    placed = held.join(each.select("id").distinct(), "id", "left_semi").select("id", F.array_sort(F.transform(
+        "words", lambda w, i: F.struct(w.alias("term"), F.xxhash64(
+            F.when(i > 0, F.get(F.col("words"), i - 1)), F.get(F.col("words"), i + 1)).alias("context")))).alias("placed"))
+    first = placed.select("id", F.explode(F.filter("placed", lambda x, i: (i == 0) | (
+        x["term"] != F.get(F.col("placed"), F.greatest(i - 1, F.lit(0)))["term"]))).alias("t")).select("id", "t.*")
+    first = materialize(first, "terms-with-entities")
+    nearby = first.groupBy("term").agg(F.count(F.lit(1)).alias("nearby")).where(F.col("nearby") >= SUPPORT)
+    # A term in more documents than this stays below the threshold even if it is in all of the entity's.
+    most = F.pow(F.lit(float(total)), F.lit(1 - GENERALISE)) * F.pow("seen", F.lit(GENERALISE))
+    met = first.join(nearby, "term").join(each, "id").where(F.col("nearby") <= most + 1)
+    return met.groupBy("entity", "term", "seen", "context").agg(F.count(F.lit(1)).alias("n")).groupBy(
+        "entity", "term", "seen").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("contexts")).where(
+        F.col("contexts") >= SUPPORT)
+
+
+def revealing_terms(documents: DataFrame) -> DataFrame:
+    """(text_id, terms) of all texts with terms that disclose an entity; ``terms`` maps each to its kind."""
+    total = max(documents.count(), 2)
+    pairs = materialize(candidate_pairs(documents, total), "term-pairs")
+    words = with_words(with_entities(documents)).select("text_id", F.explode(F.array_distinct("words")).alias("term"))
+    present = materialize(words.join(pairs.select("term").distinct(), "term"), "terms-in-texts")
+    own = F.log(F.greatest(F.lit(float(total)) / F.col("seen"), F.lit(1.001)))
+    told = F.log(F.col("both") * float(total) / (F.col("texts") * F.col("seen"))) / own
+    kinds = pairs.join(present.groupBy("term").agg(F.count(F.lit(1)).alias("texts")), "term").groupBy("term").agg(
+        F.max(told).alias("told")).where(F.col("told") >= GENERALISE).select("term", F.when(
+            F.col("told") >= REMOVE, KINDS.index("reveal")).otherwise(KINDS.index("hint")).alias("kind"))
+    return present.join(kinds, "term").groupBy("text_id").agg(
+        F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias("terms"))
+
+
+def term_spans(text: Column, terms: Column, found: Column) -> Column:
+    """Every occurrence of ``terms`` in the text outside the entities ``found``."""
+    def kind(x: Column) -> Column:
+        return F.try_element_at(terms, F.lower(x["value"]))
+    spans = F.filter(matches(text, TERM, 0, lambda value: F.map_contains_key(terms, F.lower(value))), lambda x: ~F.exists(
+        found, lambda e: (x["start"] < e["end"]) & (e["start"] < x["end"])))
+    return F.transform(spans, lambda x: F.struct(x["start"], kind(x).alias("kind"), x["end"], x["value"]))
 
 
 def with_spans(documents: DataFrame) -> DataFrame:
     """Adds to ``with_entities`` all spans to sanitise: entities and the terms that reveal them."""
-    found = with_entities(documents)
-    near = materialize(contexts(with_entities(documents.select("text"))), "contexts")
-    terms = near.join(revealing_terms(documents.select("text"), near), ["entity", "term"]).groupBy("text_id").agg(
-        F.collect_set(F.struct("start", "kind", "end", F.col("term").alias("value")).cast(SPAN)).alias("terms"))
-    terms = materialize(terms, "revealing").withColumnRenamed("text_id", "of")
-    return found.join(terms, F.col("text_id") == F.col("of"), "left").withColumn("spans", F.array_sort(F.concat(
-        "entities", F.coalesce("terms", F.array().cast(f"array<{SPAN}>"))))).drop("of", "terms")
+    terms = materialize(revealing_terms(documents.select("text")), "revealing").withColumnRenamed("text_id", "of")
+    found = with_entities(documents).join(terms, F.col("text_id") == F.col("of"), "left")
+    return found.withColumn("spans", F.when(F.col("terms").isNull(), F.col("entities")).otherwise(F.array_sort(F.concat(
+        "entities", term_spans(F.col("text"), F.col("terms"), F.col("entities")))))).drop("of", "terms")
 
 
-def masked(text: Column, spans: Column) -> Column:
+def masked(text: Column, spans: Column, masks: Column | None = None) -> Column:
     """The text with every span replaced by its kind's mask; overlapping spans are covered by the first."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    mask = F.array(*[F.lit(MASKS[k]) for k in KINDS])
+    mask = F.array(*[F.lit(MASKS[k]) for k in KINDS]) if masks is None else masks
 
     def step(done: Column, x: Column) -> Column:
         new = x["start"] >= done["at"]
