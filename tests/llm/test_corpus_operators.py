@@ -202,6 +202,12 @@ def test_disguised_words_are_restored(spark):
     costs = toxicity.trigram_costs({r["code"]: r["n"] for r in toxicity.letter_trigrams(frame).collect()})
     for disguised, plain in {"m0r0n": "moron", "lo$er": "loser", "stuuuupid": "stupid", "s.c.u.m": "scum"}.items():
         assert toxicity.restore(disguised, costs) == plain
+    # Made-up disguises: digits between spaces, a doubled letter, and runs longer than any word.
+    model = toxicity.ToxicityModel(costs, {"idiot": 2.0, "moron": 2.0, "loser": 2.0, "stupid": 2.0}, 0.0)
+    longer = "the and of the idiot and the other ones are there and that is the one " * 2
+    for text, plain in {"an i d 1 o t": "idiot", "m 0 r 0 n": "moron", "l 0 s e r here": "loser", "so stuupid": "stupid",
+                        " ".join(longer.replace(" ", "")): "idiot", longer.strip().replace(" ", "|"): "idiot"}.items():
+        assert any(w.startswith(plain) for w in model.words(text)), text
 
 
 @pytest.mark.parametrize("score,label,least", [(toxicity.document_toxicity, "toxic", 0.95),

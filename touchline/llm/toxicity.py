@@ -24,9 +24,11 @@ from touchline.llm.training import fold, labelled_sample
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "*": "aeiou"}
 SUBSTITUTED, DROPPED, SHORTENED = 0.5, 6.0, 0.5  # channel costs in nats
+SPACED_DROPPED = 15.0  # for signs with spaces around them, which mostly stand for letters
 EDGES = re.compile(r"^[^\w@$!|+(€£*]+|^[^\w]{2,}|[^\w]+$")
-SPACED = re.compile(r"(?<![^\s])(?:[^\s\d][ ._*-]){2,}[^\s\d](?![^\s])")
-LONGEST_WORD = 48  # longer strings of letters and signs are no disguised words
+SPACED = re.compile(r"(?<![^\s])(?:[^\s][ ._*-]){2,}[^\s](?![^\s])")
+LETTER = re.compile(r"[^\W\d_]")
+LONGEST_WORD = 48  # longer strings of letters and signs hold several words
 TRAINING_TEXTS, FEATURES = 3000, 2000
 STEMS = (5, 7)
 CACHED_WORDS = 600_000
@@ -66,8 +68,8 @@ def trigram_costs(counts: dict[int, int]) -> np.ndarray:
     return -np.log((three + 20 * two[None]) / (three.sum(axis=2, keepdims=True) + 20))
 
 
-def restore(word: str, costs: np.ndarray) -> str:
-    """The likeliest plain word behind ``word`` (lower case)."""
+def restore(word: str, costs: np.ndarray, several: bool = False, dropped: float = DROPPED) -> str:
+    """The likeliest plain word behind ``word`` (lower case), or ``several`` with spaces between them."""
     paths = {(0, 0): (0.0, "")}
     for sign, run in groupby(word):
         n = len(list(run))
@@ -75,7 +77,9 @@ def restore(word: str, costs: np.ndarray) -> str:
         arcs = [(x * k, SUBSTITUTED * (x != sign) + SHORTENED * (k != n))
                 for x in letters for k in ({n} if n < 3 else {1, 2})]
         if not sign.isalpha():
-            arcs.append(("", DROPPED * min(n, 2)))
+            arcs.append(("", dropped * min(n, 2)))
+        if several:
+            arcs += [(" " + x, extra) for x, extra in arcs if x]
         step: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (cost, text) in paths.items():
             for out, extra in arcs:
@@ -89,6 +93,21 @@ def restore(word: str, costs: np.ndarray) -> str:
     return min((cost + costs[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1]
 
 
+def restore_all(signs: str, costs: np.ndarray, dropped: float = DROPPED) -> set[str]:
+    """The words behind a string that may hold several, decoded in blocks that overlap by half."""
+    out, half = set(), LONGEST_WORD // 2
+    for at in range(0, max(len(signs) - half, 1), half):
+        words = restore(signs[at:at + LONGEST_WORD], costs, True, dropped).split(" ")
+        # Words that a block's edge may cut are whole in the next block.
+        out.update(words[at > 0:len(words) - (at + LONGEST_WORD < len(signs))])
+    return out
+
+
+def squeezed(word: str) -> str:
+    """The word with every repeated letter once."""
+    return "".join(c for c, _ in groupby(word))
+
+
 def traits(word: str) -> list[str]:
     """A word and its stems: inflected insults share their first letters."""
     return [word, *(word[:k] + "-" for k in STEMS if len(word) > k)]
@@ -98,14 +117,27 @@ class ToxicityModel:
     """Restores the words of a text and adds up the learned weights of its features."""
 
     def __init__(self, costs: np.ndarray, weights: dict[str, float], bias: float):
-        self.costs, self.weights, self.bias, self.known = costs, weights, bias, {}
+        self.costs, self.bias, self.known = costs, bias, {}
+        self.learn(weights)
+
+    def learn(self, weights: dict[str, float]) -> None:
+        self.weights, self.known = weights, {}
+        self.once = {squeezed(w): w for w in weights if w.isalpha()}
+
+    def weighted(self, word: str) -> str:
+        """The word if it has a weight, else the one with a weight that it is with letters doubled, else ""."""
+        once = squeezed(word)
+        for w in (word, self.once.get(once, once)) if len(once) < len(word) else (word,):
+            if len(w) <= len(word) and any(t in self.weights or t + "+" in self.weights for t in traits(w)):
+                return w
+        return ""
 
     def plain(self, token: str) -> str:
         """One string without white space as a plain word."""
         word = EDGES.sub("", token)
-        if (word.isalpha() and not re.search(r"(.)\1\1", word)) or not re.search(r"[^\W\d_]", word):
+        if (word.isalpha() and not re.search(r"(.)\1\1", word)) or not LETTER.search(word):
             return word
-        return restore(word, self.costs) if len(word) <= LONGEST_WORD else word
+        return restore(word, self.costs)
 
     def words(self, text: str | None) -> set[str]:
         """The distinct restored words of a whole text; once weights are set, only those that have some."""
@@ -114,16 +146,21 @@ class ToxicityModel:
         for token in set(lowered.split()):
             word = known.get(token)
             if word is None:
+                if len(token) > LONGEST_WORD:  # marks may stand between words or for letters
+                    out.update(map(self.plain, re.split(r"[\W_]+", token)))
+                    out |= restore_all(token, self.costs) if LETTER.search(token) else set()
+                    continue
                 word = self.plain(token)
-                if self.weights and not any(t in self.weights or t + "+" in self.weights for t in traits(word)):
-                    word = ""  # has no weight: need not be kept
-                if len(token) <= LONGEST_WORD:
-                    known[token] = word
+                known[token] = word = self.weighted(word) if self.weights else word  # others need not be kept
             out.add(word)
         if len(known) > CACHED_WORDS:
             known.clear()
         for spaced in SPACED.findall(lowered):
-            out.add(restore(re.sub(r"[ ._*-]", "", spaced), self.costs) if len(spaced) <= 2 * LONGEST_WORD else "")
+            signs = spaced[::2]
+            if LETTER.search(signs):
+                out |= restore_all(signs, self.costs, SPACED_DROPPED)
+                if len(signs) <= LONGEST_WORD:
+                    out.add(restore(signs, self.costs, dropped=SPACED_DROPPED))
         return out
 
     def features(self, text: str | None) -> set[str]:
@@ -177,7 +214,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     picked, _ = logistic(x, target, sparse=0.002)
     chosen, x = [w for w, v in zip(chosen, picked) if v], x[:, picked != 0]
     weights, bias = logistic(x, target)
-    model.weights, model.known = {w: float(v) for w, v in zip(chosen, weights)}, {}
+    model.learn({w: float(v) for w, v in zip(chosen, weights)})
     model.bias = bias + prior - float(np.log(n1 / n0))
     return model
 
