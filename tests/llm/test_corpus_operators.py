@@ -56,6 +56,13 @@ def test_pieces_equal_the_library(spark):
         assert got[i].decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
 
 
+def test_digests_are_of_the_decoded_ids():
+    with open(piece_encoding.model_path(None, "piece_bpe_32k.model"), "rb") as f:
+        coder = piece_encoding.PieceCoder(f.read())
+    coder.pieces[coder.encode("the")[0]] = "▁THE"  # a vocabulary that does not give back this word
+    assert coder.digest("see the end")[2] == hashlib.sha256(b"see THE end").hexdigest()
+
+
 def test_packing_places_every_token_once(spark):
     path = piece_encoding.model_path(None, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)

@@ -44,7 +44,7 @@ class PieceCoder:
         self.ids = {self.pieces[i]: i for i in own}
         self.score = {self.pieces[i]: lib.get_score(i) for i in own}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, str] = {}
+        self.known: dict[str, tuple[str, str] | None] = {}
         # Reversed pieces over reversed text report, at each start, the longest piece first.
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
@@ -117,18 +117,19 @@ class PieceCoder:
 
     def digest(self, text: str | None) -> tuple[int, str, str]:
         """Token count, SHA-256 of the comma-joined ids and SHA-256 of the decoded text."""
-        if not text:
-            joined, decoded = "", ""
-        elif text[0] == " " or "  " in text or SPACE in text:
+        text, found = text or "", None
+        if text and not (text[0] == " " or "  " in text or SPACE in text):
+            # single spaces: every word is a segment, the first one of a line without its space
+            found = self.words(text.replace("\n", " \n").split(" "))
+        if found is None:
             ids = self.encode(text)
-            joined, decoded = ",".join(map(str, ids)), self.decode(ids)
-        else:  # single spaces: every word is a segment, the first one of a line without its space
-            joined, decoded = self.words(text.replace("\n", " \n").split(" ")), text
+            found = ",".join(map(str, ids)), self.decode(ids)
+        joined, decoded = found
         count = joined.count(",") + 1 if joined else 0
         return count, hashlib.sha256(joined.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
 
-    def words(self, words: list[str]) -> str:
-        """Comma-joined ids of words that decode to themselves, which is checked for each new word."""
+    def words(self, words: list[str]) -> tuple[str, str] | None:
+        """Comma-joined ids of the words and the text these decode to; None if a word does not come back unchanged."""
         known, long = self.known, {}
         if len(known) > CACHED_WORDS:
             known.clear()
@@ -136,10 +137,14 @@ class PieceCoder:
             if word not in known and word not in long:
                 text = word if word[:1] == "\n" else SPACE + word
                 ids = [i for part in SEGMENT.findall(text) for i in self.encode_segment(part)]
-                if self.joined(ids) != text.replace(SPACE, " "):
-                    raise ValueError(f"the vocabulary does not give back {word[:50]!r}")
-                (known if len(word) <= CACHED_LENGTH else long)[word] = ",".join(map(str, ids))
-        return ",".join([known[w] if w in known else long[w] for w in words] if long else map(known.__getitem__, words))
+                decoded = self.joined(ids)
+                (known if len(word) <= CACHED_LENGTH else long)[word] = (
+                    (",".join(map(str, ids)), decoded) if decoded == text.replace(SPACE, " ") else None)
+        found = [known[w] if w in known else long[w] for w in words] if long else [known[w] for w in words]
+        if None in found:
+            return None
+        ids, texts = zip(*found)
+        return ",".join(ids), "".join(texts).removeprefix(" ")
 
 
 def model_path(folder: str | None, name: str) -> str:
