@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.batches import text_slices
 from touchline.llm.ngram_join import spread
 
 BITS = 256
@@ -51,8 +52,7 @@ def fingerprint(text: Column, bits: int = BITS) -> Column:
 
     Equal texts have equal ones. Case and the amount of white space make no
     difference. All bits are 0 for NULL and texts without words."""
-    @F.arrow_udf("array<long>")
-    def vote(texts: pa.Array) -> pa.Array:
+    def vote_slice(texts: pa.Array) -> np.ndarray:
         owner, hashes, weight = weighted_terms(texts)
         columns = []
         for k in range(bits // 64):
@@ -60,9 +60,12 @@ def fingerprint(text: Column, bits: int = BITS) -> Column:
             for byte in more.T:  # the total weight behind every value of this byte, then its bits
                 behind = np.bincount(owner * 256 + byte, weights=weight, minlength=len(texts) * 256)
                 columns.append(behind.reshape(-1, 256) @ VOTES > 0)
-        packed = np.packbits(np.concatenate(columns, axis=1), axis=1, bitorder="little")
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype="int32") * (bits // 64),
-                                        pa.array(packed.view("int64").ravel()))
+        return np.packbits(np.concatenate(columns, axis=1), axis=1, bitorder="little").view("int64").ravel()
+
+    @F.arrow_udf("array<long>")
+    def vote(texts: pa.Array) -> pa.Array:
+        ends = np.arange(len(texts) + 1, dtype="int32") * (bits // 64)
+        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, "int64"), *map(vote_slice, text_slices(texts))])))
     return vote(text)
 
 

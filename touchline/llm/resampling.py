@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.batches import text_slices
 from touchline.llm.ordering import numbered
 from touchline.session import materialize
 
@@ -96,8 +97,9 @@ def bucket_counts(texts: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, "int64")
         for batch in batches:
-            for bucket, _ in hashed_ngrams(batch.column(0)):
-                total += np.bincount(bucket, minlength=BUCKETS)
+            for texts in text_slices(batch.column(0)):
+                for bucket, _ in hashed_ngrams(texts):
+                    total += np.bincount(bucket, minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(total)], ["bucket", "n"])
     found = texts.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     counts = np.zeros(BUCKETS, "int64")
@@ -122,8 +124,7 @@ def importance_weights(documents: DataFrame, target: DataFrame) -> DataFrame:
     Other columns are left out; texts are never moved between tasks."""
     gains = bucket_gains(documents, target)
 
-    @F.arrow_udf("struct<n_words: long, n_features: long, weight: long>")
-    def weigh(texts: pa.Array) -> pa.Array:
+    def weigh_slice(texts: pa.Array) -> np.ndarray:
         counts, weight = [], np.zeros(len(texts), "int64")
         for bucket, owner in hashed_ngrams(texts):
             counts.append(np.bincount(owner, minlength=len(texts)))
@@ -131,8 +132,12 @@ def importance_weights(documents: DataFrame, target: DataFrame) -> DataFrame:
             held = counts[-1] > 0
             if held.any():
                 weight[held] += np.add.reduceat(gains[bucket], first[held])
-        return pa.StructArray.from_arrays([pa.array(counts[0]), pa.array(sum(counts)), pa.array(weight)],
-                                          ["n_words", "n_features", "weight"])
+        return np.stack([counts[0], sum(counts), weight])
+
+    @F.arrow_udf("struct<n_words: long, n_features: long, weight: long>")
+    def weigh(texts: pa.Array) -> pa.Array:
+        found = np.concatenate([np.zeros((3, 0), "int64"), *map(weigh_slice, text_slices(texts))], axis=1)
+        return pa.StructArray.from_arrays(list(map(pa.array, found)), ["n_words", "n_features", "weight"])
     return documents.select("doc_id", weigh("text").alias("w")).select("doc_id", "w.*")
 
 
