@@ -26,7 +26,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = r"\p{L}++"
-SUPPORT = 3  # different contexts (words beside it) in which a term must meet an entity
+SUPPORT = 3  # different texts in which a term must meet an entity
+COPY = 0.8  # texts that share so much of their terms count as one
 GENERALISE, REMOVE = 0.6, 0.8
 MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "hint": "[TERM]", "reveal": ""}
 SPAN = "struct<start: int, kind: int, end: int, value: string>"
@@ -77,59 +78,78 @@ def with_words(found: DataFrame) -> DataFrame:
         F.lower(masked(F.col("text"), F.col("entities"), blank)), F.lit(TERM), F.lit(0)))
 
 
-def candidate_pairs(documents: DataFrame, total: int) -> DataFrame:
-    """(entity, term, both, seen) of terms that may disclose an entity: documents with both, and with the entity.
+def hashed(words: Column) -> Column:
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
-    Only entities and terms in several documents count, and no term too common to disclose the entity."""
-    held = with_words(with_entities(documents).where(F.size("entities") > 0)).select(
-        F.monotonically_increasing_id().alias("id"), "words", F.array_distinct(F.transform(
-            "entities", lambda e: F.xxhash64(e["kind"], F.lower(e["value"])))).alias("entities"))
-    held = materialize(held, "texts-with-entities")
+
+def entity_terms(documents: DataFrame, total: int) -> DataFrame:
+    """(entity, seen, id, term): the terms in texts with an entity that several texts hold.
+
+    Terms too common to disclose the entity, even if all its texts had them, are left out."""
+    held = materialize(with_words(with_entities(documents).where(F.size("entities") > 0)).select(
+        F.monotonically_increasing_id().alias("id"), hashed(F.col("words")).alias("terms"), F.array_distinct(F.transform(
+            "entities", lambda e: F.xxhash64(e["kind"], F.lower(e["value"])))).alias("entities")), "texts-with-entities")
     each = held.select("id", F.explode("entities").alias("entity"))
     often = each.groupBy("entity").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") >= SUPPORT)
     each = materialize(each.join(often, "entity"), "repeated-entities")
-    placed = held.join(each.select("id").distinct(), "id", "left_semi").select("id", F.array_sort(F.transform(
-        "words", lambda w, i: F.struct(w.alias("term"), F.xxhash64(
-            F.when(i > 0, F.get(F.col("words"), i - 1)), F.get(F.col("words"), i + 1)).alias("context")))).alias("placed"))
-    first = placed.select("id", F.explode(F.filter("placed", lambda x, i: (i == 0) | (
-        x["term"] != F.get(F.col("placed"), F.greatest(i - 1, F.lit(0)))["term"]))).alias("t")).select("id", "t.*")
-    first = materialize(first, "terms-with-entities")
-    nearby = first.groupBy("term").agg(F.count(F.lit(1)).alias("nearby")).where(F.col("nearby") >= SUPPORT)
-    # A term in more documents than this stays below the threshold even if it is in all of the entity's.
-    most = F.pow(F.lit(float(total)), F.lit(1 - GENERALISE)) * F.pow("seen", F.lit(GENERALISE))
-    met = first.join(nearby, "term").join(each, "id").where(F.col("nearby") <= most + 1)
-    return met.groupBy("entity", "term", "seen", "context").agg(F.count(F.lit(1)).alias("n")).groupBy(
-        "entity", "term", "seen").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("contexts")).where(
-        F.col("contexts") >= SUPPORT)
+    terms = materialize(held.join(each.select("id").distinct(), "id", "left_semi").select(
+        "id", F.explode("terms").alias("term")), "terms-with-entities")
+
+    def most(seen: Column) -> Column:
+        return F.pow(F.lit(float(total)), F.lit(1 - GENERALISE)) * F.pow(seen, F.lit(GENERALISE))
+    common = materialize(terms.groupBy("term").agg(F.count(F.lit(1)).alias("texts")).where(
+        F.col("texts") > most(F.lit(float(SUPPORT)))), "common-terms")
+    near = terms.join(common, "term", "left").join(each, "id").where(F.coalesce(F.col("texts") <= most(F.col("seen")), F.lit(True)))
+    return materialize(near.select("entity", "seen", "id", "term"), "entity-terms")
+
+
+def supported_pairs(near: DataFrame) -> DataFrame:
+    """(entity, seen, term, both): terms that meet an entity in enough texts that are not copies of each other.
+
+    Of an entity's texts, those that share most of their terms count as one
+    together. How many there are like a text shows in its less frequent terms."""
+    both = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
+    alike = near.join(both, ["entity", "term"]).groupBy("entity", "id").agg(
+        F.percentile_approx("both", 1 - COPY).alias("alike"))
+    return near.join(alike, ["entity", "id"]).groupBy("entity", "seen", "term").agg(
+        F.count(F.lit(1)).alias("both"), F.sum(1 / F.col("alike")).alias("support")).where(
+        F.col("support") > SUPPORT - 0.5).drop("support")
+
+
+def terms_in_texts(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """The rows of ``terms`` for each text that has them, with its text_id."""
+    text = F.coalesce("text", F.lit(""))
+    words = hashed(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+    return documents.select(F.xxhash64(text).alias("text_id"), F.explode(words).alias("term")).join(terms, "term")
 
 
 def revealing_terms(documents: DataFrame) -> DataFrame:
-    """(text_id, terms) of all texts with terms that disclose an entity; ``terms`` maps each to its kind."""
+    """(term, kind) of the terms, as hashes, that disclose an entity."""
     total = max(documents.count(), 2)
-    pairs = materialize(candidate_pairs(documents, total), "term-pairs")
-    words = with_words(with_entities(documents)).select("text_id", F.explode(F.array_distinct("words")).alias("term"))
-    present = materialize(words.join(pairs.select("term").distinct(), "term"), "terms-in-texts")
+    pairs = materialize(supported_pairs(entity_terms(documents, total)), "term-pairs")
+    wanted = materialize(pairs.select("term").distinct(), "candidate-terms")
+    texts = terms_in_texts(documents, wanted).groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
     own = F.log(F.greatest(F.lit(float(total)) / F.col("seen"), F.lit(1.001)))
     told = F.log(F.col("both") * float(total) / (F.col("texts") * F.col("seen"))) / own
-    kinds = pairs.join(present.groupBy("term").agg(F.count(F.lit(1)).alias("texts")), "term").groupBy("term").agg(
-        F.max(told).alias("told")).where(F.col("told") >= GENERALISE).select("term", F.when(
-            F.col("told") >= REMOVE, KINDS.index("reveal")).otherwise(KINDS.index("hint")).alias("kind"))
-    return present.join(kinds, "term").groupBy("text_id").agg(
-        F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias("terms"))
+    kinds = pairs.join(texts, "term").groupBy("term").agg(F.max(told).alias("told")).where(F.col("told") >= GENERALISE)
+    return materialize(kinds.select("term", F.when(F.col("told") >= REMOVE, KINDS.index("reveal")).otherwise(
+        KINDS.index("hint")).alias("kind")), "revealing-terms")
 
 
 def term_spans(text: Column, terms: Column, found: Column) -> Column:
     """Every occurrence of ``terms`` in the text outside the entities ``found``."""
     def kind(x: Column) -> Column:
-        return F.try_element_at(terms, F.lower(x["value"]))
-    spans = F.filter(matches(text, TERM, 0, lambda value: F.map_contains_key(terms, F.lower(value))), lambda x: ~F.exists(
+        return F.try_element_at(terms, F.xxhash64(F.lower(x["value"])))
+    spans = F.filter(matches(text, TERM, 0, lambda value: F.map_contains_key(terms, F.xxhash64(F.lower(value)))), lambda x: ~F.exists(
         found, lambda e: (x["start"] < e["end"]) & (e["start"] < x["end"])))
     return F.transform(spans, lambda x: F.struct(x["start"], kind(x).alias("kind"), x["end"], x["value"]))
 
 
 def with_spans(documents: DataFrame) -> DataFrame:
     """Adds to ``with_entities`` all spans to sanitise: entities and the terms that reveal them."""
-    terms = materialize(revealing_terms(documents.select("text")), "revealing").withColumnRenamed("text_id", "of")
+    texts = documents.select("text")
+    terms = materialize(terms_in_texts(texts, revealing_terms(texts)).groupBy(F.col("text_id").alias("of")).agg(
+        F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias("terms")), "texts-to-clean")
     found = with_entities(documents).join(terms, F.col("text_id") == F.col("of"), "left")
     return found.withColumn("spans", F.when(F.col("terms").isNull(), F.col("entities")).otherwise(F.array_sort(F.concat(
         "entities", term_spans(F.col("text"), F.col("terms"), F.col("entities")))))).drop("of", "terms")
@@ -164,10 +184,15 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
 
 
+def entity_report(documents: DataFrame) -> DataFrame:
+    """doc_id, the number of entities of each kind, their places' hash and all places to sanitise, for every row."""
+    def count(kind: str) -> Column:
+        return F.size(F.filter("entities", lambda x: x["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return with_spans(documents.select("doc_id", "text")).select(
+        "row.doc_id", *map(count, PATTERNS), F.sha2(span_list(F.col("entities")), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"))
+
+
 def document_entities(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and places of personal data in every document."""
-    found = with_spans(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"))
-    counts = [F.size(F.filter("entities", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(PATTERNS)]
-    return found.select("row.doc_id", *counts, F.sha2(span_list(F.col("entities")), 256).alias("base_sha256"),
-                        span_list(F.col("spans")).alias("spans"))
+    return entity_report(spark.read.parquet(f"{tables}/documents.parquet"))
