@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import rounded_ratio, GRAINS, channel_key, is_live, round_half_up, utc_date
-from touchline.operators.periods import rollup_to_grid
+from touchline.operators.periods import dates_as_known, rollup_as_known, rollup_to_grid
 from touchline.operators.touches import (LEAD_DEFAULT, SPEND_DEFAULT, categorize, first_touch_date,
                                          last_touch_per_entity, live_touches, touch_channel_keys)
 
@@ -40,12 +40,10 @@ def daily_ad_spend(ad_spend: DataFrame) -> DataFrame:
 
 
 def lead_spend(ad_spend: DataFrame, touches: DataFrame, channel_groups: DataFrame, as_of,
-               to_date: bool = False, start=None) -> DataFrame:
+               start=None) -> DataFrame:
     """Spend per spend category at five grains, rounded to whole units.
 
     Only spend on channels that touches have seen counts; the rest is ignored.
-    ``to_date`` gives period-to-date sums (the value each date had as its
-    own report date) instead of whole periods capped at ``as_of``.
     """
     keys = touch_channel_keys(touches)
     spend = (ad_spend.where(F.col("date") <= F.lit(as_of).cast("date"))
@@ -54,7 +52,32 @@ def lead_spend(ad_spend: DataFrame, touches: DataFrame, channel_groups: DataFram
     spend = categorize(spend, channel_groups, "channel_key", SPEND_DEFAULT)
     daily = spend.groupBy("date", "category").agg(F.sum("spend").alias("spend"))
     grid = _category_grid(touches, channel_groups, as_of, SPEND_DEFAULT, start)
-    out = rollup_to_grid(grid, daily, ["category"], ["spend"], to_date=to_date)
+    out = rollup_to_grid(grid, daily, ["category"], ["spend"])
+    return out.select("date", "category",
+                      *[round_half_up(f"spend_{g}").cast("bigint").alias(f"spend_{g}") for g in GRAINS])
+
+
+def _first_seen(touches: DataFrame) -> DataFrame:
+    """Every channel key of the touches with the date of its first one."""
+    return touches.groupBy(channel_key("channel").alias("channel_key")).agg(F.min(utc_date("created_at")).alias("first"))
+
+
+def _categories_as_known(touches: DataFrame, channel_groups: DataFrame, start, end, default: str) -> DataFrame:
+    """Every date from ``start`` to ``end`` x the categories that touches had by then."""
+    seen = categorize(_first_seen(touches), channel_groups, "channel_key", default)
+    return dates_as_known(seen.groupBy("category").agg(F.min("first").alias("first")), start, end, "category")
+
+
+def lead_spend_history(ad_spend: DataFrame, touches: DataFrame, channel_groups: DataFrame, start, end) -> DataFrame:
+    """``lead_spend`` for every report date from ``start`` to ``end``, as it was on that date.
+
+    Spend on a channel is counted from the channel's first touch on."""
+    facts = (ad_spend.select("date", F.lower("channel").alias("channel_key"), "spend")
+             .groupBy("date", "channel_key").agg(F.sum("spend").alias("spend"))
+             .join(_first_seen(touches).withColumnRenamed("first", "known"), "channel_key"))
+    facts = categorize(facts, channel_groups, "channel_key", SPEND_DEFAULT)
+    grid = _categories_as_known(touches, channel_groups, start, end, SPEND_DEFAULT)
+    out = rollup_as_known(grid, facts, ["category"], ["spend"])
     return out.select("date", "category",
                       *[round_half_up(f"spend_{g}").cast("bigint").alias(f"spend_{g}") for g in GRAINS])
 
@@ -159,8 +182,7 @@ def _next_period_start(d, grain: str):
     return F.add_months(F.trunc(d, grain), months)
 
 
-def lead_counts_history(touches: DataFrame, channel_groups: DataFrame, start, end,
-                        first_date=None) -> DataFrame:
+def lead_counts_history(touches: DataFrame, channel_groups: DataFrame, start, end) -> DataFrame:
     """For every date d from ``start`` to ``end``: the lead counts that d had
     as its own report date (``lead_counts(as_of=d)`` at date d), in one pass.
 
@@ -195,7 +217,7 @@ def lead_counts_history(touches: DataFrame, channel_groups: DataFrame, start, en
     events = (spans.select("grain", "category", F.col("d").alias("date"), F.lit(1).alias("delta"))
               .unionByName(spans.select("grain", "category", F.col("stop").alias("date"), F.lit(-1).alias("delta")))
               .groupBy("grain", "category", "date").agg(F.sum("delta").alias("delta")))
-    grid = _category_grid(touches, channel_groups, end, LEAD_DEFAULT, first_date)
+    grid = _categories_as_known(touches, channel_groups, start, end, LEAD_DEFAULT)
     grid = grid.select("date", "category", F.explode(F.array(*[F.lit(g) for g in GRAINS])).alias("grain"))
     wr = (Window.partitionBy("grain", "category").orderBy("date")
           .rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -203,7 +225,7 @@ def lead_counts_history(touches: DataFrame, channel_groups: DataFrame, start, en
                .unionByName(events.withColumn("_in", F.lit(False)))
                .repartition("grain", "category")
                .withColumn("leads", F.sum("delta").over(wr))
-               .where(F.col("_in") & F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))))
+               .where("_in"))
     return (stacked.groupBy("date", "category")
             .agg(*[F.max(F.when(F.col("grain") == g, F.col("leads"))).cast("bigint").alias(f"leads_{g}")
                    for g in GRAINS]))

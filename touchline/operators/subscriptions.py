@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import rounded_ratio, GRAINS, utc_date
-from touchline.operators.periods import ALL_GRAINS, rollup_to_grid, to_long
+from touchline.operators.periods import ALL_GRAINS, dates_as_known, rollup_as_known, rollup_to_grid, to_long
 from touchline.operators.touches import LEAD_DEFAULT, categorize, live_touches
 
 ELIGIBLE_COLUMNS = ["history_id", "org_id", "account_id", "payment_plan_id", "changed_at", "plan_id", "tier",
@@ -141,15 +141,15 @@ def _grain_metrics(wide: DataFrame, count_m: str, total_m: str, n_m: str, out_co
     return to_long(wide, ["date", "tier"], {out_count: "c", "asp": "a", "mrr": "m"})
 
 
-def lit_metrics(grid: DataFrame, cohorts: DataFrame, to_date: bool = False) -> DataFrame:
+def lit_metrics(grid: DataFrame, cohorts: DataFrame) -> DataFrame:
     """LIT count, mean selling price of the period's enrollments and their product."""
     daily = (cohorts.groupBy("date", "tier")
              .agg(F.sum("lit").alias("lit"), F.sum("asp").alias("asp_total"), F.count("asp").alias("asp_n")))
-    wide = rollup_to_grid(grid, daily, ["tier"], ["lit", "asp_total", "asp_n"], running=True, to_date=to_date)
+    wide = rollup_to_grid(grid, daily, ["tier"], ["lit", "asp_total", "asp_n"], running=True)
     return _grain_metrics(wide, "lit", "asp_total", "asp_n", "lit_count")
 
 
-def churn_metrics(grid: DataFrame, cohorts: DataFrame, to_date: bool = False) -> DataFrame:
+def churn_metrics(grid: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Churn count, mean previous selling price and lost recurring revenue;
     the running price averages the previous subscription price alone."""
     daily = (cohorts.groupBy("date", "tier")
@@ -157,20 +157,117 @@ def churn_metrics(grid: DataFrame, cohorts: DataFrame, to_date: bool = False) ->
                   F.sum("previous_asp").alias("pasp_total"), F.count("previous_asp").alias("pasp_n"),
                   F.sum("previous_saas").alias("psaas_total"), F.count("previous_saas").alias("psaas_n")))
     wide = rollup_to_grid(grid, daily, ["tier"], ["churn", "pasp_total", "pasp_n", "psaas_total", "psaas_n"],
-                          running=True, to_date=to_date)
+                          running=True)
     return _grain_metrics(wide, "churn", "pasp_total", "pasp_n", "churn_count", "psaas_total", "psaas_n")
 
 
-def gross_enrollment_metrics(grid: DataFrame, enr: DataFrame, as_of, to_date: bool = False) -> DataFrame:
+def gross_enrollment_metrics(grid: DataFrame, enr: DataFrame, as_of) -> DataFrame:
     """Enrollments, mean selling price and new recurring revenue per tier."""
     daily = (enr.where(F.col("enrollment_date") <= F.lit(as_of).cast("date"))
              .groupBy(F.col("enrollment_date").alias("date"), "tier")
              .agg(F.count(F.lit(1)).alias("enrolled"), F.sum("asp").alias("asp_total")))
-    wide = rollup_to_grid(grid, daily, ["tier"], ["enrolled", "asp_total"], running=True, to_date=to_date)
+    wide = rollup_to_grid(grid, daily, ["tier"], ["enrolled", "asp_total"], running=True)
     wide = wide.withColumns({f"asp_n_{g}": F.col(f"enrolled_{g}") for g in ALL_GRAINS})
     return _grain_metrics(wide, "enrolled", "asp_total", "asp_n", "enrolled")
 
 
+def enrollment_versions(eligible: DataFrame) -> DataFrame:
+    """Enrollments as reports knew them over time: ``since`` which day, ``until`` which day (NULL: still).
+
+    A day's enrollment is the latest of that day, so a row recorded later can
+    replace an earlier one. On every report date d, the versions with since <= d
+    and not until <= d are the ``enrollments`` of the history up to d."""
+    day = Window.partitionBy("org_id", "enrollment_date")
+    rows = (eligible.where((F.col("enrollment") == 1) & F.col("enrollment_at").isNotNull())
+            .withColumns({"enrollment_date": utc_date("enrollment_at"), "recorded": utc_date("changed_at")})
+            .withColumn("since", F.greatest("recorded", "enrollment_date"))
+            .withColumn("_pick", F.struct("enrollment_at", "history_id")))
+    best = F.max("_pick").over(day.orderBy("since").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    picked = rows.withColumn("_best", best).where(F.col("_pick") == F.col("_best"))
+    return picked.select(
+        "history_id", "org_id", "account_id", "enrollment_at", "enrollment_date",
+        F.coalesce("tier", F.lit("legacy")).alias("tier"), F.round(F.col("saas") + F.col("featuresum")).cast("bigint").alias("asp"),
+        F.lit(1).alias("enrollment"), "since", F.lead("since").over(day.orderBy("since")).alias("until"))
+
+
+def _signed(facts: DataFrame, measures: list[str]) -> DataFrame:
+    """Each fact with ``known`` = since and, where it ends, one that takes it back on ``until``."""
+    ended = F.col("until").isNotNull()
+    turns = F.filter(F.array(F.struct(F.col("since").alias("known"), F.lit(1).alias("sign")),
+                             F.struct(F.col("until").alias("known"), F.lit(-1).alias("sign"))),
+                     lambda t: t["known"].isNotNull())
+    lasting = facts.where(~ended | (F.col("since") < F.col("until"))).withColumn("_turn", F.explode(turns))
+    return lasting.withColumns({"known": F.col("_turn.known"), **{m: F.col(m) * F.col("_turn.sign") for m in measures}}).drop("_turn")
+
+
+HISTORY_MEASURES = ["enrolled", "price", "lit", "cohort_price", "cohort_n", "churn", "pasp_total", "pasp_n",
+                    "psaas_total", "psaas_n"]
+
+
+def subscription_facts(versions: DataFrame, exits: DataFrame, start) -> DataFrame:
+    """Additive facts behind the enrollment, LIT and churn metrics, each with the day it belongs to (that of
+    the enrollment) and the day from which it is known (an exit: when it happened).
+
+    As in the cohorts, exits and cohort prices count from ``start`` on, and an
+    enrollment's price counts once for each of its exits."""
+    own = versions.withColumns({"enrolled": F.lit(1), "price": F.col("asp")})
+    in_cohort = F.col("enrollment_date") >= F.lit(start).cast("date")
+    own = own.withColumns({"cohort_price": F.when(in_cohort, F.col("asp")), "cohort_n": F.when(in_cohort & F.col("asp").isNotNull(), 1)})
+    ended = exits.select(F.col("org_id").alias("_x_org"), F.col("most_recent_enrollment_at").alias("_x_at"), "lit", "churn",
+                         "previous_saas", "previous_asp", utc_date("changed_at").alias("left"), F.col("history_id").alias("_x_id"))
+    order = Window.partitionBy("history_id").orderBy("left", "_x_id")
+    gone = (versions.where(in_cohort).join(ended, (F.col("org_id") == F.col("_x_org")) & (F.col("enrollment_at") == F.col("_x_at")))
+            .withColumn("again", F.row_number().over(order) > 1)
+            .withColumns({"since": F.greatest("since", "left"), "cohort_price": F.when(F.col("again"), F.col("asp")),
+                          "cohort_n": F.when(F.col("again") & F.col("asp").isNotNull(), 1),
+                          "pasp_total": F.col("previous_asp"), "pasp_n": F.col("previous_asp").isNotNull().cast("int"),
+                          "psaas_total": F.col("previous_saas"), "psaas_n": F.col("previous_saas").isNotNull().cast("int")}))
+    facts = own.unionByName(gone.drop("left", "again", "previous_asp", "previous_saas", "_x_org", "_x_at", "_x_id"),
+                            allowMissingColumns=True).withColumnRenamed("enrollment_date", "date")
+    facts = facts.withColumns({m: F.coalesce(F.col(m).cast("bigint"), F.lit(0)) for m in HISTORY_MEASURES})
+    return _signed(facts, HISTORY_MEASURES).select("date", "known", "tier", *HISTORY_MEASURES)
+
+
+def tier_grid_as_known(plan_history: DataFrame, start, end, excluded_tiers: tuple[str, ...] = ("sandbox",)) -> DataFrame:
+    """Every date from ``start`` to ``end`` x the tiers that the history had by then."""
+    first = (plan_history.groupBy(F.coalesce("tier", F.lit("legacy")).alias("tier"))
+             .agg(F.min(utc_date("changed_at")).alias("first")).where(~F.col("tier").isin(*excluded_tiers)))
+    return dates_as_known(first, start, end, "tier")
+
+
+def metrics_as_known(grid: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(gross, lit, churn): the metric tables, each date's rows as they were on that date."""
+    wide = rollup_as_known(grid, facts, ["tier"], HISTORY_MEASURES)
+    return (_grain_metrics(wide, "enrolled", "price", "enrolled", "enrolled"),
+            _grain_metrics(wide, "lit", "cohort_price", "cohort_n", "lit_count"),
+            _grain_metrics(wide, "churn", "pasp_total", "pasp_n", "churn_count", "psaas_total", "psaas_n"))
+
+
+def beginning_as_known(gross: DataFrame, lit: DataFrame, churn: DataFrame, first_date) -> DataFrame:
+    """Accounts at the start of each date's month, less all exits known by that date.
+
+    That is the running total without the part that belongs to the month
+    itself; NULL in the month of the history's ``first_date``."""
+    def before(df: DataFrame, count: str, name: str) -> DataFrame:
+        part = F.when(F.col("grain") == "running", F.col(count)).when(F.col("grain") == "month", -F.col(count))
+        return df.groupBy("date", "tier").agg(F.sum(part).alias(name))
+    parts = (before(gross, "enrolled", "_g").join(before(lit, "lit_count", "_l"), ["date", "tier"])
+             .join(before(churn, "churn_count", "_c"), ["date", "tier"]))
+    known = F.date_sub(F.trunc("date", "month"), 1) >= F.lit(first_date).cast("date")
+    return parts.select("date", "tier", F.when(known, F.col("_g") - F.col("_l") - F.col("_c")).alias("accounts"))
+
+
+def enrollments_by_category_as_known(attributed: DataFrame, versions: DataFrame, channel_groups: DataFrame,
+                                     start, end) -> DataFrame:
+    """``enrollments_by_category`` for every report date from ``start`` to ``end``, as it was on that date."""
+    cats = channel_groups.where(F.col("super_group").isNotNull()).select(F.col("super_group").alias("category")).distinct()
+    grid = dates_as_known(cats.withColumn("first", F.lit(start).cast("date")), start, end, "category")
+    facts = (attributed.select("history_id", F.col("enrollment_date").alias("date"), "category")
+             .join(versions.select("history_id", "since", "until"), "history_id").withColumn("enrolled", F.lit(1).cast("bigint")))
+    out = rollup_as_known(grid, _signed(facts, ["enrolled"]), ["category"], ["enrolled"])
+    return out.select("date", "category", *[F.col(f"enrolled_{g}").cast("bigint") for g in GRAINS + ("running",)])
+
+
 def net_enrollment_metrics(gross: DataFrame, lit: DataFrame) -> DataFrame:
     """Gross minus LIT for count and revenue, with the implied selling price."""
     j = gross.alias("g").join(lit.alias("l"), ["date", "tier", "grain"])
@@ -308,7 +405,7 @@ def enrollment_attribution(enr: DataFrame, touches: DataFrame, channel_groups: D
 
 
 def enrollments_by_category(attributed: DataFrame, touches: DataFrame, channel_groups: DataFrame,
-                            as_of, to_date: bool = False, start=None) -> DataFrame:
+                            as_of, start=None) -> DataFrame:
     """Attributed enrollments per mapped category at five grains plus running;
     dates run from the first touch date (or ``start``) to ``as_of``."""
     if start is None:
@@ -320,6 +417,6 @@ def enrollments_by_category(attributed: DataFrame, touches: DataFrame, channel_g
     daily = (attributed.where(F.col("enrollment_date") <= F.lit(as_of).cast("date"))
              .groupBy(F.col("enrollment_date").alias("date"), "category")
              .agg(F.count(F.lit(1)).alias("enrolled")))
-    out = rollup_to_grid(grid, daily, ["category"], ["enrolled"], running=True, to_date=to_date)
+    out = rollup_to_grid(grid, daily, ["category"], ["enrolled"], running=True)
     return out.select("date", "category",
                       *[F.col(f"enrolled_{g}").cast("bigint") for g in GRAINS + ("running",)])

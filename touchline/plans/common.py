@@ -4,22 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
 from touchline.functions.columns import as_date, yesterday
 
 
-def report_date(as_of, df: DataFrame, date_expr: Column) -> dt.date:
-    """The report date: ``as_of`` when given, else yesterday -- or the latest
-    date present in ``df`` when the data stop earlier (a frozen extract then
-    reports on its last day instead of on empty days). One scalar aggregate."""
-    if as_of is not None:
-        return as_date(as_of)
-    return capped_yesterday(df.agg(F.max(date_expr)).first()[0])
-
-
-def capped_yesterday(latest) -> dt.date:
-    """Yesterday, or ``latest`` when the data stop before it."""
-    y = yesterday()
-    return y if latest is None else min(y, as_date(latest))
+def report_date(as_of=None) -> dt.date:
+    """The day a report is about: ``as_of``, or yesterday (UTC)."""
+    return yesterday() if as_of is None else as_date(as_of)

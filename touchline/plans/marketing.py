@@ -4,25 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
-from touchline.functions.columns import as_date, utc_date
 from touchline.operators import marketing as mk
 from touchline.operators import touches as tc
-from touchline.plans.common import capped_yesterday, report_date
+from touchline.plans.common import report_date
 from touchline.sources.tables import Tables
 
 
-def touch_report_date(t: Tables, as_of=None):
-    return report_date(as_of, t.touches, utc_date("created_at"))
-
-
-def touch_dates(t: Tables, as_of=None):
-    """(first touch date, report date) from one aggregate over the touches."""
-    first, last = t.touches.agg(F.min(utc_date("created_at")), F.max(utc_date("created_at"))).first()
-    return first, as_date(as_of) if as_of is not None else capped_yesterday(last)
-
-
 def resolve_touch_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tc.resolve_touch_entities(Tables(spark, tables_dir).touches)
 
@@ -48,29 +35,29 @@ def channel_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def last_touch_per_entity(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return tc.last_touch_per_entity(t.touches, touch_report_date(t, as_of), t.leads, t.accounts)
+    return tc.last_touch_per_entity(t.touches, report_date(as_of), t.leads, t.accounts)
 
 
 def date_channel_grid(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return tc.date_channel_grid(t.touches, touch_report_date(t, as_of))
+    return tc.date_channel_grid(t.touches, report_date(as_of))
 
 
 def lead_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    start, d = touch_dates(t, as_of)
+    start, d = tc.first_touch_date(t.touches), report_date(as_of)
     return mk.lead_counts(t.touches, t.channel_groups, d, start)
 
 
 def lead_spend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    start, d = touch_dates(t, as_of)
+    start, d = tc.first_touch_date(t.touches), report_date(as_of)
     return mk.lead_spend(t.ad_spend, t.touches, t.channel_groups, d, start=start)
 
 
 def cost_per_lead(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    start, d = touch_dates(t, as_of)
+    start, d = tc.first_touch_date(t.touches), report_date(as_of)
     return mk.cost_per_lead(mk.lead_counts(t.touches, t.channel_groups, d, start),
                             mk.lead_spend(t.ad_spend, t.touches, t.channel_groups, d, start=start))
 
@@ -103,14 +90,14 @@ def _attributed(t: Tables) -> DataFrame:
 def enrollments_by_category(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     from touchline.operators import subscriptions as sb
     t = Tables(spark, tables_dir)
-    start, d = touch_dates(t, as_of)
+    start, d = tc.first_touch_date(t.touches), report_date(as_of)
     return sb.enrollments_by_category(_attributed(t), t.touches, t.channel_groups, d, start=start)
 
 
 def funnel_conversion(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     from touchline.operators import subscriptions as sb
     t = Tables(spark, tables_dir)
-    start, d = touch_dates(t, as_of)
+    start, d = tc.first_touch_date(t.touches), report_date(as_of)
     by_cat = sb.enrollments_by_category(_attributed(t), t.touches, t.channel_groups, d, start=start)
     return mk.funnel_conversion(mk.lead_counts(t.touches, t.channel_groups, d, start), by_cat)
 

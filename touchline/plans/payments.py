@@ -3,30 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.operators import payments as pm
 from touchline.plans.common import report_date
 from touchline.sources.tables import Tables
 
 
-def payment_report_date(t: Tables, as_of=None):
-    return report_date(as_of, t.payments, F.col("payment_date"))
-
-
 def payment_attach(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return pm.payment_attach(t.payments, payment_report_date(t, as_of))
+    return pm.payment_attach(t.payments, report_date(as_of))
 
 
 def payment_gmv(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return pm.payment_gmv(t.payments, payment_report_date(t, as_of))
+    return pm.payment_gmv(t.payments, report_date(as_of))
 
 
 def gmv_per_org(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    d = payment_report_date(t, as_of)
+    d = report_date(as_of)
     return pm.gmv_per_org(pm.payment_gmv(t.payments, d), pm.payment_attach(t.payments, d))
 
 

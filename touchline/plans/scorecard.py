@@ -21,8 +21,8 @@ from touchline.operators import marketing as mk
 from touchline.operators import payments as pm
 from touchline.operators import subscriptions as sb
 from touchline.operators.touches import first_touch_date
-from touchline.plans.marketing import touch_report_date
-from touchline.plans.subscriptions import SubscriptionInputs
+from touchline.plans.common import report_date
+from touchline.plans.subscriptions import SubscriptionHistory, SubscriptionInputs
 from touchline.session import list_dirs, materialize, path_exists, scratch_path, scratch_scope
 from touchline.sources.tables import Tables
 
@@ -59,14 +59,14 @@ def _repeated(df: DataFrame, pick: Column, key: str, types: dict[str, str]) -> D
     return rows.select("date", "type", "category", *[F.col("v").alias(c) for c in VALUE_COLUMNS])
 
 
-def _assemble(leads: DataFrame, spend: DataFrame, by_category: DataFrame, subs: SubscriptionInputs,
+def _assemble(leads: DataFrame, spend: DataFrame, by_category: DataFrame, subs: SubscriptionInputs | SubscriptionHistory,
               attach: DataFrame, gmv: DataFrame, pick: Column) -> DataFrame:
     """Relabel the picked dates' rows of every report into scorecard rows."""
     gross, lit, churn = subs.gross(), subs.lit(), subs.churn()
     ending = subs.ending()
     net = sb.net_enrollment_metrics(gross, lit)
     rates = (sb.lit_rate(ending, lit, gross)
-             .join(sb.churn_rate(churn, sb.beginning_accounts(ending)), ["date", "tier"]))
+             .join(sb.churn_rate(churn, subs.beginning()), ["date", "tier"]))
     parts = [
         _wide(leads, pick, "lead_count", "category", "leads"),
         _wide(spend, pick, "lead_spend", "category", "spend"),
@@ -91,16 +91,15 @@ def _assemble(leads: DataFrame, spend: DataFrame, by_category: DataFrame, subs:
     return out.select(*SCORECARD.fieldNames())
 
 
-def scorecard_rows(spark: SparkSession, tables_dir: str, as_of,
-                   shared: SubscriptionInputs | None = None) -> DataFrame:
-    """The scorecard for one report date, unsorted. ``shared`` passes the
-    report-date independent subscription inputs of an earlier date."""
-    t = Tables(spark, tables_dir)
+def scorecard_rows(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
+    """The scorecard for one report date, unsorted, from the rows that existed on that date."""
+    as_of = as_date(as_of)
+    t = Tables(spark, tables_dir, until=as_of)
     touches, groups = t.touches, t.channel_groups
     start = first_touch_date(touches)
     leads = materialize(mk.lead_counts(touches, groups, as_of, start), "leads")
     spend = materialize(mk.lead_spend(t.ad_spend, touches, groups, as_of, start=start), "spend")
-    subs = SubscriptionInputs(spark, tables_dir, as_of, shared)
+    subs = SubscriptionInputs(t, as_of)
     attributed = sb.enrollment_attribution(subs.enrollments, touches, groups)
     by_category = sb.enrollments_by_category(attributed, touches, groups, as_of, start=start)
     attach = materialize(pm.payment_attach(t.payments, as_of))
@@ -112,20 +111,18 @@ def scorecard_history_rows(spark: SparkSession, tables_dir: str, start, end) ->
     """The scorecards of every report date from ``start`` to ``end`` in one
     pass: each date's rows equal ``scorecard_rows`` for that date.
 
-    Capping the inputs at a report date d and taking the whole period up to
-    d is the same as the period-to-date value at d, so every report is
-    computed once, period-to-date, up to ``end``; last-touch leads, which
-    move with the report date, come from ``lead_counts_history``.
+    Every fact is counted from the day on which a report could know it: a
+    lead's last touch until its next one, an exit from the day it happened,
+    spend from the channel's first touch.
     """
     start, end = as_date(start), as_date(end)
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, until=end)
     touches, groups = t.touches, t.channel_groups
-    first = first_touch_date(touches)
-    leads = materialize(mk.lead_counts_history(touches, groups, start, end, first), "leads")
-    spend = materialize(mk.lead_spend(t.ad_spend, touches, groups, end, to_date=True, start=first), "spend")
-    subs = SubscriptionInputs(spark, tables_dir, end, to_date=True)
-    attributed = sb.enrollment_attribution(subs.enrollments, touches, groups)
-    by_category = sb.enrollments_by_category(attributed, touches, groups, end, to_date=True, start=first)
+    leads = materialize(mk.lead_counts_history(touches, groups, start, end), "leads")
+    spend = materialize(mk.lead_spend_history(t.ad_spend, touches, groups, start, end), "spend")
+    subs = SubscriptionHistory(t, start, end)
+    attributed = sb.enrollment_attribution(subs.versions, touches, groups)
+    by_category = sb.enrollments_by_category_as_known(attributed, subs.versions, groups, start, end)
     attach = materialize(pm.payment_attach(t.payments, end, to_date=True))
     gmv = materialize(pm.payment_gmv(t.payments, end))
     pick = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
@@ -133,10 +130,8 @@ def scorecard_history_rows(spark: SparkSession, tables_dir: str, start, end) ->
 
 
 def kpi_scorecard(spark: SparkSession, tables_dir: str, as_of=None, out_path: str | None = None) -> DataFrame:
-    """Write the scorecard for ``as_of`` (default: yesterday, or the last touch
-    date of a frozen extract) sorted by type and category, and return it."""
-    t = Tables(spark, tables_dir)
-    day = touch_report_date(t, as_of)
+    """Write the scorecard for ``as_of`` (default: yesterday) sorted by type and category, and return it."""
+    day = report_date(as_of)
     path = out_path or scratch_path(spark, "scorecard")
     with scratch_scope(spark):
         scorecard_rows(spark, tables_dir, day).orderBy("type", "category").write.mode("overwrite").parquet(path)
@@ -187,7 +182,7 @@ def scorecard_daily_append(spark: SparkSession, tables_dir: str, start=None, end
                            table_path: str | None = None) -> DataFrame:
     """Append the scorecards of a report-date range (default: the three days
     ending at the report date) and return the history table."""
-    end = as_date(end) if end is not None else touch_report_date(Tables(spark, tables_dir))
+    end = report_date(end)
     start = as_date(start) if start is not None else end - dt.timedelta(days=2)
     path = table_path or scratch_path(spark, "scorecard-history")
     append_scorecards(spark, tables_dir, path, start, end)

@@ -1,6 +1,6 @@
 -- Newest live touch per entity on or before the report date (yesterday, or the last touch date).
 WITH params AS (
-  SELECT least(current_date - 1, max(CAST(timezone('UTC', created_at) AS DATE))) AS as_of FROM touches -- as_of
+  SELECT current_date - 1 AS as_of -- as_of
 ), t AS (
   SELECT * FROM touches
   WHERE is_deleted = 'False' AND (lead_id IS NOT NULL OR account_id IS NOT NULL)

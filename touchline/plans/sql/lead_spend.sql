@@ -1,6 +1,6 @@
 -- Spend per spend category at five calendar grains (whole period to the report date), rounded.
 WITH params AS (
-  SELECT least(current_date - 1, max(CAST(timezone('UTC', created_at) AS DATE))) AS as_of FROM touches -- as_of
+  SELECT current_date - 1 AS as_of -- as_of
 ), keys AS (
   SELECT DISTINCT coalesce(lower(channel), 'null') AS channel_key FROM touches
 ), s AS (

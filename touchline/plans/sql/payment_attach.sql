@@ -1,6 +1,6 @@
 -- Distinct paying orgs per method: whole calendar unit of each paying date, and running.
 WITH params AS (
-  SELECT least(current_date - 1, max(payment_date)) AS as_of FROM payments -- as_of
+  SELECT current_date - 1 AS as_of -- as_of
 ), m AS (
   SELECT payment_date, org_id, 'Credit Card' AS method, cc_amount AS amount FROM payments
   UNION ALL SELECT payment_date, org_id, 'Instapay', instapay_amount FROM payments

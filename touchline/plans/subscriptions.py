@@ -6,7 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.columns import utc_date
 from touchline.operators import subscriptions as sb
 from touchline.plans.common import report_date
 from touchline.session import materialize
@@ -22,35 +21,35 @@ class SubscriptionInputs:
     cohort work nor carries its whole lineage in every plan.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of=None, shared: "SubscriptionInputs | None" = None,
-                 to_date: bool = False):
-        self.to_date = to_date
-        self.t = Tables(spark, tables_dir)
-        self.history = self.t.plan_history
-        self.as_of = report_date(as_of, self.history, utc_date("changed_at"))
-        if shared is not None:
-            # enrollments, exits and the grid start do not depend on the report date
-            self.eligible, self.enrollments, self.exits = shared.eligible, shared.enrollments, shared.exits
-            self.grid_start = shared.grid_start
-        else:
-            self.eligible = sb.eligible_plan_history(self.history, self.t.orgs)
-            self.enrollments = materialize(sb.enrollments(self.eligible), "enrollments")
-            self.exits = materialize(sb.plan_exits(self.eligible), "exits")
-            self.grid_start = sb.history_start(self.history)
-        self.grid = sb.tier_grid(self.history, self.as_of, start=self.grid_start)
-        self.cohorts = materialize(sb.enrollment_cohorts(self.grid, self.enrollments, self.exits))
+    def __init__(self, tables: Tables, as_of=None):
+        self.history = tables.plan_history
+        self.as_of = report_date(as_of)
+        self.eligible = sb.eligible_plan_history(self.history, tables.orgs)
+
+    @cached_property
+    def enrollments(self) -> DataFrame:
+        return materialize(sb.enrollments(self.eligible), "enrollments")
+
+    @cached_property
+    def grid(self) -> DataFrame:
+        return sb.tier_grid(self.history, self.as_of)
+
+    @cached_property
+    def cohorts(self) -> DataFrame:
+        exits = materialize(sb.plan_exits(self.eligible), "exits")
+        return materialize(sb.enrollment_cohorts(self.grid, self.enrollments, exits))
 
     @cached_property
     def _lit(self) -> DataFrame:
-        return materialize(sb.lit_metrics(self.grid, self.cohorts, self.to_date))
+        return materialize(sb.lit_metrics(self.grid, self.cohorts))
 
     @cached_property
     def _churn(self) -> DataFrame:
-        return materialize(sb.churn_metrics(self.grid, self.cohorts, self.to_date))
+        return materialize(sb.churn_metrics(self.grid, self.cohorts))
 
     @cached_property
     def _gross(self) -> DataFrame:
-        return materialize(sb.gross_enrollment_metrics(self.grid, self.enrollments, self.as_of, self.to_date))
+        return materialize(sb.gross_enrollment_metrics(self.grid, self.enrollments, self.as_of))
 
     @cached_property
     def _ending(self) -> DataFrame:
@@ -68,6 +67,39 @@ class SubscriptionInputs:
     def ending(self) -> DataFrame:
         return self._ending
 
+    def beginning(self) -> DataFrame:
+        return sb.beginning_accounts(self._ending)
+
+
+class SubscriptionHistory:
+    """The metrics of every report date in a range, each as a report of that date showed them.
+
+    Exits count from the day they happened, though they belong to the day of
+    their enrollment, so both dates decide what a past report could know."""
+
+    def __init__(self, tables: Tables, start, end):
+        history = tables.plan_history
+        eligible = sb.eligible_plan_history(history, tables.orgs)
+        self.versions = materialize(sb.enrollment_versions(eligible), "enrollment-versions")
+        self.first_date = sb.history_start(history)
+        facts = materialize(sb.subscription_facts(self.versions, sb.plan_exits(eligible), self.first_date), "facts")
+        self._metrics = [materialize(m) for m in sb.metrics_as_known(sb.tier_grid_as_known(history, start, end), facts)]
+
+    def gross(self) -> DataFrame:
+        return self._metrics[0]
+
+    def lit(self) -> DataFrame:
+        return self._metrics[1]
+
+    def churn(self) -> DataFrame:
+        return self._metrics[2]
+
+    def ending(self) -> DataFrame:
+        return sb.ending_accounts(*self._metrics)
+
+    def beginning(self) -> DataFrame:
+        return sb.beginning_as_known(*self._metrics, self.first_date)
+
 
 def eligible_plan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
@@ -85,46 +117,46 @@ def plan_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrollment_cohorts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return SubscriptionInputs(spark, tables_dir, as_of).cohorts
+    return SubscriptionInputs(Tables(spark, tables_dir), as_of).cohorts
 
 
 def lit_metrics(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return SubscriptionInputs(spark, tables_dir, as_of).lit()
+    return SubscriptionInputs(Tables(spark, tables_dir), as_of).lit()
 
 
 def churn_metrics(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return SubscriptionInputs(spark, tables_dir, as_of).churn()
+    return SubscriptionInputs(Tables(spark, tables_dir), as_of).churn()
 
 
 def gross_enrollment_metrics(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return SubscriptionInputs(spark, tables_dir, as_of).gross()
+    return SubscriptionInputs(Tables(spark, tables_dir), as_of).gross()
 
 
 def net_enrollment_metrics(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    s = SubscriptionInputs(spark, tables_dir, as_of)
+    s = SubscriptionInputs(Tables(spark, tables_dir), as_of)
     return sb.net_enrollment_metrics(s.gross(), s.lit())
 
 
 def ending_accounts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return SubscriptionInputs(spark, tables_dir, as_of).ending()
+    return SubscriptionInputs(Tables(spark, tables_dir), as_of).ending()
 
 
 def beginning_accounts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return sb.beginning_accounts(SubscriptionInputs(spark, tables_dir, as_of).ending())
+    return sb.beginning_accounts(SubscriptionInputs(Tables(spark, tables_dir), as_of).ending())
 
 
 def churn_rate(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    s = SubscriptionInputs(spark, tables_dir, as_of)
+    s = SubscriptionInputs(Tables(spark, tables_dir), as_of)
     return sb.churn_rate(s.churn(), sb.beginning_accounts(s.ending()))
 
 
 def lit_rate(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    s = SubscriptionInputs(spark, tables_dir, as_of)
+    s = SubscriptionInputs(Tables(spark, tables_dir), as_of)
     return sb.lit_rate(s.ending(), s.lit(), s.gross())
 
 
 def mrr_movement_monthly(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    s = SubscriptionInputs(spark, tables_dir, as_of)
+    s = SubscriptionInputs(Tables(spark, tables_dir), as_of)
     return sb.mrr_movement_monthly(s.ending(), s.gross(), s.lit(), s.churn(), s.as_of)
 
 

@@ -7,7 +7,10 @@ inside a report, and Spark never has to infer a schema.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
@@ -87,17 +90,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+# When a row of an export came about.
+DATED = {"touches": "created_at", "plan_history": "changed_at", "payments": "payment_date", "ad_spend": "date"}
+
+
 class Tables:
-    """Lazy accessor for the exports in one folder: ``Tables(spark, d).touches``."""
+    """Lazy accessor for the exports in one folder: ``Tables(spark, d).touches``.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    With ``until`` (a date), the exports named in ``DATED`` appear as they were
+    at the end of that day in UTC: later rows are left out, in the scan."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, until: dt.date | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.until = until
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        rows = read_table(self.spark, self.tables_dir, name)
+        if self.until is None or name not in DATED:
+            return rows
+        end: dt.date = self.until + dt.timedelta(days=1)
+        if isinstance(SCHEMAS[name][DATED[name]].dataType, T.TimestampType):
+            end = dt.datetime.combine(end, dt.time(), dt.timezone.utc)
+        return rows.where(F.col(DATED[name]) < F.lit(end))
 
 
 def constraint_violations(df: DataFrame, table: str, key: list[str] | None, required: list[str]) -> DataFrame:
@@ -105,8 +122,6 @@ def constraint_violations(df: DataFrame, table: str, key: list[str] | None, requ
     (table, rule, column, rows). Rules: a required column holding NULLs, and
     a key value shared by rows that differ. Counting is a single grouped pass
     per rule, so it runs on the whole table."""
-    from pyspark.sql import functions as F
-
     spark = df.sparkSession
     schema = "table string, rule string, column string, rows bigint"
     parts = []
