@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, duck_for
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 from touchline.plans import ingest
-from touchline.streaming import jobs as st
+from touchline.streaming import common, jobs as st
 
 
 def _split_source(spark, table, order_col, parts, dest: Path, repeat_first=False):
@@ -107,3 +107,19 @@ def test_movie_compaction_keeps_the_table(spark, tmp_path):
     before = spark_rows(got)
     st.compact_movies(spark, out)
     assert_same_rows(spark_rows(st.read_movies(spark, out)), before, "compacted")
+
+
+def test_batches_are_folded_and_older_ones_left_unread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common.fold_batches, "__defaults__", (2,))  # every second batch
+    got, out = _run_in_two_steps(spark, tmp_path, "task_log", "seq", st.task_log_stream, repeat_first=True)
+    assert_same_rows(spark_rows(got), spark_rows(ingest.task_log_apply(spark, data_dir("sf0.001"))), "items")
+    assert len(common.committed_batches(spark, f"{out}/states-folded")) == 2
+    assert not any("batch_id=000000000000" in f for f in st.read_items(spark, out).inputFiles())
+
+
+def test_task_log_in_any_order_equals_batch(spark, tmp_path):
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    files = _split_source(spark, "task_log", "seq", 5, src)
+    _deliver([files[k] for k in (3, 0, 4, 2, 1, 3)], src, "task_log", 0)
+    got = st.task_log_stream(spark, str(src), out, file_glob="task_log-*.parquet", max_files_per_trigger=1)
+    assert_same_rows(spark_rows(got), spark_rows(ingest.task_log_apply(spark, data_dir("sf0.001"))), "items")

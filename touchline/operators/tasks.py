@@ -78,14 +78,53 @@ def apply_task_log(log: DataFrame, max_text: int = MAX_TEXT, snapshot: DataFrame
     if snapshot is not None:
         first = log.agg(F.min("seq")).first()[0]
         log = log.unionByName(snapshot_as_log(snapshot, 0 if first is None else first))
-    ev = item_events(log, max_text, dedupe=False)
+    return surviving_items(item_events(log, max_text, dedupe=False))
+
+
+def surviving_items(events: DataFrame) -> DataFrame:
+    """The items that the events of ``item_events`` leave in their lists."""
     # completion only counts while the item still exists
     completed = F.col("completed_seq").isNotNull() & (
         F.col("deleted_seq").isNull() | (F.col("completed_seq") < F.col("deleted_seq")))
     gone = (F.col("deleted_seq").isNotNull()
             | F.coalesce(F.col("last_delete_all") > F.col("added_seq"), F.lit(False))
             | (completed & F.coalesce(F.col("last_delete_completed") > F.col("completed_seq"), F.lit(False))))
-    return ev.where(~gone).select("list_id", "item_id", "text", completed.alias("complete"))
+    return events.where(~gone).select("list_id", "item_id", "text", completed.alias("complete"))
+
+
+def item_states(log: DataFrame, max_text: int = MAX_TEXT) -> DataFrame:
+    """All that decides the fate of an item, per list and item; the row without an item has the list's bulk deletes.
+
+    Works on batches and streams. States of parts of a log merge into that of
+    the whole (``merge_states``), in whatever order or number its rows arrive."""
+    bulk = F.col("op").isin("delete_completed", "delete_all")
+
+    def seqs(op: str) -> Column:
+        return F.when(F.col("op") == op, F.col("seq"))
+    return (log.where(bulk | F.col("item_id").isNotNull())
+            .withColumn("item_id", F.when(~bulk, F.col("item_id"))).groupBy("list_id", "item_id").agg(
+                F.max(F.when(_valid_add(max_text), F.struct("seq", _trimmed().alias("text")))).alias("added"),
+                F.collect_set(seqs("complete")).alias("completes"), F.collect_set(seqs("delete")).alias("deletes"),
+                F.max(seqs("delete_all")).alias("last_delete_all"),
+                F.max(seqs("delete_completed")).alias("last_delete_completed")))
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per list and item from several of them."""
+    together = {c: F.array_distinct(F.flatten(F.collect_list(c))) for c in ("completes", "deletes")}
+    return states.groupBy("list_id", "item_id").agg(*[
+        together.get(c, F.max(c)).alias(c) for c in ("added", "completes", "deletes", "last_delete_all", "last_delete_completed")])
+
+
+def items_of_states(states: DataFrame) -> DataFrame:
+    """The surviving items of merged states, as ``apply_task_log`` gives them for the whole log."""
+    def first(c: str) -> Column:
+        return F.array_min(F.filter(c, lambda seq: seq > F.col("added.seq")))
+    bulk = states.where("item_id is null").select("list_id", "last_delete_all", "last_delete_completed")
+    items = states.where("item_id is not null and added is not null").select(
+        "list_id", "item_id", F.col("added.seq").alias("added_seq"), "added.text", first("completes").alias("completed_seq"),
+        first("deletes").alias("deleted_seq"))
+    return surviving_items(items.join(bulk, "list_id", "left"))
 
 
 def task_list_counts(log: DataFrame, max_text: int = MAX_TEXT) -> DataFrame:

@@ -15,8 +15,8 @@ from touchline.operators import tasks as tk
 from touchline.session import list_dirs, scratch_path
 from touchline.sources import movies as mv
 from touchline.sources.tables import SCHEMAS
-from touchline.streaming.common import (batch_dir, committed_batches, read_batches, read_stream,
-                                        run_until_caught_up, write_batch)
+from touchline.streaming.common import (batch_dir, committed_batches, fold_batches, read_batches, read_merged,
+                                        read_stream, run_until_caught_up, write_batch)
 
 LATE_AFTER = "3 days"
 
@@ -46,17 +46,21 @@ def latest_touch_stream(spark: SparkSession, source_dir: str, out_root: str, fil
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("entity_id", "k.touch_id", "k.created_at", "k.channel_key"),
                     f"{out_root}/changes", batch_id)
+        fold_batches(spark, f"{out_root}/changes", _LATEST, _newest_touch, batch_id)
 
     run_until_caught_up(latest, handle, f"{out_root}/checkpoint", "update")
     return read_latest_touch(spark, out_root)
 
 
-def read_latest_touch(spark: SparkSession, out_root: str) -> DataFrame:
-    changes = read_batches(spark, f"{out_root}/changes", _LATEST)
+def _newest_touch(changes: DataFrame) -> DataFrame:
     return (changes.groupBy("entity_id").agg(F.max(F.struct("created_at", "touch_id", "channel_key")).alias("k"))
             .select("entity_id", "k.touch_id", "k.created_at", "k.channel_key"))
 
 
+def read_latest_touch(spark: SparkSession, out_root: str) -> DataFrame:
+    return read_merged(spark, f"{out_root}/changes", _LATEST, _newest_touch)
+
+
 # --- live touches per day and channel, late rows to a side table ----------------------
 
 _COUNTED = T.StructType([T.StructField("touch_id", T.LongType()), T.StructField("channel_key", T.StringType()),
@@ -128,16 +132,21 @@ def payment_totals_stream(spark: SparkSession, source_dir: str, out_root: str, f
                     .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(38,2)").alias("gmv")),
                     f"{out_root}/totals", batch_id)
         write_batch(batch.select("payment_date", "method", "org_id").distinct(), f"{out_root}/payers", batch_id)
+        fold_batches(spark, f"{out_root}/totals", _PAY_TOTALS, _added_totals, batch_id)
+        fold_batches(spark, f"{out_root}/payers", _PAYERS, DataFrame.distinct, batch_id)
 
     run_until_caught_up(q, handle, f"{out_root}/checkpoint")
     return read_payment_totals(spark, out_root)
 
 
+def _added_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("payment_date", "method").agg(F.sum("payments").cast("bigint").alias("payments"),
+                                                        F.sum("gmv").cast("decimal(38,2)").alias("gmv"))
+
+
 def read_payment_totals(spark: SparkSession, out_root: str) -> DataFrame:
-    totals = (read_batches(spark, f"{out_root}/totals", _PAY_TOTALS).groupBy("payment_date", "method")
-              .agg(F.sum("payments").cast("bigint").alias("payments"),
-                   F.sum("gmv").cast("decimal(38,2)").alias("gmv")))
-    payers = (read_batches(spark, f"{out_root}/payers", _PAYERS).distinct()
+    totals = read_merged(spark, f"{out_root}/totals", _PAY_TOTALS, _added_totals)
+    payers = (read_merged(spark, f"{out_root}/payers", _PAYERS, DataFrame.distinct)
               .groupBy("payment_date", "method").agg(F.count(F.lit(1)).alias("payers")))
     return totals.join(payers, ["payment_date", "method"]).select("payment_date", "method", "payments", "gmv",
                                                                   "payers")
@@ -152,9 +161,7 @@ def movie_upsert_stream(spark: SparkSession, source_dir: str, out_root: str, fil
     Merge on read: each batch writes only its accepted rows (and its
     rejects) to folders keyed by the batch id, so a batch costs its own size
     and a replayed batch replaces its own folders. The table is the row with
-    the largest seq per title over the compacted base and all batch folders,
-    whatever the arrival order; ``compact_movies`` folds the batches into a
-    new base.
+    the largest seq per title over all batches, whatever the arrival order.
     """
     src = read_stream(spark, source_dir, "movie_responses", file_glob, max_files_per_trigger)
 
@@ -162,6 +169,7 @@ def movie_upsert_stream(spark: SparkSession, source_dir: str, out_root: str, fil
         validated = mv.validate_responses(batch).persist()
         write_batch(mv.rejects(validated), f"{out_root}/rejects", batch_id)
         write_batch(mv.accepted(validated), f"{out_root}/accepted", batch_id)
+        fold_batches(spark, f"{out_root}/accepted", mv.MOVIES, mv.newest_per_title, batch_id)
         validated.unpersist()
 
     run_until_caught_up(src, handle, f"{out_root}/checkpoint")
@@ -169,19 +177,15 @@ def movie_upsert_stream(spark: SparkSession, source_dir: str, out_root: str, fil
 
 
 def read_movies(spark: SparkSession, out_root: str) -> DataFrame:
-    """The movies table: newest accepted row per title over base and batches."""
-    base = committed_batches(spark, f"{out_root}/base")
-    current = spark.read.schema(mv.MOVIES).parquet(base[-1]) if base else spark.createDataFrame([], mv.MOVIES)
-    return mv.upsert(current, read_batches(spark, f"{out_root}/accepted", mv.MOVIES))
+    """The movies table: newest accepted row per title."""
+    return read_merged(spark, f"{out_root}/accepted", mv.MOVIES, mv.newest_per_title)
 
 
-def compact_movies(spark: SparkSession, out_root: str) -> str:
-    """Write the current table as a new base. Batch folders stay; reading
-    them again changes nothing because the larger seq always wins."""
-    n = len(committed_batches(spark, f"{out_root}/accepted"))
-    path = batch_dir(f"{out_root}/base", n)
-    mv.write_snapshot(read_movies(spark, out_root), path)
-    return path
+def compact_movies(spark: SparkSession, out_root: str) -> None:
+    """Merge all batches so far into one folder now, instead of after the next few."""
+    last = len(committed_batches(spark, f"{out_root}/accepted")) - 1
+    if last >= 0:
+        fold_batches(spark, f"{out_root}/accepted", mv.MOVIES, mv.newest_per_title, last, every=1)
 
 
 def read_movie_rejects(spark: SparkSession, out_root: str) -> DataFrame:
@@ -192,60 +196,37 @@ def read_movie_rejects(spark: SparkSession, out_root: str) -> DataFrame:
 
 # --- to-do lists ---------------------------------------------------------------------
 
-_ITEMS = T.StructType([T.StructField("list_id", T.LongType()), T.StructField("item_id", T.LongType()),
-                       T.StructField("text", T.StringType()), T.StructField("complete", T.BooleanType())])
-LIST_BUCKETS = 64
-
-
-def _list_bucket():
-    return F.pmod(F.xxhash64("list_id"), F.lit(LIST_BUCKETS)).cast("int")
+_SEQS = T.ArrayType(T.LongType())
+_ITEM_STATES = T.StructType([
+    T.StructField("list_id", T.LongType()), T.StructField("item_id", T.LongType()),
+    T.StructField("added", T.StructType([T.StructField("seq", T.LongType()), T.StructField("text", T.StringType())])),
+    T.StructField("completes", _SEQS), T.StructField("deletes", _SEQS),
+    T.StructField("last_delete_all", T.LongType()), T.StructField("last_delete_completed", T.LongType())])
 
 
 def task_log_stream(spark: SparkSession, source_dir: str, out_root: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep to-do lists current from the change log stream.
 
-    Each micro-batch appends its log rows, partitioned by a hash bucket of
-    the list, then rebuilds only the lists it touched from their whole log
-    (reading only the touched buckets; repeated seqs collapse there) and
-    writes those lists' items and ids under its batch id. A list's current
-    items are the ones written by the latest batch that touched it.
+    The stream's own state, kept in the checkpoint, holds per item what decides
+    its fate, and per list its last bulk deletes. A micro-batch updates and
+    writes only the items and lists it names, so it costs its own size however
+    long the log is; a bulk delete is one row, not one per item. Changes may
+    arrive repeatedly and in any order.
     """
-    src = read_stream(spark, source_dir, "task_log", file_glob, max_files_per_trigger)
+    states = tk.item_states(read_stream(spark, source_dir, "task_log", file_glob, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("list_bucket", _list_bucket()).persist()
-        batch.write.mode("overwrite").partitionBy("list_bucket").parquet(batch_dir(f"{out_root}/log", batch_id))
-        touched = batch.select("list_id").distinct()
-        buckets = [r[0] for r in batch.select("list_bucket").distinct().collect()]
-        log = read_log(spark, out_root).where(F.col("list_bucket").isin(buckets))
-        rebuilt = tk.apply_task_log(log.join(touched, "list_id", "left_semi"))
-        write_batch(rebuilt.select(*_ITEMS.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("long")),
-                    f"{out_root}/items", batch_id)
-        write_batch(touched.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out_root}/lists", batch_id)
-        batch.unpersist()
+        write_batch(batch, f"{out_root}/states", batch_id)
+        fold_batches(spark, f"{out_root}/states", _ITEM_STATES, tk.merge_states, batch_id)
 
-    run_until_caught_up(src, handle, f"{out_root}/checkpoint")
+    run_until_caught_up(states, handle, f"{out_root}/checkpoint", "update")
     return read_items(spark, out_root)
 
 
-def read_log(spark: SparkSession, out_root: str) -> DataFrame:
-    schema = T.StructType(SCHEMAS["task_log"].fields + [T.StructField("list_bucket", T.IntegerType())])
-    paths = committed_batches(spark, f"{out_root}/log")
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", f"{out_root}/log").parquet(*paths)
-
-
 def read_items(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current items: per list, those written by the latest batch touching it."""
-    lists = read_batches(spark, f"{out_root}/lists",
-                         T.StructType([T.StructField("list_id", T.LongType()),
-                                       T.StructField("batch_id", T.LongType())]))
-    latest = lists.groupBy("list_id").agg(F.max("batch_id").alias("batch_id"))
-    items = read_batches(spark, f"{out_root}/items",
-                         T.StructType(_ITEMS.fields + [T.StructField("batch_id", T.LongType())]))
-    return items.join(latest, ["list_id", "batch_id"]).select(*_ITEMS.fieldNames())
+    """The items now in each list."""
+    return tk.items_of_states(read_merged(spark, f"{out_root}/states", _ITEM_STATES, tk.merge_states))
 
 
 # --- entry points over an export folder ----------------------------------------------
