@@ -10,6 +10,7 @@ from touchline.functions.columns import channel_key, is_live, utc_date
 from touchline.operators.marketing import channel_ltv, daily_ad_spend
 from touchline.operators.touches import LEAD_DEFAULT, categorize, dedupe_in_buckets, dedupe_touches_first, \
     dedupe_touches_last, live_touches
+from touchline.session import materialize
 
 SLICE_MICROS = 3_600_000_000  # one hour
 DAY_MICROS = 86_400_000_000
@@ -73,16 +74,33 @@ def account_path_touches(touches: DataFrame, enrollment: DataFrame, bucket_minut
 def touch_paths(elements: DataFrame) -> DataFrame:
     """Ordered channel path per entity, first to last (created_at, then touch_id).
 
-    The path of one entity is one row by definition, so its elements meet in
-    one task; partial collection before the shuffle keeps that to one merge.
+    The elements are sorted within each entity's day, so a busy entity's
+    path is sorted by many tasks. Only the days, each with its sorted channels,
+    are then put in order per entity.
     """
-    item = F.struct("created_at", "touch_id", "channel_key",
-                    F.concat(F.col("channel_key"), F.lit(" : "),
-                             F.date_format(utc_date("created_at"), "yyyy-MM-dd")).alias("label"))
-    paths = elements.groupBy("entity_id").agg(F.array_sort(F.collect_list(item)).alias("_p"))
-    return paths.select("entity_id", F.transform("_p", lambda x: x["channel_key"]).alias("channels"),
-                        F.transform("_p", lambda x: x["label"]).alias("channel_dates"),
-                        F.size("_p").alias("path_length"))
+    item = F.struct("created_at", "touch_id", "channel_key")
+    days = elements.groupBy("entity_id", utc_date("created_at").alias("day")).agg(
+        F.transform(F.array_sort(F.collect_list(item)), lambda x: x["channel_key"]).alias("channels"))
+    paths = days.groupBy("entity_id").agg(F.array_sort(F.collect_list(F.struct("day", "channels"))).alias("_days"))
+
+    def dated(day):
+        return F.transform(day["channels"], lambda c: F.concat(c, F.lit(" : "), F.date_format(day["day"], "yyyy-MM-dd")))
+    channels = F.flatten(F.transform("_days", lambda day: day["channels"]))
+    return paths.select("entity_id", channels.alias("channels"), F.flatten(F.transform("_days", dated)).alias("channel_dates"),
+                        F.size(channels).alias("path_length"))
+
+
+def path_outlines(elements: DataFrame) -> DataFrame:
+    """Per entity: its path length and its channels in the order in which they first appear, with those dates.
+
+    An outline is never longer than the list of channels, so a report can carry
+    it on every touch."""
+    first = F.min(F.struct("created_at", "touch_id")).alias("_first")
+    channels = elements.groupBy("entity_id", "entity_type", "channel_key").agg(first, F.count(F.lit(1)).alias("_n"))
+    outline = F.array_sort(F.collect_list(F.struct("_first", "channel_key")))
+    return channels.groupBy("entity_id", "entity_type").agg(F.sum("_n").cast("int").alias("path_length"), outline.alias("_o")).select(
+        "entity_id", "entity_type", "path_length", F.transform("_o", lambda x: x["channel_key"]).alias("path"),
+        F.transform("_o", lambda x: utc_date(x["_first"]["created_at"])).alias("path_dates"))
 
 
 def path_lengths(elements: DataFrame) -> DataFrame:
@@ -178,47 +196,62 @@ def touch_funnel_flags(report_touches: DataFrame, enrollment: DataFrame, demo: D
                     on_or_after("enrollment_date").alias("enrolled"))
 
 
+def report_entities(report_touches: DataFrame, elements: DataFrame, enrollment: DataFrame, demo: DataFrame,
+                    leads: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per entity of the report: organisation, vertical, path outline, linear weight and outcomes."""
+    def owner(table: DataFrame, key: str, kind: str) -> DataFrame:
+        return table.select(F.col(key).alias("entity_id"), F.lit(kind).alias("entity_type"), "org_id",
+                            F.lower(F.trim("vertical")).alias("vertical"))
+    owners = owner(leads, "lead_id", "lead").unionByName(owner(accounts, "account_id", "account"))
+    known = (report_touches.select("entity_id", "entity_type").distinct()
+             .join(owners, ["entity_id", "entity_type"], "left")
+             .join(path_outlines(elements), ["entity_id", "entity_type"], "left"))
+    outcomes = entity_outcomes(known, enrollment, demo)
+    return known.join(outcomes, ["entity_id", "entity_type"]).withColumn("linear_weight", F.lit(1.0) / F.col("path_length"))
+
+
 def attribution_report(touches: DataFrame, leads: DataFrame, accounts: DataFrame, demos: DataFrame,
                        opportunities: DataFrame, ad_spend: DataFrame, channel_groups: DataFrame,
                        bucket_minutes: int = 10, days: int = 30) -> DataFrame:
-    """One wide row per report touch with a channel: label and category, path
-    length and linear weight of its entity, rolling weight, funnel flags,
-    outcome facts, same-day and prior-month spend of its channel, and the
-    channel's lifetime values that day.
+    """One wide row per report touch with a channel: label and category, the
+    organisation, vertical, path outline, linear weight and outcomes of its
+    entity, rolling weight, funnel flags, same-day and prior-month spend of its
+    channel, and the channel's lifetime values that day.
 
-    Spend columns describe the channel-day and repeat on each of its touches;
-    sum them per channel-day, never per touch.
+    The outline has each channel once, in the order of first touch; whole paths
+    are in the path reports. Spend columns describe the channel-day and repeat
+    on each of its touches; sum them per channel-day, never per touch.
+
+    Facts about entities and about channel-days are each gathered in one table
+    first, so touches are joined once with either.
     """
-    enrollment = latest_enrollment_opportunity(opportunities)
-    demo = latest_demo(demos)
-    rt = (dedupe_touches_last(touches, bucket_minutes).where(F.col("channel_key").isNotNull())
-          .withColumn("touch_date", utc_date("created_at")))
-    lead_el = lead_path_touches(touches, bucket_minutes)
-    acct_el = account_path_touches(touches, enrollment, bucket_minutes)
-    linear = linear_touch_weights(lead_el, acct_el).select(
-        "entity_id", "entity_type", "path_length", F.col("weight").alias("linear_weight"))
+    enrollment, demo = latest_enrollment_opportunity(opportunities), latest_demo(demos)
+    rt = materialize(dedupe_touches_last(touches, bucket_minutes).where(F.col("channel_key").isNotNull())
+                     .withColumn("touch_date", utc_date("created_at")), "report-touches")
+    elements = lead_path_touches(touches, bucket_minutes).unionByName(account_path_touches(touches, enrollment, bucket_minutes))
+    entities = materialize(report_entities(rt, elements, enrollment, demo, leads, accounts), "report-entities")
     rolling = rolling_touch_weights(rt, days).select(
         "touch_id", "prior_30", "next_30", F.col("weight").alias("rolling_weight"))
-    flags = touch_funnel_flags(rt, enrollment, demo).select("touch_id", "booked", "attended", "enrolled")
-    outcomes = entity_outcomes(linear.select("entity_id", "entity_type"), enrollment, demo).drop("entity_type")
-    spend = daily_ad_spend(ad_spend)
-    same_day = spend.select(F.col("date").alias("touch_date"), "channel_key", "spend", "clicks", "impressions")
+    spend = materialize(daily_ad_spend(ad_spend), "daily-spend")
+    same_day = spend.withColumnRenamed("date", "touch_date")
     prior = spend.select(F.col("date").alias("_prior_date"), "channel_key", F.col("spend").alias("prior_spend"))
     ltv = channel_ltv(touches, leads, accounts).withColumnRenamed("date", "touch_date")
-    out = (rt.withColumn("_prior_date", F.add_months("touch_date", -1))
-           .join(linear.drop("entity_type"), "entity_id", "left")
-           .join(rolling, "touch_id", "left")
-           .join(flags, "touch_id", "left")
-           .join(outcomes, "entity_id", "left")
-           .join(same_day, ["touch_date", "channel_key"], "left")
-           .join(prior, ["_prior_date", "channel_key"], "left")
-           .join(ltv, ["touch_date", "channel_key"], "left"))
-    out = categorize(out, channel_groups, "channel_key", LEAD_DEFAULT)
+    channel_days = materialize(
+        categorize(rt.select("touch_date", "channel_key").distinct(), channel_groups, "channel_key", LEAD_DEFAULT)
+        .withColumn("_prior_date", F.add_months("touch_date", -1))
+        .join(same_day, ["touch_date", "channel_key"], "left").join(prior, ["_prior_date", "channel_key"], "left")
+        .join(ltv, ["touch_date", "channel_key"], "left"), "channel-days")
+    out = (rt.join(rolling, "touch_id").join(entities, ["entity_id", "entity_type"])
+           .join(channel_days, ["touch_date", "channel_key"]))
+
+    def by(day: str, name: str):
+        return F.coalesce(F.col("touch_date") <= F.col(day), F.lit(False)).cast("int").alias(name)
     return out.select(
-        "touch_id", "entity_id", "entity_type", "created_at", "touch_date", "channel_key", "subchannel",
+        "touch_id", "entity_id", "entity_type", "org_id", "vertical", "created_at", "touch_date", "channel_key", "subchannel",
         F.concat("channel_key", F.lit(" : "), "subchannel").alias("channel_label"), "category",
-        "path_length", "linear_weight", "prior_30", "next_30", "rolling_weight",
-        "booked", "attended", "enrolled", "booked_date", "attended_date", "enrollment_date",
+        "path", "path_dates", "path_length", "linear_weight", "prior_30", "next_30", "rolling_weight",
+        by("booked_date", "booked"), by("attended_date", "attended"), by("enrollment_date", "enrolled"),
+        "booked_date", "attended_date", "enrollment_date",
         "amount", "pod", "loss_1", "loss_2", "spend", "clicks", "impressions", "prior_spend",
         "prospect_ltv", "account_ltv")
 
@@ -231,13 +264,13 @@ def channel_attributed_credit(touches: DataFrame, opportunities: DataFrame, buck
     partial count), never from the path arrays.
     """
     enrollment = latest_enrollment_opportunity(opportunities)
-    elements = lead_path_touches(touches, bucket_minutes).unionByName(
-        account_path_touches(touches, enrollment, bucket_minutes))
+    elements = materialize(lead_path_touches(touches, bucket_minutes).unionByName(
+        account_path_touches(touches, enrollment, bucket_minutes)), "path-elements")
     lengths = path_lengths(elements)
     linear = (elements.join(lengths, ["entity_id", "entity_type"])
               .groupBy(F.trunc(utc_date("created_at"), "month").alias("month"), "channel_key")
               .agg(F.sum(F.lit(1.0) / F.col("path_length")).alias("linear_credit")))
-    rt = dedupe_touches_last(touches, bucket_minutes).where(F.col("channel_key").isNotNull())
+    rt = materialize(dedupe_touches_last(touches, bucket_minutes).where(F.col("channel_key").isNotNull()), "report-touches")
     w = rolling_touch_weights(rt, days).select("touch_id", "weight")
     rolling = (rt.select("touch_id", "created_at", "channel_key").join(w, "touch_id")
                .groupBy(F.trunc(utc_date("created_at"), "month").alias("month"), "channel_key")

@@ -124,9 +124,12 @@ def channel_categories(touches: DataFrame, channel_groups: DataFrame) -> DataFra
 
 
 def last_touch_per_entity(touches: DataFrame, as_of, leads: DataFrame | None = None,
-                          accounts: DataFrame | None = None) -> DataFrame:
+                          accounts: DataFrame | None = None, segments: tuple[str, ...] = ()) -> DataFrame:
     """Newest live touch per entity on or before ``as_of``.
 
+    With ``leads`` and ``accounts``, rows get the owner's org_id and, on request,
+    its ``segments`` (vertical, pod), trimmed and in lower case.
+
     Accounts rank their own touches. Leads rank all of the lead's touches,
     including those that also carry an account, and yield a row only when the
     newest one has no account (it is then credited to the account instead).
@@ -148,20 +151,16 @@ def last_touch_per_entity(touches: DataFrame, as_of, leads: DataFrame | None = N
         "entity_id", "entity_type", "touch_id",
         utc_date("created_at").alias("last_touch_date"),
         channel_key("channel").alias("channel"))
-    if leads is None and accounts is None:
+    owners = [table.select(F.col(f"{kind}_id").alias("_owner"), F.lit(kind).alias("_otype"), F.col("org_id").alias("_org"),
+                           *[F.lower(F.trim(c)).alias(c) for c in segments])
+              for kind, table in (("account", accounts), ("lead", leads)) if table is not None]
+    if not owners:
         return picked.withColumn("org_id", F.lit(None).cast("bigint")).withColumn("leads", F.lit(1))
-    owners = []
-    if accounts is not None:
-        owners.append(accounts.select(F.col("account_id").alias("_owner"), F.lit("account").alias("_otype"),
-                                      F.col("org_id").alias("_org")))
-    if leads is not None:
-        owners.append(leads.select(F.col("lead_id").alias("_owner"), F.lit("lead").alias("_otype"),
-                                   F.col("org_id").alias("_org")))
     owner = owners[0] if len(owners) == 1 else owners[0].unionByName(owners[1])
     joined = picked.join(owner, (F.col("entity_id") == F.col("_owner"))
                          & (F.col("entity_type") == F.col("_otype")), "left")
     return joined.select("entity_id", "entity_type", "touch_id", "last_touch_date", "channel",
-                         F.col("_org").alias("org_id"), F.lit(1).alias("leads"))
+                         F.col("_org").alias("org_id"), F.lit(1).alias("leads"), *segments)
 
 
 def calendar(spark_df: DataFrame, start, end) -> DataFrame:
