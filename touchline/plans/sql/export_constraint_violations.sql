@@ -1,8 +1,9 @@
--- Broken promises of the exports: NULLs in required columns, keys shared by differing rows.
+-- Broken promises of the exports: NULLs in required columns, keys shared by several rows (copies of a row may
+-- repeat in touches, plan_history and task_log).
 SELECT * FROM (
 SELECT 'channel_groups' AS "table", 'not_null' AS rule, 'channel' AS "column", count(*) AS "rows" FROM channel_groups WHERE channel IS NULL
 UNION ALL
-SELECT 'channel_groups', 'unique_key', 'channel', coalesce(sum(n), 0) FROM (SELECT channel, count(*) AS n FROM (SELECT DISTINCT * FROM channel_groups) GROUP BY channel HAVING count(*) > 1)
+SELECT 'channel_groups', 'unique_key', 'channel', coalesce(sum(n), 0) FROM (SELECT channel, count(*) AS n FROM channel_groups GROUP BY channel HAVING count(*) > 1)
 UNION ALL
 SELECT 'leads' AS "table", 'not_null' AS rule, 'company' AS "column", count(*) AS "rows" FROM leads WHERE company IS NULL
 UNION ALL
@@ -10,7 +11,7 @@ SELECT 'leads' AS "table", 'not_null' AS rule, 'created_at' AS "column", count(*
 UNION ALL
 SELECT 'leads' AS "table", 'not_null' AS rule, 'lead_id' AS "column", count(*) AS "rows" FROM leads WHERE lead_id IS NULL
 UNION ALL
-SELECT 'leads', 'unique_key', 'lead_id', coalesce(sum(n), 0) FROM (SELECT lead_id, count(*) AS n FROM (SELECT DISTINCT * FROM leads) GROUP BY lead_id HAVING count(*) > 1)
+SELECT 'leads', 'unique_key', 'lead_id', coalesce(sum(n), 0) FROM (SELECT lead_id, count(*) AS n FROM leads GROUP BY lead_id HAVING count(*) > 1)
 UNION ALL
 SELECT 'accounts' AS "table", 'not_null' AS rule, 'account_id' AS "column", count(*) AS "rows" FROM accounts WHERE account_id IS NULL
 UNION ALL
@@ -20,7 +21,7 @@ SELECT 'accounts' AS "table", 'not_null' AS rule, 'is_deleted' AS "column", coun
 UNION ALL
 SELECT 'accounts' AS "table", 'not_null' AS rule, 'name' AS "column", count(*) AS "rows" FROM accounts WHERE name IS NULL
 UNION ALL
-SELECT 'accounts', 'unique_key', 'account_id', coalesce(sum(n), 0) FROM (SELECT account_id, count(*) AS n FROM (SELECT DISTINCT * FROM accounts) GROUP BY account_id HAVING count(*) > 1)
+SELECT 'accounts', 'unique_key', 'account_id', coalesce(sum(n), 0) FROM (SELECT account_id, count(*) AS n FROM accounts GROUP BY account_id HAVING count(*) > 1)
 UNION ALL
 SELECT 'orgs' AS "table", 'not_null' AS rule, 'created_at' AS "column", count(*) AS "rows" FROM orgs WHERE created_at IS NULL
 UNION ALL
@@ -36,7 +37,7 @@ SELECT 'orgs' AS "table", 'not_null' AS rule, 'staff_changes' AS "column", count
 UNION ALL
 SELECT 'orgs' AS "table", 'not_null' AS rule, 'tags' AS "column", count(*) AS "rows" FROM orgs WHERE tags IS NULL
 UNION ALL
-SELECT 'orgs', 'unique_key', 'org_id', coalesce(sum(n), 0) FROM (SELECT org_id, count(*) AS n FROM (SELECT DISTINCT * FROM orgs) GROUP BY org_id HAVING count(*) > 1)
+SELECT 'orgs', 'unique_key', 'org_id', coalesce(sum(n), 0) FROM (SELECT org_id, count(*) AS n FROM orgs GROUP BY org_id HAVING count(*) > 1)
 UNION ALL
 SELECT 'touches' AS "table", 'not_null' AS rule, 'created_at' AS "column", count(*) AS "rows" FROM touches WHERE created_at IS NULL
 UNION ALL
@@ -52,7 +53,7 @@ SELECT 'demos' AS "table", 'not_null' AS rule, 'demo_id' AS "column", count(*) A
 UNION ALL
 SELECT 'demos' AS "table", 'not_null' AS rule, 'record_type' AS "column", count(*) AS "rows" FROM demos WHERE record_type IS NULL
 UNION ALL
-SELECT 'demos', 'unique_key', 'demo_id', coalesce(sum(n), 0) FROM (SELECT demo_id, count(*) AS n FROM (SELECT DISTINCT * FROM demos) GROUP BY demo_id HAVING count(*) > 1)
+SELECT 'demos', 'unique_key', 'demo_id', coalesce(sum(n), 0) FROM (SELECT demo_id, count(*) AS n FROM demos GROUP BY demo_id HAVING count(*) > 1)
 UNION ALL
 SELECT 'opportunities' AS "table", 'not_null' AS rule, 'account_id' AS "column", count(*) AS "rows" FROM opportunities WHERE account_id IS NULL
 UNION ALL
@@ -68,7 +69,7 @@ SELECT 'opportunities' AS "table", 'not_null' AS rule, 'opportunity_id' AS "colu
 UNION ALL
 SELECT 'opportunities' AS "table", 'not_null' AS rule, 'record_type' AS "column", count(*) AS "rows" FROM opportunities WHERE record_type IS NULL
 UNION ALL
-SELECT 'opportunities', 'unique_key', 'opportunity_id', coalesce(sum(n), 0) FROM (SELECT opportunity_id, count(*) AS n FROM (SELECT DISTINCT * FROM opportunities) GROUP BY opportunity_id HAVING count(*) > 1)
+SELECT 'opportunities', 'unique_key', 'opportunity_id', coalesce(sum(n), 0) FROM (SELECT opportunity_id, count(*) AS n FROM opportunities GROUP BY opportunity_id HAVING count(*) > 1)
 UNION ALL
 SELECT 'plan_history' AS "table", 'not_null' AS rule, 'changed_at' AS "column", count(*) AS "rows" FROM plan_history WHERE changed_at IS NULL
 UNION ALL
@@ -120,7 +121,7 @@ SELECT 'movie_responses' AS "table", 'not_null' AS rule, 'lookup_key' AS "column
 UNION ALL
 SELECT 'movie_responses' AS "table", 'not_null' AS rule, 'seq' AS "column", count(*) AS "rows" FROM movie_responses WHERE seq IS NULL
 UNION ALL
-SELECT 'movie_responses', 'unique_key', 'seq', coalesce(sum(n), 0) FROM (SELECT seq, count(*) AS n FROM (SELECT DISTINCT * FROM movie_responses) GROUP BY seq HAVING count(*) > 1)
+SELECT 'movie_responses', 'unique_key', 'seq', coalesce(sum(n), 0) FROM (SELECT seq, count(*) AS n FROM movie_responses GROUP BY seq HAVING count(*) > 1)
 UNION ALL
 SELECT 'task_log' AS "table", 'not_null' AS rule, 'list_id' AS "column", count(*) AS "rows" FROM task_log WHERE list_id IS NULL
 UNION ALL
@@ -131,4 +132,18 @@ UNION ALL
 SELECT 'task_log' AS "table", 'not_null' AS rule, 'seq' AS "column", count(*) AS "rows" FROM task_log WHERE seq IS NULL
 UNION ALL
 SELECT 'task_log', 'unique_key', 'seq', coalesce(sum(n), 0) FROM (SELECT seq, count(*) AS n FROM (SELECT DISTINCT * FROM task_log) GROUP BY seq HAVING count(*) > 1)
+UNION ALL
+SELECT 'pages', 'not_null', 'page_id', count(*) FROM pages WHERE page_id IS NULL
+UNION ALL
+SELECT 'pages', 'unique_key', 'page_id', coalesce(sum(n), 0) FROM (SELECT page_id, count(*) AS n FROM pages GROUP BY page_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'documents', 'not_null', 'doc_id', count(*) FROM documents WHERE doc_id IS NULL
+UNION ALL
+SELECT 'documents', 'unique_key', 'doc_id', coalesce(sum(n), 0) FROM (SELECT doc_id, count(*) AS n FROM documents GROUP BY doc_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'wanted_titles', 'not_null', 'line_id', count(*) FROM wanted_titles WHERE line_id IS NULL
+UNION ALL
+SELECT 'wanted_titles', 'unique_key', 'line_id', coalesce(sum(n), 0) FROM (SELECT line_id, count(*) AS n FROM wanted_titles GROUP BY line_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'wanted_titles', 'not_null', 'title', count(*) FROM wanted_titles WHERE title IS NULL
 ) WHERE "rows" > 0

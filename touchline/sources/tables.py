@@ -117,10 +117,12 @@ class Tables:
         return rows.where(F.col(DATED[name]) < F.lit(end))
 
 
-def constraint_violations(df: DataFrame, table: str, key: list[str] | None, required: list[str]) -> DataFrame:
+def constraint_violations(df: DataFrame, table: str, key: list[str] | None, required: list[str],
+                          copies: bool = True) -> DataFrame:
     """Rows breaking a table's declared constraints, one row per broken rule:
     (table, rule, column, rows). Rules: a required column holding NULLs, and
-    a key value shared by rows that differ. Counting is a single grouped pass
+    a key value shared by several rows, where exact ``copies`` of a row may be
+    allowed. Counting is a single grouped pass
     per rule, so it runs on the whole table."""
     spark = df.sparkSession
     schema = "table string, rule string, column string, rows bigint"
@@ -131,7 +133,7 @@ def constraint_violations(df: DataFrame, table: str, key: list[str] | None, requ
             F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c), F.lit(0)).alias("rows")) for c in required])))
         parts.append(stacked.select(F.lit(table).alias("table"), F.lit("not_null").alias("rule"), "column", "rows"))
     if key:
-        variants = (df.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+        variants = ((df.distinct() if copies else df).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
                     .where(F.col("_n") > 1))
         dup = variants.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"))
         parts.append(dup.select(F.lit(table).alias("table"), F.lit("unique_key").alias("rule"),
@@ -144,8 +146,9 @@ def constraint_violations(df: DataFrame, table: str, key: list[str] | None, requ
     return out.where(F.col("rows") > 0)
 
 
-# Required columns and keys the exports promise: a key is unique over distinct
-# rows (exact copies of a row are allowed where the export may repeat rows).
+# Exports that may repeat a row: only differing rows with one key break their promise.
+REPEATING = ("touches", "plan_history", "task_log")
+# Keys and required columns that the exports promise.
 TABLE_CONSTRAINTS: dict[str, tuple[list[str] | None, list[str]]] = {
     "channel_groups": (["channel"], ["channel"]),
     "leads": (["lead_id"], ["company", "created_at", "lead_id"]),
@@ -162,6 +165,9 @@ TABLE_CONSTRAINTS: dict[str, tuple[list[str] | None, list[str]]] = {
     "ad_spend": (None, ["campaign", "channel", "clicks", "date", "impressions", "spend"]),
     "movie_responses": (["seq"], ["fetched_at", "lookup_key", "seq"]),
     "task_log": (["seq"], ["list_id", "logged_at", "op", "seq"]),
+    "wanted_titles": (["line_id"], ["line_id", "title"]),
+    "pages": (["page_id"], ["page_id"]),
+    "documents": (["doc_id"], ["doc_id"]),
 }
 
 
@@ -169,6 +175,6 @@ def export_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFr
     """Constraint violations over every export in a folder (empty when clean)."""
     out = None
     for name, (key, required) in TABLE_CONSTRAINTS.items():
-        v = constraint_violations(read_table(spark, tables_dir, name), name, key, required)
+        v = constraint_violations(read_table(spark, tables_dir, name), name, key, required, name in REPEATING)
         out = v if out is None else out.unionByName(v)
     return out
