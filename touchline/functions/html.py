@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+
 from touchline.functions.html_tags import RAW_TEXT_ELEMENTS, VOID_ELEMENTS
 
 _TOKEN = re.compile(r"<!--|<(/?)([A-Za-z][A-Za-z0-9-]*)|<[!?]")
@@ -18,8 +20,10 @@ _TOKEN = re.compile(r"<!--|<(/?)([A-Za-z][A-Za-z0-9-]*)|<[!?]")
 _TAG_REST = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*>?""")
 
 
-def find_elements(html: str | None, tag: str) -> list[str]:
-    """Outer HTML of every ``tag`` element in document order of start tags."""
+def find_elements(html: str | None, tag: str, first: bool = False) -> list[str]:
+    """Outer HTML of every ``tag`` element in document order of start tags.
+
+    With ``first``, only the first one; the rest of the page is not scanned."""
     if html is None:
         return []
     starts: list[int] = []
@@ -27,7 +31,7 @@ def find_elements(html: str | None, tag: str) -> list[str]:
     stack: list[tuple[str, int]] = []  # open non-void elements: (name, index into starts or -1)
     n = len(html)
     pos = 0
-    while True:
+    while not (first and 0 in ends):
         m = _TOKEN.search(html, pos)
         if m is None:
             break
@@ -73,14 +77,12 @@ def find_elements(html: str | None, tag: str) -> list[str]:
     for _, idx in stack:
         if idx >= 0:
             ends[idx] = n
-    return [html[s:ends[i]] for i, s in enumerate(starts)]
+    return [html[s:ends[i]] for i, s in enumerate(starts[:1] if first else starts)]
 
 
 def char_profile(text: str | None) -> str | None:
     """Each distinct character in code-point order followed by its count."""
     if text is None:
         return None
-    counts: dict[str, int] = {}
-    for ch in text:
-        counts[ch] = counts.get(ch, 0) + 1
-    return "".join(f"{ch}{counts[ch]}" for ch in sorted(counts))
+    codes, counts = np.unique(np.frombuffer(text.encode("utf-32-le"), "<u4"), return_counts=True)
+    return "".join(f"{chr(code)}{count}" for code, count in zip(codes.tolist(), counts.tolist()))

@@ -34,10 +34,10 @@ def char_profile(documents: DataFrame, text_col: str = "text", id_col: str = "do
     return documents.select(id_col, _profile_udf(F.col(text_col)).alias("profile"))
 
 
-def _elements_udf(tag: str):
+def _elements_udf(tag: str, first: bool = False):
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def extract(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda h: html_scan.find_elements(h, tag) if isinstance(h, str) else [])
+        return pages.map(lambda h: html_scan.find_elements(h, tag, first) if isinstance(h, str) else [])
     return extract
 
 
@@ -52,5 +52,5 @@ def html_elements(pages: DataFrame, tag: str) -> DataFrame:
 def first_html_element(pages: DataFrame, tag: str) -> DataFrame:
     """The first ``tag`` element of each page, NULL when there is none."""
     name = check_tag(tag)
-    found = pages.select("page_id", _elements_udf(name)(F.col("html")).alias("_els"))
+    found = pages.select("page_id", _elements_udf(name, first=True)(F.col("html")).alias("_els"))
     return found.select("page_id", F.get(F.col("_els"), 0).alias("outer_html"))
