@@ -103,9 +103,10 @@ def scratch_scope(spark: SparkSession):
             fs.delete(jpath, True)
 
 
-def materialize(df: DataFrame, name: str = "stage", **options: str) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", keep: bool = False, **options: str) -> DataFrame:
     """Write ``df`` as a parquet table under the session's checkpoint folder
     and continue from the written copy. ``options`` go to the parquet writer.
+    With ``keep``, the table outlives the innermost ``scratch_scope``.
 
     Used for intermediate results that several reports share: they are
     computed once (a single job, unlike an RDD checkpoint, which recomputes
@@ -116,6 +117,7 @@ def materialize(df: DataFrame, name: str = "stage", **options: str) -> DataFrame
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("overwrite").options(**options).parquet(path)
-    if _SCOPES:
-        _SCOPES[-1].append(path)
+    around = _SCOPES[:-1] if keep else _SCOPES
+    if around:
+        around[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
