@@ -87,6 +87,18 @@ def test_packing_places_every_token_once(spark):
     assert len(sequences) <= len(fits)
 
 
+def test_packing_beats_best_fit_where_that_fails(spark):
+    rng, size = random.Random(0), []
+    for _ in range(20):  # triples that fill a sequence exactly
+        a = rng.randint(250, 500)
+        b = rng.randint(250, max(250, 750 - a))
+        size += [a, b, 1000 - a - b]
+    plain = len(packing.place([], range(len(size)), size, 1000))
+    pieces = spark.createDataFrame(list(enumerate(size)), "item long, length long")
+    rows = packing.pack(pieces, 1000).collect()
+    assert sorted(r.item for r in rows) == list(range(60)) and len({r.sequence_id for r in rows}) < plain
+
+
 def test_packed_pieces_hold_the_token_ids(spark):
     path = piece_encoding.model_path(None, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
@@ -148,6 +160,16 @@ def test_thresholds_follow_the_range_of_the_group(spark):
     assert kept == set(range(len(plain) + len(one_sign)))
 
 
+def test_long_text_with_few_signs_stays_where_most_have_none(spark):
+    rng = random.Random(8)
+
+    def words(n):
+        return [f"w{rng.randrange(99999)}" for _ in range(n)]
+    texts = [" ".join(words(60)) for _ in range(150)] + [" ".join([*words(4000), "#", "#", "$", "%"]), " ".join(["#$%&|<>*"] * 8 + words(30))]
+    kept = {r.doc_id for r in quality_rules.filter_documents(documents(spark, texts)).collect()}
+    assert kept == set(range(151))
+
+
 def test_personal_data_is_found_and_masked(spark):
     text = "é Ask a.b@c.de or +49 (30) 1234-5678, 10.0.0.255, 300.1.1.1, 4111 1111 1111 1111 and 4111 1111 1111 1112."
     frame = documents(spark, ODD_TEXTS + [text])
@@ -204,6 +226,12 @@ def test_search_equals_brute_force(spark):
     assert got == want
 
 
+def test_repeated_queries_are_answered_once(spark):
+    rows = spark.createDataFrame([(i, [i, 1]) for i in range(30)], "vec_id long, vector array<long>")
+    asked = spark.createDataFrame([(3, [3, 1])] * 2, "query_id long, vector array<long>")
+    assert [r.vec_id for r in vector_search.top_k(rows, asked, 5).orderBy("rank").collect()] == [29, 28, 27, 26, 25]
+
+
 def test_disguised_words_are_restored(spark):
     frame = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet")
     costs = toxicity.trigram_costs({r["code"]: r["n"] for r in toxicity.letter_trigrams(frame).collect()})

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.components import connected_components
-from touchline.session import materialize
+from touchline.session import materialize, scratch_scope
 
 WORDS, PERCENT = 4, 85
 FRAGMENTS = 8  # for counting overlaps
@@ -162,7 +162,7 @@ def shared_parts(sets: DataFrame) -> DataFrame:
     kept = met.withColumn("rank", rank).where("rank > spare").select("key", "set_id")
     whole = same.orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first = F.array_compact(F.array(*[F.nth_value("set_id", k + 1).over(whole) for k in range(LEADERS)]))
-    return materialize(kept.withColumn("leaders", first).where(F.size("leaders") > 1), "meetings")
+    return kept.withColumn("leaders", first).where(F.size("leaders") > 1)
 
 
 def set_fragments(documents: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -220,10 +220,25 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     Jaccard similarity of ``percent`` percent or more. Texts with fewer words
     are one n-gram; NULL and blank texts have none and link with nothing, so
     they are their own group. Repeated rows are answered each. A NULL doc_id
-    takes part, but no group is named by it unless it stands alone."""
-    sets = materialize(set_parts(documents, words, percent), "sets")
-    meetings = shared_parts(sets)
-    sets = sets.drop("parts")
+    takes part, but no group is named by it unless it stands alone. Other
+    columns are left out."""
+    with scratch_scope(documents.sparkSession):
+        sets, groups = linked_sets(documents, words, percent)
+        sets = materialize(sets.select("doc_id", "n_shingles", "set_id"), "document-sets", keep=True)
+        groups = materialize(groups, "linked-sets", keep=True)
+    grouped = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
+    first = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
+    return grouped.join(first, "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+
+
+def linked_sets(documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's set, and (node, component) of the sets that have links."""
+    with scratch_scope(documents.sparkSession):  # the parts take most of the space, and only meetings need them
+        parts = materialize(set_parts(documents, words, percent), "set-parts")
+        sets = materialize(parts.drop("parts"), "sets", keep=True)
+        meetings = materialize(shared_parts(parts), "meetings", keep=True)
     profiles = materialize(sets.join(meetings.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
         F.first(F.struct(F.col("n_shingles").alias("n"), "profile", "outline")).alias("s")).select(
         "set_id", F.struct("s.n", "s.profile").alias("s"), "s.n", "s.outline"), "profiles")
@@ -272,19 +287,17 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     more = linked(rest)
     if more.limit(1).count():
         groups = connected_components(links.unionByName(more))
-    grouped = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
-    first = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
-    return grouped.join(first, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+    return sets, groups
 
 
 def one_per_group(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``documents`` whose doc_id names their group, with all their columns.
 
-    Of repeated rows one stays. Rows without a doc_id cannot be told apart and all stay."""
+    Of repeated rows one stays. Rows without a doc_id cannot be told apart and all
+    stay, as do different texts with one doc_id if any of them names its group."""
     groups = materialize(similar_groups(documents, words, percent).select("doc_id", "component_id"), "document-groups")
-    copies = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    copies = materialize(groups.where("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("doc_id") == F.col("component_id")).alias("names")).where("not names").select("doc_id"), "copies")
     kept = documents.join(copies, "doc_id", "left_anti").select(documents.columns)
     repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.limit(1).count():  # ids are meant to be unique, and comparing whole rows moves their texts

@@ -207,20 +207,29 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return people.groupBy("shard").applyInPandas(lay_out, "item long, sequence_id long, offset long")
 
 
+def document_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+    """The token pieces of every document: item (unique), doc_id, piece, start, length and ids."""
+    found = documents.select("doc_id", F.posexplode(
+        token_pieces(F.col("text"), documents.sparkSession, tokenizer_file, capacity)).alias("piece", "at"))
+    return found.select(F.monotonically_increasing_id().alias("item"), "doc_id", "piece", "at.*")
+
+
+def placed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pieces`` with their sequence_id and offset. They are stored, as numbers given to rows must not change."""
+    stored = materialize(pieces, "token-pieces", compression="zstd")  # ids hold many zero bytes
+    return stored.join(pack(stored, capacity), "item").drop("item")
+
+
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of every document with its token ids and its place in a training sequence.
 
     A NULL or empty text is the end mark alone; repeated rows are packed each;
     a NULL doc_id stays NULL; other columns are left out."""
-    found = documents.select("doc_id", F.posexplode(
-        token_pieces(F.col("text"), documents.sparkSession, tokenizer_file, capacity)).alias("piece", "at"))
-    pieces = materialize(found.select(F.monotonically_increasing_id().alias("item"), "doc_id", "piece", "at.*"),
-                         "token-pieces", compression="zstd")  # ids hold many zero bytes
-    return pieces.join(pack(pieces, capacity), "item").drop("item")
+    return placed(document_pieces(documents, tokenizer_file, capacity), capacity)
 
 
 def document_sequences(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens of the 49k word vocabulary; checksums stand for the ids."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
-    packed = pack_documents(documents, model_path(tokenizer_dir, "word_bpe_49k.json"))
-    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    pieces = document_pieces(documents, model_path(tokenizer_dir, "word_bpe_49k.json"))
+    return placed(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))

@@ -2,9 +2,10 @@
 
 Fixed rules reject texts that are too short or repeat themselves. Beyond them
 no cutoff is fixed: the quartiles of each measure come from quantile sketches,
-built per language and source and mergeable, so groups with few documents use
-the merged sketches of their language. A document is rejected where a measure
-lies far outside its group's usual range, whose width comes from the group too.
+built per language and source and mergeable, so that groups with few documents
+lean on the merged sketches of their language. A document is rejected where a
+measure lies far outside its group's usual range, whose width comes from the
+group too. Longer texts may exceed it by more counts.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from touchline.session import materialize
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 5  # words
 LEAST_WORDS, MOST_REPEATED = 10, 20  # words; percent of words in repeated windows
-SMALL_GROUP = 200  # documents below which a source uses its language's thresholds
+OWN_WEIGHT = 200  # documents with which a source's own quantiles weigh as much as its language's
 REACH = 4.0  # interquartile ranges beyond the quartiles that are still usual
-# Each measure is a count relative to a size. A single count beyond the thresholds is still usual.
+NOISE = 0.1  # counts beyond the thresholds that are still usual: one, and this times the root of the size
+# Each measure is a count relative to a size.
 MEASURES = {"word_length": ("word_chars", "n_words"), "symbol_share": ("n_symbols", "word_chars"),
             "duplicate_share": ("n_dup_lines", "n_lines"), "capital_share": ("n_capitals", "word_chars")}
 
@@ -80,8 +82,10 @@ def thresholds(measured: DataFrame) -> DataFrame:
     both = sketches.join(merged.withColumnRenamed("lang", "language"), F.col("lang").eqNullSafe(F.col("language")))
 
     def limits(m: str) -> Column:
-        sketch = F.when(F.col("n") >= SMALL_GROUP, F.col(m)).otherwise(F.col(f"all_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own = F.col("n") / (F.col("n") + OWN_WEIGHT)
+        low, high = (
+            own * F.kll_sketch_get_quantile_double(m, F.lit(q)) + (1 - own) * F.kll_sketch_get_quantile_double(f"all_{m}", F.lit(q))
+            for q in (0.25, 0.75))
         reach = REACH * (high - low)
         return F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(m)
     return materialize(both.select("lang", "source", *map(limits, MEASURES)), "thresholds")
@@ -94,7 +98,8 @@ def judged(measured: DataFrame, limits: DataFrame) -> DataFrame:
     usual = F.lit(True)
     for m, (count, size) in MEASURES.items():
         low, high = (F.col(f"limits.{m}.{end}") * F.col(size) for end in ("low", "high"))
-        usual &= F.coalesce(F.col(count).between(low - 1, high + 1), F.lit(True))
+        slack = 1 + NOISE * F.sqrt(size)
+        usual &= F.coalesce(F.col(count).between(low - slack, high + slack), F.lit(True))
     return measured.join(limits, same, "left").withColumn("kept", ~F.col("base_failed") & usual).drop("limits")
 
 

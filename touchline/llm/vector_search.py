@@ -66,10 +66,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     ``vectors`` has vec_id and vector (array of whole numbers), ``queries``
     query_id and vector, all of one length. Ties go to the smaller vec_id. Rows
     without an id or vector take no part, nor do rows with the query's own id;
-    repeated rows count each; with fewer than ``k`` candidates all are returned."""
+    repeated vectors count each, repeated queries once; with fewer than ``k`` candidates all are returned."""
     spark = vectors.sparkSession
     vectors = vectors.where("vec_id is not null and vector is not null").select("vec_id", "vector")
-    queries = queries.where("query_id is not null and vector is not null").select("query_id", "vector")
+    queries = queries.where("query_id is not null and vector is not null").select("query_id", "vector").distinct()
     total, asked = vectors.count(), queries.count()
     picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(PIVOTS, int(total ** 0.5) + 1)).toPandas()
     pivots = spark.sparkContext.broadcast(matrix(picked["vector"]).astype("float64"))
@@ -113,12 +113,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 open_cells = np.flatnonzero(centre[i] + size[i] * s["radius"] + slack >= floor)
                 chosen.append([[int(s["cell"][c]), b] for c in open_cells for b in range(int(s["blocks"][c]))])
             yield batch.assign(to=chosen)
-    asked_at = (queries.mapInPandas(route, "query_id long, vector array<long>, to array<array<int>>")
+    asked_at = materialize(queries.mapInPandas(route, "query_id long, vector array<long>, to array<array<int>>")
                 .select("query_id", "vector", F.explode("to").alias("to"))
                 .select("query_id", "vector", F.col("to")[0].alias("cell"), F.col("to")[1].alias("block"),
-                        F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int").alias("turn")))
-    held = placed.select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id"), blocks[F.col("cell")]).cast("int")
-                         .alias("block"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("turn"))
+                        F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int").alias("turn")), "routed-queries")
+    turns = asked_at.groupBy("cell", "block").agg(F.collect_set("turn").alias("turns"))  # vectors go where queries do
+    held = placed.select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id"), blocks[F.col("cell")]).cast("int").alias("block")
+                         ).join(turns, ["cell", "block"]).withColumn("turn", F.explode("turns")).drop("turns")
     local = asked_at.groupBy("cell", "block", "turn").cogroup(held.groupBy("cell", "block", "turn")).applyInPandas(
         lambda q, x: best_in_block(q, x, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
