@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import channel_key, is_live, utc_date
+from touchline.functions.columns import is_live, utc_date
 from touchline.operators.marketing import channel_ltv, daily_ad_spend
 from touchline.operators.touches import LEAD_DEFAULT, categorize, dedupe_in_buckets, dedupe_touches_first, \
     dedupe_touches_last, live_touches
