@@ -131,6 +131,13 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_texts_needed_again_are_picked_before_they_move(spark):
+    rows = spark.range(5000).selectExpr("id - 2500 AS doc_id", "'text' AS text")
+    wanted = rows.where("doc_id % 50 = 0").select("doc_id")
+    found = {r.doc_id for r in ngram_join.marked(rows, wanted).collect()}
+    assert {r.doc_id for r in wanted.collect()} <= found and len(found) < 110
+
+
 def test_rules_count_as_defined(spark):
     texts = ODD_TEXTS + ["a b c d e f a b c d e # $\nx y\nx y\n\n", "Same line here\n" * 4] + random_texts(50, 4)
     frame = documents(spark, texts)

@@ -40,6 +40,7 @@ LEADERS = 3  # documents that all others sharing a part are compared with first
 CLASS_RATIO = 1.6  # a size class reaches from a set size to so many times that
 PART_SIZE = 4.2  # n-grams a part at the upper end of a class
 WORD_BLOCK = 1 << 16
+MARK_BITS = 26  # a bitmap of so many bits (as a power of two) tells which texts are needed again
 
 
 def spread(x: np.ndarray) -> np.ndarray:
@@ -165,6 +166,17 @@ def shared_parts(sets: DataFrame) -> DataFrame:
     return kept.withColumn("leaders", first).where(F.size("leaders") > 1)
 
 
+def marked(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``documents`` whose doc_id is among the ``wanted``, and few others, found without moving texts.
+
+    The ids are marked in a bitmap, so what every task receives is bounded."""
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << MARK_BITS))
+    word, bit = F.shiftright(slot, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    marks = wanted.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    rows = documents.select("*", word, bit.alias("bit")).join(F.broadcast(marks), "word")
+    return rows.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(documents.columns)
+
+
 def set_fragments(documents: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(set_id, fragment, grams) of the ``wanted`` sets, one document standing for each."""
     @F.pandas_udf("array<array<long>>")
@@ -177,7 +189,7 @@ def set_fragments(documents: DataFrame, sets: DataFrame, wanted: DataFrame, word
         return texts.map(one)
     standing = materialize(sets.join(wanted.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id")), "standing")
-    rows = documents.select(F.col("doc_id").cast("long"), "text").join(standing, "doc_id")
+    rows = marked(documents.select(F.col("doc_id").cast("long"), "text"), standing).join(standing, "doc_id")
     return materialize(rows.select("set_id", F.posexplode(cut(F.col("text"))).alias("fragment", "grams")), "fragments")
 
 
