@@ -131,6 +131,28 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_copies_too_different_to_link_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(5)  # made-up copies of one text, each with words of its own
+    base = [f"w{k}" for k in range(400)]
+    texts = [" ".join(base)]
+    for copy in range(60):
+        words = list(base)
+        for at in rng.sample(range(400), 12):
+            words[at] = f"c{copy}x{at}"
+        texts.append(" ".join(words))
+    compared, near = [], ngram_join.outlines_near
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return near(pairs, *rest)
+    monkeypatch.setattr(ngram_join, "outlines_near", counted)
+    got = ngram_join.similar_groups(documents(spark, texts)).collect()
+    sets = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    linked = [i for i, s in enumerate(sets) if 100 * len(s & sets[0]) >= 85 * len(s | sets[0])]
+    assert {r.doc_id for r in got if r.component_id == 0} == set(linked)
+    assert sum(compared) < 3 * len(texts)
+
+
 def test_texts_needed_again_are_picked_before_they_move(spark):
     rows = spark.range(5000).selectExpr("id - 2500 AS doc_id", "'text' AS text")
     wanted = rows.where("doc_id % 50 = 0").select("doc_id")

@@ -9,10 +9,14 @@ are equal; how many at least follows from the sizes.
   parts, each document may leave out its most frequent ones (the prefix
   filter), so text that many documents share brings no pairs.
 * Counting: overlaps are counted fragment by fragment and summed per pair.
-* Groups: within a set of documents that share a part, all are compared with
-  a few leaders. Only documents that are still in different groups are then
-  compared with each other. Groups are exact, yet a group of copies does not
-  expand into all its pairs.
+* Own n-grams: those that no other candidate has cannot be shared, so they
+  limit what a set can have in common with any other. A set with too many of
+  them links with none and is compared with none.
+* Groups: documents that share a part are compared with one leader, the one with
+  the smallest share of own n-grams. Only documents that are still in different
+  groups, and have enough n-grams in common with other groups, are then compared
+  with each other. Groups are exact, yet a group of copies does not expand into
+  all its pairs.
 * Bounds: a profile holds how many n-grams a set has in each of 64 stretches of
   the order. The smaller counts add up to the most that two sets can share. An
   outline marks each n-gram in a bitmap of two to four bits an n-gram; bits that
@@ -36,7 +40,6 @@ WORDS, PERCENT = 4, 85
 FRAGMENTS = 8  # for counting overlaps
 PROFILE_BITS = 6
 MANY = 127  # profile counts stop here, to fit a byte each
-LEADERS = 3  # documents that all others sharing a part are compared with first
 CLASS_RATIO = 1.6  # a size class reaches from a set size to so many times that
 PART_SIZE = 4.2  # n-grams a part at the upper end of a class
 WORD_BLOCK = 1 << 16
@@ -151,7 +154,7 @@ def set_parts(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def shared_parts(sets: DataFrame) -> DataFrame:
-    """(key, set_id, leaders): sets that have a part in common, with the smallest set_ids among them."""
+    """(key, set_id): sets and the parts on which they meet others."""
     parts = sets.select("set_id", F.posexplode("parts").alias("class", "p")).select(
         "set_id", F.col("class").cast("byte").alias("class"), F.col("p.spare").alias("spare"),
         F.explode("p.keys").alias("key"))
@@ -160,10 +163,7 @@ def shared_parts(sets: DataFrame) -> DataFrame:
            .withColumn("often", F.count(F.lit(1)).over(same)).where("first < last").drop("first", "last"))
     met = materialize(met, "equal-parts").dropDuplicates(["key", "set_id"])
     rank = F.row_number().over(Window.partitionBy("set_id", "class").orderBy(F.desc("often"), "key"))
-    kept = met.withColumn("rank", rank).where("rank > spare").select("key", "set_id")
-    whole = same.orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = F.array_compact(F.array(*[F.nth_value("set_id", k + 1).over(whole) for k in range(LEADERS)]))
-    return kept.withColumn("leaders", first).where(F.size("leaders") > 1)
+    return met.withColumn("rank", rank).where("rank > spare").select("key", "set_id")
 
 
 def marked(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def marked(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def set_fragments(documents: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(set_id, fragment, grams) of the ``wanted`` sets, one document standing for each."""
+    """(set_id, fragments) of the ``wanted`` sets, one document standing for each."""
     @F.pandas_udf("array<array<long>>")
     def cut(texts: pd.Series) -> pd.Series:
         shingler, edges = Shingler(words), np.arange(1, FRAGMENTS, dtype="uint64") << np.uint64(61)
@@ -187,10 +187,29 @@ def set_fragments(documents: DataFrame, sets: DataFrame, wanted: DataFrame, word
             grams = shingler.grams(text)
             return [part.view("int64") for part in np.split(grams, np.searchsorted(grams, edges))]
         return texts.map(one)
-    standing = materialize(sets.join(wanted.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id")), "standing")
+    standing = materialize(sets.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "standing")
     rows = marked(documents.select(F.col("doc_id").cast("long"), "text"), standing).join(standing, "doc_id")
-    return materialize(rows.select("set_id", F.posexplode(cut(F.col("text"))).alias("fragment", "grams")), "fragments")
+    return materialize(rows.select("set_id", cut(F.col("text")).alias("fragments")), "fragments")
+
+
+def own_grams(fragments: DataFrame) -> DataFrame:
+    """(set_id, own): how many n-grams of a set are in no other set; sets without any are left out."""
+    grams = fragments.select("set_id", F.explode(F.flatten("fragments")).alias("gram"))
+    single = grams.groupBy("gram").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last")).where("set_id = last")
+    return single.groupBy("set_id").agg(F.count(F.lit(1)).alias("own"))
+
+
+def group_grams(fragments: DataFrame, members: DataFrame) -> DataFrame:
+    """(set_id, own): how many n-grams of a member are in no other ``component`` of the ``members``."""
+    grams = fragments.join(members, "set_id").select("set_id", "component", F.explode(F.flatten("fragments")).alias("gram"))
+    single = grams.groupBy("gram").agg(F.min("component").alias("component"), F.max("component").alias("last")).where(
+        "component = last")
+    return grams.join(single.select("gram"), "gram").groupBy("set_id").agg(F.count(F.lit(1)).alias("own"))
+
+
+def room(shared: Column, total: Column, percent: int) -> Column:
+    """Whether two sets of ``total`` n-grams can link if they have at most ``shared`` in common."""
+    return (100 + percent) * shared >= percent * total
 
 
 def may_link(left: str, right: str, percent: int) -> Column:
@@ -218,11 +237,14 @@ def outlines_near(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFr
 
 def overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     """(a, b, common, both) by overlaps counted in each fragment and summed per pair."""
-    left = fragments.select(F.col("set_id").alias("a"), "fragment", F.col("grams").alias("x"))
-    right = fragments.select(F.col("set_id").alias("b"), "fragment", F.col("grams").alias("y"))
-    counted = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
-        "a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("both"))
-    return counted.groupBy("a", "b").agg(F.sum("common").alias("common"), F.sum("both").alias("both"))
+    left = fragments.select(F.col("set_id").alias("a"), F.col("fragments").alias("x"))
+    right = fragments.select(F.col("set_id").alias("b"), F.col("fragments").alias("y"))
+
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", total(F.zip_with("x", "y", lambda p, q: F.size(F.array_intersect(p, q)))).alias("common"),
+        total(F.zip_with("x", "y", lambda p, q: F.size(p) + F.size(q))).alias("both"))
 
 
 def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -251,11 +273,24 @@ def linked_sets(documents: DataFrame, words: int, percent: int) -> tuple[DataFra
         parts = materialize(set_parts(documents, words, percent), "set-parts")
         sets = materialize(parts.drop("parts"), "sets", keep=True)
         meetings = materialize(shared_parts(parts), "meetings", keep=True)
-    profiles = materialize(sets.join(meetings.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
-        F.first(F.struct(F.col("n_shingles").alias("n"), "profile", "outline")).alias("s")).select(
-        "set_id", F.struct("s.n", "s.profile").alias("s"), "s.n", "s.outline"), "profiles")
-    outlines, profiles = profiles.select("set_id", "n", "outline"), profiles.select("set_id", "s")
-    fragments = set_fragments(documents, sets, meetings, words)
+    wanted = materialize(meetings.select("set_id").distinct(), "met-sets")
+    fragments = set_fragments(documents, sets, wanted, words)
+    profiles = sets.join(wanted, "set_id").groupBy("set_id").agg(
+        F.first(F.struct(F.col("n_shingles").alias("n"), "profile", "outline")).alias("s"))
+    # A set links with none if too many of its n-grams are in no other set.
+    profiles = materialize(profiles.join(own_grams(fragments), "set_id", "left").select(
+        "set_id", "s.*", (F.col("s.n") - F.coalesce("own", F.lit(0))).alias("shared"))
+        .where(100 * F.col("shared") >= percent * F.col("n")), "profiles")
+    outlines, sizes = profiles.select("set_id", "n", "outline"), profiles.select("set_id", "n", "shared")
+    profiles = profiles.select("set_id", F.struct("n", "profile").alias("s"))
+
+    # The leader of a part is the set with the smallest share of own n-grams: copies that were edited
+    # independently are all nearer to it than to each other. Sets that share a part share its leader.
+    meetings = meetings.join(sizes, "set_id")
+    leader = F.min(F.struct((1 - F.col("shared") / F.col("n")).alias("share"), (-F.col("n")).alias("size"), "set_id"))
+    leaders = meetings.groupBy("key").agg(leader.alias("leader"), F.min("n").alias("least"), F.count(F.lit(1)).alias("sets"))
+    led = materialize(meetings.join(leaders.where("sets > 1"), "key").where(
+        room(F.col("shared"), F.col("n") + F.col("least"), percent)).select("leader", "set_id").distinct(), "led")
 
     def linked(pairs: DataFrame) -> DataFrame:
         counts = overlaps(materialize(outlines_near(pairs, outlines, percent), "near-pairs"), fragments)
@@ -264,39 +299,48 @@ def linked_sets(documents: DataFrame, words: int, percent: int) -> tuple[DataFra
 
     def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
         """Pairs of a set and a leader that are in different groups and may link."""
-        known = materialize(profiles.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "set_id", F.col("s.n").alias("n"), F.coalesce("component", "set_id").alias("c")), "known")
+        known = materialize(sizes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+            "set_id", "n", "shared", F.coalesce("component", "set_id").alias("c")), "known")
+
+        def side(name: str) -> DataFrame:
+            return known.select(F.col("set_id").alias(name), *[F.col(c).alias(c + name) for c in ("n", "shared", "c")])
         # sizes and groups first: they rule out most pairs before the wider profiles are joined
-        near = (pairs.join(known.select(F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("c").alias("ca")), "a")
-                .join(known.select(F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("c").alias("cb")), "b")
-                .where((F.col("ca") != F.col("cb")) & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))))
+        near = pairs.join(side("a"), "a").join(side("b"), "b").where(
+            (F.col("ca") != F.col("cb")) & room(F.least("shareda", "sharedb"), F.col("na") + F.col("nb"), percent))
         return (near.select("a", "b").join(profiles.select(F.col("set_id").alias("a"), F.col("s").alias("x")), "a")
                 .join(profiles.select(F.col("set_id").alias("b"), F.col("s").alias("y")), "b")
                 .where(may_link("x", "y", percent)).select("a", "b"))
 
     # Most sets link with the first of all their leaders; only the others are compared with more.
     groups = documents.sparkSession.createDataFrame([], "node long, component long")
-    first = meetings.groupBy(F.col("set_id").alias("b")).agg(F.min(F.col("leaders")[0]).alias("a")).where("a < b")
+    first = led.groupBy(F.col("set_id").alias("b")).agg(F.min("leader")["set_id"].alias("a")).where("a <> b")
     links = linked(apart(first, groups))
     groups = materialize(connected_components(links), "groups")
-    others = (meetings.select("set_id", "leaders").distinct()
-              .select(F.explode("leaders").alias("a"), F.col("set_id").alias("b")).where("a < b").distinct())
-    links = links.unionByName(linked(apart(others, groups)))
+    led = led.select(F.col("leader.set_id").alias("leader"), "set_id")
+    links = links.unionByName(linked(apart(led.toDF("a", "b").where("a <> b"), groups)))
     groups = materialize(connected_components(links), "groups")
 
-    # Members outside their first leader's group may still link with others that share a part.
-    same = Window.partitionBy("key")
-    member = (meetings.select("key", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id"))
-              .withColumn("home", F.min(F.struct("set_id", "component")).over(same)["component"])
-              .withColumn("away", F.col("component") != F.col("home"))
-              .withColumn("open", F.max("away").over(same)).where("open").drop("open", "home"))
-    member = materialize(member.join(profiles, "set_id"), "members")
-    outside = member.where("away").select("key", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("s").alias("x"))
-    other = member.select("key", F.col("set_id").alias("b"), F.col("component").alias("cb"), F.col("s").alias("y"), "away")
-    rest = outside.join(other, "key").where((F.col("ca") != F.col("cb")) & (~F.col("away") | (F.col("a") < F.col("b")))
-                                          & may_link("x", "y", percent)).select("a", "b").distinct()
-    more = linked(rest)
+    # Sets outside their leader's group may still link with others that it leads.
+    named = groups.withColumnRenamed("node", "set_id")
+    member = (led.join(named, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+              .join(named.toDF("leader", "home"), "leader", "left")
+              .withColumn("away", F.col("component") != F.coalesce("home", "leader")).drop("home"))
+    member = materialize(member, "members")
+    member = materialize(member.join(member.where("away").select("leader").distinct(), "leader"), "open-members")
+    own = group_grams(fragments, member.select("set_id", "component").distinct())
+    member = materialize(member.join(sizes.select("set_id", "n"), "set_id").join(own, "set_id", "left").withColumn(
+        "shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "close-members")
+    least = member.groupBy("leader").agg(F.min("n").alias("least"))
+    member = materialize(member.join(least, "leader").where(
+        room(F.col("shared"), F.col("n") + F.col("least"), percent)), "able-members")
+
+    def side(name: str) -> DataFrame:
+        return member.select("leader", F.col("set_id").alias(name), *[
+            F.col(c).alias(c + name) for c in ("component", "n", "shared", "away")])
+    rest = side("a").where("awaya").join(side("b"), "leader").where(
+        (F.col("componenta") != F.col("componentb")) & (~F.col("awayb") | (F.col("a") < F.col("b")))
+        & room(F.least("shareda", "sharedb"), F.col("na") + F.col("nb"), percent)).select("a", "b").distinct()
+    more = linked(apart(rest, groups))
     if more.limit(1).count():
         groups = connected_components(links.unionByName(more))
     return sets, groups
