@@ -153,6 +153,34 @@ def test_copies_too_different_to_link_are_not_all_compared(spark, monkeypatch):
     assert sum(compared) < 3 * len(texts)
 
 
+def meetings(spark, sets, components, percent):
+    """The pairs that `rare_meetings` finds at home 0, and those of different components that link."""
+    members = spark.createDataFrame([(0, i, c, len(s), c != 0) for i, (s, c) in enumerate(zip(sets, components))],
+                                    "home long, set_id long, component long, n long, away boolean")
+    fragments = spark.createDataFrame([(i, [sorted(s)]) for i, s in enumerate(sets)], "set_id long, fragments array<array<long>>")
+    found = [tuple(sorted(r)) for r in ngram_join.rare_meetings(members, fragments, percent).collect()]
+    assert len(found) == len(set(found))
+    return set(found), {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j])
+                        if components[i] != components[j] and 100 * len(a & b) >= percent * len(a | b)}
+
+
+def test_near_copies_meet_on_rare_ngrams(spark):
+    rng = random.Random(9)
+    copies = [set(rng.sample(range(100), rng.randint(74, 100))) | {rng.randrange(100, 400) for _ in range(rng.randint(0, 22))}
+              for _ in range(90)]
+    copies += [s - {min(s)} | {1000 + k} for k, s in enumerate(copies[:40])]
+    found, linked = meetings(spark, copies, [k * (k % 3 > 0) for k in range(len(copies))], 80)
+    assert len(linked) > 40 and linked <= found
+
+
+def test_near_copies_with_changes_of_their_own_do_not_meet(spark):
+    near = [set(range(146)) - {(7 * k + i) % 146 for i in range(5)} | {1000 * k + i for i in range(200, 205)} for k in range(150)]
+    far = [set(range(146)) - {(5 * k + i) % 146 for i in range(17)} | {1000 * k + i for i in range(500, 517)} for k in range(150)]
+    far.append(far[0] - {0, 50} | {1, 2})
+    found, linked = meetings(spark, near + far, [0] * 150 + [*range(150, 301)], 80)
+    assert linked == {(150, 300)} <= found and len(found) < 300
+
+
 def test_texts_needed_again_are_picked_before_they_move(spark):
     rows = spark.range(5000).selectExpr("id - 2500 AS doc_id", "'text' AS text")
     wanted = rows.where("doc_id % 50 = 0").select("doc_id")

@@ -15,8 +15,8 @@ are equal; how many at least follows from the sizes.
 * Groups: documents that share a part are compared with one leader, the one with
   the smallest share of own n-grams. Only documents that are still in different
   groups, and have enough n-grams in common with other groups, are then compared
-  with each other. Groups are exact, yet a group of copies does not expand into
-  all its pairs.
+  with those that have one of their rarest n-grams. Groups are exact, yet a group
+  of copies does not expand into all its pairs.
 * Bounds: a profile holds how many n-grams a set has in each of 64 stretches of
   the order. The smaller counts add up to the most that two sets can share. An
   outline marks each n-gram in a bitmap of two to four bits an n-gram; bits that
@@ -247,6 +247,38 @@ def overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
         total(F.zip_with("x", "y", lambda p, q: F.size(p) + F.size(q))).alias("both"))
 
 
+def rare_meetings(members: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """(a, b): sets of one ``home`` in different components that may link, ``a`` being ``away`` from the home's own.
+
+    A set that links with another lacks few of its n-grams, so it has one of the
+    few that are rarest at this home. Near copies meet on what they changed alike
+    and not on the text that all of them have. Only a set with hardly any rare
+    n-grams is compared with all others, of the sizes for which these are too few."""
+    grams = members.join(fragments, "set_id").select(members.columns + [F.explode(F.flatten("fragments")).alias("gram")])
+    homes = members.groupBy("home").agg(F.count(F.lit(1)).alias("sets"), F.min("n").alias("least"))
+    often = grams.groupBy("home", "gram").agg(
+        F.count(F.lit(1)).alias("often"), (F.min("component") != F.max("component")).alias("met"))
+    # ``rarer`` n-grams come before this one; if it is the first that another set has, that set lacks them all
+    rarer = F.row_number().over(Window.partitionBy("home", "set_id").orderBy("met", "often", "gram")) - 1
+    rare = (grams.where("away").join(often, ["home", "gram"]).withColumn("rarer", rarer).join(homes, "home")
+            .where(F.col("met") & room(F.col("n") - F.col("rarer"), F.col("n") + F.col("least"), percent)))
+    rare = materialize(rare.select("home", "gram", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"),
+                                   "rarer", "least", (2 * F.col("often") > F.col("sets")).alias("common")), "rare-grams")
+    most = F.floor((100 + percent) * (F.col("na") - F.min("rarer")) / percent - F.col("na"))
+    least = F.greatest("least", F.ceil(percent * F.col("na") / 100))
+    sized = (rare.where("common").groupBy("home", "a", "ca", "na", "least").agg(most.alias("most")).withColumn("least", least)
+             .where("most >= least").withColumn("nb", F.explode(F.sequence("least", "most"))).drop("least", "most"))
+
+    def other(table: DataFrame) -> DataFrame:
+        return table.withColumnsRenamed({"set_id": "b", "component": "cb", "n": "nb", "away": "awayb"})
+    # of two sets that are away, the smaller looks for the larger, as that one can lack fewer of its n-grams
+    new = (F.col("ca") != F.col("cb")) & (~F.col("awayb") | (F.struct("na", "a") < F.struct("nb", "b")))
+    by_gram = rare.where("not common").join(other(grams), ["home", "gram"]).where(
+        new & room(F.col("na") - F.col("rarer"), F.col("na") + F.col("nb"), percent))
+    by_size = sized.join(other(members), ["home", "nb"]).where(new)
+    return by_gram.select("a", "b").unionByName(by_size.select("a", "b")).distinct()
+
+
 def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id reachable by links) for every row.
 
@@ -320,26 +352,20 @@ def linked_sets(documents: DataFrame, words: int, percent: int) -> tuple[DataFra
     links = links.unionByName(linked(apart(led.toDF("a", "b").where("a <> b"), groups)))
     groups = materialize(connected_components(links), "groups")
 
-    # Sets outside their leader's group may still link with others that it leads.
+    # Sets outside their leader's group may still link with others whose leader is in that group.
     named = groups.withColumnRenamed("node", "set_id")
-    member = (led.join(named, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-              .join(named.toDF("leader", "home"), "leader", "left")
-              .withColumn("away", F.col("component") != F.coalesce("home", "leader")).drop("home"))
-    member = materialize(member, "members")
-    member = materialize(member.join(member.where("away").select("leader").distinct(), "leader"), "open-members")
+    member = (led.join(named.toDF("leader", "home"), "leader", "left")
+              .select("set_id", F.coalesce("home", "leader").alias("home")).distinct()
+              .join(named, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+    member = materialize(member.withColumn("away", F.col("component") != F.col("home")), "members")
+    member = materialize(member.join(member.where("away").select("home").distinct(), "home"), "open-members")
     own = group_grams(fragments, member.select("set_id", "component").distinct())
     member = materialize(member.join(sizes.select("set_id", "n"), "set_id").join(own, "set_id", "left").withColumn(
         "shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "close-members")
-    least = member.groupBy("leader").agg(F.min("n").alias("least"))
-    member = materialize(member.join(least, "leader").where(
-        room(F.col("shared"), F.col("n") + F.col("least"), percent)), "able-members")
-
-    def side(name: str) -> DataFrame:
-        return member.select("leader", F.col("set_id").alias(name), *[
-            F.col(c).alias(c + name) for c in ("component", "n", "shared", "away")])
-    rest = side("a").where("awaya").join(side("b"), "leader").where(
-        (F.col("componenta") != F.col("componentb")) & (~F.col("awayb") | (F.col("a") < F.col("b")))
-        & room(F.least("shareda", "sharedb"), F.col("na") + F.col("nb"), percent)).select("a", "b").distinct()
+    least = member.groupBy("home").agg(F.min("n").alias("least"))
+    member = materialize(member.join(least, "home").where(
+        room(F.col("shared"), F.col("n") + F.col("least"), percent)).drop("shared", "least"), "able-members")
+    rest = materialize(rare_meetings(member, fragments, percent), "rare-meetings")
     more = linked(apart(rest, groups))
     if more.limit(1).count():
         groups = connected_components(links.unionByName(more))
